@@ -49,8 +49,29 @@ REQUEST_FIELDS = (
 )
 
 
-def _group(line: Column, idx: int) -> Column:
-    return F.regexp_extract(line, LOG_PATTERN, idx)
+# The nine groups of a matching line, joined by two newlines.  The \\S fields
+# hold no whitespace and the time field exactly one whitespace character
+# between non-blank text, so two whitespace characters in a row only ever
+# separate fields.
+GROUP_SEPARATOR = "\n\n"
+_GROUPS_REPLACEMENT = GROUP_SEPARATOR.join(f"${i}" for i in range(1, 10))
+_WHOLE_LINE_PATTERN = "(?s)" + LOG_PATTERN + ".*"
+
+
+def log_groups_text(line: Column) -> Column:
+    """The nine groups of a matching line joined by :data:`GROUP_SEPARATOR`;
+    a line that does not match comes back unchanged.
+
+    One regular-expression pass per line: the replacement always differs from
+    a matching line (its first separator stands where the line has a space),
+    so comparing with the line tells whether it matched.
+    """
+    return F.regexp_replace(line, _WHOLE_LINE_PATTERN, _GROUPS_REPLACEMENT)
+
+
+def log_groups(line: Column, groups_text: Column) -> Column:
+    """Array of the nine groups, or null when the line does not match."""
+    return F.when(groups_text != line, F.split(groups_text, GROUP_SEPARATOR, -1))
 
 
 def _dash_to_null(c: Column) -> Column:
@@ -79,31 +100,28 @@ def log_time_to_timestamp(text: Column) -> Column:
     )
 
 
-def parsed_request_columns(line: Column) -> dict[str, Column]:
-    """Typed request fields of ``line`` plus ``is_valid``.
-
-    Every field is null when the line is not a valid request.
-    """
-    matched = line.rlike(LOG_PATTERN)
-    time_text = F.when(matched, _group(line, 4))
-    ts = log_time_to_timestamp(time_text)
-    valid = F.coalesce(matched & ts.isNotNull(), F.lit(False))
+def request_columns(groups: Column, ts: Column) -> dict[str, Column]:
+    """Typed request fields from the group array and the parsed time, plus
+    ``is_valid``.  Every field is null when the line is not a valid request."""
+    valid = F.coalesce(ts.isNotNull(), F.lit(False))
 
     def field(c: Column) -> Column:
         return F.when(valid, c)
 
-    protocol = _group(line, 7)
+    def g(i: int) -> Column:
+        return F.get(groups, i - 1)
+
     return {
-        "host": field(_group(line, 1)),
-        "ident": field(_dash_to_null(_group(line, 2))),
-        "auth_user": field(_dash_to_null(_group(line, 3))),
-        "ts": field(ts),
-        "utc_offset": field(F.substring(time_text, 22, 5)),
-        "method": field(_group(line, 5)),
-        "url": field(_group(line, 6)),
-        "protocol": field(F.when(protocol != "", protocol)),
-        "status": field(_group(line, 8).cast("int")),
-        "bytes": field(_group(line, 9).try_cast("bigint")),
+        "host": field(g(1)),
+        "ident": field(_dash_to_null(g(2))),
+        "auth_user": field(_dash_to_null(g(3))),
+        "ts": ts,
+        "utc_offset": field(F.substring(g(4), 22, 5)),
+        "method": field(g(5)),
+        "url": field(g(6)),
+        "protocol": field(F.when(g(7) != "", g(7))),
+        "status": field(g(8).cast("int")),
+        "bytes": field(g(9).try_cast("bigint")),
         "is_valid": valid,
     }
 

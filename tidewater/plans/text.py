@@ -14,7 +14,7 @@ from tidewater.sources.tables import read_table
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines", spread=True)
 
 
 def stripped_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tidewater.sources.tables import read_table
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weblog_lines")
+    return read_table(spark, data_dir, "weblog_lines", spread=True)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

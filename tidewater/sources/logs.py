@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.logs import REQUEST_FIELDS, parsed_request_columns
+from tidewater.functions.logs import (
+    REQUEST_FIELDS,
+    log_groups,
+    log_groups_text,
+    log_time_to_timestamp,
+    request_columns,
+)
 
 LINE_COLUMNS = ("file", "offset", "line")
 
@@ -43,6 +49,20 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_groups(lines: DataFrame, line_col: str) -> DataFrame:
+    """Adds ``_g`` (group array or null) and ``_ts`` in staged projections.
+
+    Each stage reads the previous stage's columns, so the regular expression
+    runs once per line even where code generation falls back to
+    interpretation; the optimizer does not merge projections that would
+    repeat an expensive expression.
+    """
+    line = F.col(line_col)
+    staged = lines.withColumn("_gt", log_groups_text(line))
+    staged = staged.withColumn("_g", log_groups(line, F.col("_gt"))).drop("_gt")
+    return staged.withColumn("_ts", log_time_to_timestamp(F.get(F.col("_g"), 3)))
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """One typed row per input line, repeats kept, with ``is_valid``.
 
@@ -51,24 +71,39 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_line: bool =
     method, url, protocol, status, bytes and is_valid.  Every parsed field
     of an invalid line is null.  ``keep_line`` also keeps the raw line.
     """
-    parsed = parsed_request_columns(F.col(line_col))
     keep = [c for c in ("file", "offset") if c in lines.columns]
     if keep_line:
         keep.append(line_col)
-    return lines.select(
-        *keep, *[parsed[name].alias(name) for name in (*REQUEST_FIELDS, "is_valid")]
-    )
+    staged = _with_groups(lines, line_col)
+    cols = request_columns(F.col("_g"), F.col("_ts"))
+    return staged.select(*keep, *[cols[name].alias(name) for name in (*REQUEST_FIELDS, "is_valid")])
+
+
+def _rows_where(df: DataFrame, condition, columns) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds, as a zero-or-one-row
+    generator per input row.
+
+    A plain filter on a parsed column would be pushed below the parsing
+    projections with the whole parse copied into it, running the regular
+    expression again for every use; filters do not pass through a generator,
+    so each line is parsed once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
 def valid_requests(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The valid rows of :func:`parse_access_log` without ``is_valid``."""
-    return parse_access_log(lines, line_col).filter("is_valid").drop("is_valid")
+    keep = [c for c in ("file", "offset") if c in lines.columns]
+    staged = _with_groups(lines, line_col)
+    cols = request_columns(F.col("_g"), F.col("_ts"))
+    fields = [F.col(c) for c in keep] + [cols[name].alias(name) for name in REQUEST_FIELDS]
+    return _rows_where(staged, cols["is_valid"], fields)
 
 
 def invalid_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The input rows whose line is not a valid request, exactly as given."""
-    valid = parsed_request_columns(F.col(line_col))["is_valid"]
-    return lines.filter(~valid)
+    staged = _with_groups(lines, line_col)
+    return _rows_where(staged, F.col("_ts").isNull(), [F.col(c) for c in lines.columns])
 
 
 def parse_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -79,8 +114,8 @@ def parse_summary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     per (file, offset) so that a file with many lines never meets a
     distinct-count over all its rows in one task.
     """
-    valid = parsed_request_columns(F.col(line_col))["is_valid"]
-    per_offset = lines.groupBy("file", "offset").agg(
+    valid = F.col("_ts").isNotNull()
+    per_offset = _with_groups(lines, line_col).groupBy("file", "offset").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(valid).alias("v"),
     )

@@ -13,9 +13,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet table ``name`` of ``data_dir``.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster runs
+    tasks at once (a small file, or one large row group) is dealt round-robin
+    over that many partitions, so CPU-heavy parsing above it uses every core.
+    Large tables already scan into many partitions and are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer partitions than the default parallelism."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_glob(path: str) -> str:
