@@ -31,42 +31,42 @@ _EDGES_SQL = r"""
 , e AS (SELECT split_part(s, chr(9), 1) AS src, split_part(s, chr(9), 2) AS dst
         FROM el WHERE strpos(s, chr(9)) > 0)
 """
-GRAPH_SQL = _VERTICES_SQL + _EDGES_SQL
+GRAPH_CTE = _VERTICES_SQL + _EDGES_SQL
 
 
 def read_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return vertices(spark, data_dir)
 
 
-READ_GRAPH_VERTICES_SQL = GRAPH_SQL + "SELECT id, title FROM v"
+READ_GRAPH_VERTICES_SQL = GRAPH_CTE + "SELECT id, title FROM v"
 
 
 def read_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges(spark, data_dir)
 
 
-READ_GRAPH_EDGES_SQL = GRAPH_SQL + "SELECT src, dst FROM e"
+READ_GRAPH_EDGES_SQL = GRAPH_CTE + "SELECT src, dst FROM e"
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.in_degrees(edges(spark, data_dir))
 
 
-IN_DEGREES_SQL = GRAPH_SQL + "SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst"
+IN_DEGREES_SQL = GRAPH_CTE + "SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst"
 
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.out_degrees(edges(spark, data_dir))
 
 
-OUT_DEGREES_SQL = GRAPH_SQL + "SELECT src AS id, count(*) AS out_degree FROM e GROUP BY src"
+OUT_DEGREES_SQL = GRAPH_CTE + "SELECT src AS id, count(*) AS out_degree FROM e GROUP BY src"
 
 
 def max_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.max_degrees(edges(spark, data_dir))
 
 
-MAX_DEGREES_SQL = GRAPH_SQL + """
+MAX_DEGREES_SQL = GRAPH_CTE + """
 SELECT (SELECT max(c) FROM (SELECT count(*) AS c FROM e GROUP BY dst)) AS max_in_degree,
        (SELECT max(c) FROM (SELECT count(*) AS c FROM e GROUP BY src)) AS max_out_degree
 """
@@ -76,7 +76,7 @@ def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_in_degree(edges(spark, data_dir), k=10)
 
 
-TOP_IN_DEGREE_SQL = GRAPH_SQL + """
+TOP_IN_DEGREE_SQL = GRAPH_CTE + """
 , d AS (SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst)
 , t AS (SELECT CAST(row_number() OVER (ORDER BY in_degree DESC, id) AS INTEGER) AS rank, id, in_degree FROM d)
 SELECT * FROM t WHERE rank <= 10
@@ -87,7 +87,7 @@ def top_vertex_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_vertex_titles(vertices(spark, data_dir), edges(spark, data_dir), k=10)
 
 
-TOP_VERTEX_TITLES_SQL = GRAPH_SQL + """
+TOP_VERTEX_TITLES_SQL = GRAPH_CTE + """
 , d AS (SELECT dst AS id, count(*) AS in_degree FROM e GROUP BY dst)
 , t AS (SELECT id FROM d ORDER BY in_degree DESC, id LIMIT 10)
 SELECT id, title FROM v WHERE id IN (SELECT id FROM t)
@@ -98,7 +98,7 @@ def edge_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.edge_sample(edges(spark, data_dir), n=150)
 
 
-EDGE_SAMPLE_SQL = GRAPH_SQL + """
+EDGE_SAMPLE_SQL = GRAPH_CTE + """
 SELECT DISTINCT src, dst FROM (SELECT src, dst FROM e ORDER BY src, dst LIMIT 150)
 """
 
@@ -109,7 +109,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Components in DuckDB by recursive reachability over undirected edges
 # between known vertices, each labelled by its smallest reachable id.
-_COMPONENTS_SQL = GRAPH_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """
+_COMPONENTS_SQL = GRAPH_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """
 , ids AS (SELECT id, min(title) AS title FROM v GROUP BY id)
 , ue AS (SELECT src AS a, dst AS b FROM e WHERE src IN (SELECT id FROM ids) AND dst IN (SELECT id FROM ids)
          UNION SELECT dst, src FROM e WHERE src IN (SELECT id FROM ids) AND dst IN (SELECT id FROM ids))

@@ -27,7 +27,7 @@ _WS = (
     r"\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
-STRIPPED_TOKENS_SQL = f"""
+STRIPPED_TOKENS_CTE = f"""
 WITH tok AS (
   SELECT unnest(regexp_extract_all(regexp_replace(line, '[!-/:-@\\[-`{{-~]', '', 'g'),
                                    '[^{_WS}]+')) AS word
@@ -41,21 +41,21 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_counts(stripped_tokens(spark, data_dir))
 
 
-WORD_COUNTS_SQL = STRIPPED_TOKENS_SQL + "SELECT word, count(*) AS n FROM tok GROUP BY word"
+WORD_COUNTS_SQL = STRIPPED_TOKENS_CTE + "SELECT word, count(*) AS n FROM tok GROUP BY word"
 
 
 def token_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.token_total(stripped_tokens(spark, data_dir))
 
 
-TOKEN_TOTAL_SQL = STRIPPED_TOKENS_SQL + "SELECT count(*) AS tokens FROM tok"
+TOKEN_TOTAL_SQL = STRIPPED_TOKENS_CTE + "SELECT count(*) AS tokens FROM tok"
 
 
 def words_starting_with_m(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.words_with_initial(stripped_tokens(spark, data_dir), ("m", "M"))
 
 
-WORDS_STARTING_WITH_M_SQL = STRIPPED_TOKENS_SQL + """
+WORDS_STARTING_WITH_M_SQL = STRIPPED_TOKENS_CTE + """
 SELECT count(*) AS occurrences FROM tok WHERE left(word, 1) IN ('m', 'M')
 """
 
@@ -67,7 +67,7 @@ def five_letter_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FIVE = "length(word) = 5 AND left(word, 1) NOT IN ('A','E','I','O','U','a','e','i','o','u')"
 
-FIVE_LETTER_WORD_COUNT_SQL = STRIPPED_TOKENS_SQL + f"""
+FIVE_LETTER_WORD_COUNT_SQL = STRIPPED_TOKENS_CTE + f"""
 SELECT count(*) AS occurrences FROM tok WHERE {_FIVE}
 """
 
@@ -77,7 +77,7 @@ def five_letter_word_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_frequency_ranking(ops.words_of_length(stripped_tokens(spark, data_dir), 5))
 
 
-FIVE_LETTER_WORD_RANKING_SQL = STRIPPED_TOKENS_SQL + f"""
+FIVE_LETTER_WORD_RANKING_SQL = STRIPPED_TOKENS_CTE + f"""
 , c AS (SELECT word, count(*) AS n FROM tok WHERE {_FIVE} GROUP BY word)
 SELECT word, n, CAST(row_number() OVER (ORDER BY n, word) AS INTEGER) AS rank FROM c
 """
@@ -88,7 +88,7 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stop_words(stripped_tokens(spark, data_dir), 0.1, basis="tokens")
 
 
-STOP_WORDS_SQL = STRIPPED_TOKENS_SQL + """
+STOP_WORDS_SQL = STRIPPED_TOKENS_CTE + """
 , c AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
 , r AS (SELECT word, n, row_number() OVER (ORDER BY n DESC, word DESC) AS rank FROM c)
 SELECT word, n, rank FROM r
@@ -101,7 +101,7 @@ def stop_words_by_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stop_words(stripped_tokens(spark, data_dir), 0.1, basis="vocabulary")
 
 
-STOP_WORDS_BY_VOCABULARY_SQL = STRIPPED_TOKENS_SQL + """
+STOP_WORDS_BY_VOCABULARY_SQL = STRIPPED_TOKENS_CTE + """
 , c AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
 , r AS (SELECT word, n, row_number() OVER (ORDER BY n DESC, word DESC) AS rank FROM c)
 SELECT word, n, rank FROM r
@@ -173,18 +173,18 @@ def word_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_token_counts(text_lines(spark, data_dir))
 
 
-WORD_TOKENS_SQL = r"""
+WORD_TOKENS_CTE = r"""
 WITH tok AS (SELECT unnest(regexp_extract_all(lower(line), '[\p{L}\p{N}_]+')) AS word FROM text_lines)
 """
 
-WORD_TOKEN_COUNTS_SQL = WORD_TOKENS_SQL + "SELECT word, count(*) AS n FROM tok GROUP BY word"
+WORD_TOKEN_COUNTS_SQL = WORD_TOKENS_CTE + "SELECT word, count(*) AS n FROM tok GROUP BY word"
 
 
 def top_ten_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_words(text_lines(spark, data_dir), k=10)
 
 
-TOP_TEN_WORDS_SQL = WORD_TOKENS_SQL + """
+TOP_TEN_WORDS_SQL = WORD_TOKENS_CTE + """
 , c AS (SELECT word, count(*) AS n FROM tok GROUP BY word)
 SELECT CAST(rank AS INTEGER) AS rank, word, n FROM (
   SELECT *, row_number() OVER (ORDER BY n DESC, word) AS rank FROM c) WHERE rank <= 10

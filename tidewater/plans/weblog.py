@@ -41,7 +41,7 @@ _TIME_RE2 = (
     r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+\-][0-9]{4}$"
 )
 
-PARSED_LOG_SQL = f"""
+PARSED_LOG_CTE = f"""
 WITH _m AS (
   SELECT file, "offset", line,
          regexp_matches(line, '{_LOG_RE2}') AS _hit,
@@ -97,7 +97,7 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(log_lines(spark, data_dir))
 
 
-PARSE_ACCESS_LOG_SQL = PARSED_LOG_SQL + """
+PARSE_ACCESS_LOG_SQL = PARSED_LOG_CTE + """
 SELECT file, "offset", host, ident, auth_user, ts, utc_offset, method, url, protocol,
        status, bytes, is_valid FROM parsed
 """
@@ -108,7 +108,7 @@ def invalid_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_lines(log_lines(spark, data_dir))
 
 
-INVALID_LOG_LINES_SQL = PARSED_LOG_SQL + """
+INVALID_LOG_LINES_SQL = PARSED_LOG_CTE + """
 SELECT file, "offset", line FROM parsed WHERE NOT is_valid
 """
 
@@ -118,7 +118,7 @@ def log_parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_summary(log_lines(spark, data_dir))
 
 
-LOG_PARSE_SUMMARY_SQL = PARSED_LOG_SQL + """
+LOG_PARSE_SUMMARY_SQL = PARSED_LOG_CTE + """
 SELECT file, count(*) AS lines, count(*) FILTER (WHERE is_valid) AS valid_lines,
        count(*) FILTER (WHERE NOT is_valid) AS invalid_lines,
        count(*) - count(DISTINCT "offset") AS repeated_lines
@@ -133,14 +133,14 @@ def distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinct_hosts(requests(spark, data_dir))
 
 
-DISTINCT_HOSTS_SQL = PARSED_LOG_SQL + "SELECT DISTINCT host FROM req"
+DISTINCT_HOSTS_SQL = PARSED_LOG_CTE + "SELECT DISTINCT host FROM req"
 
 
 def distinct_host_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinct_host_count(requests(spark, data_dir))
 
 
-DISTINCT_HOST_COUNT_SQL = PARSED_LOG_SQL + "SELECT count(DISTINCT host) AS hosts FROM req"
+DISTINCT_HOST_COUNT_SQL = PARSED_LOG_CTE + "SELECT count(DISTINCT host) AS hosts FROM req"
 
 
 def distinct_hosts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def host_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_daily_requests(requests(spark, data_dir))
 
 
-HOST_DAILY_REQUESTS_SQL = PARSED_LOG_SQL + """
+HOST_DAILY_REQUESTS_SQL = PARSED_LOG_CTE + """
 SELECT host, CAST(ts AS DATE) AS day, count(*) AS requests FROM req GROUP BY ALL
 """
 
@@ -168,7 +168,7 @@ def host_avg_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_avg_daily_requests(requests(spark, data_dir))
 
 
-HOST_AVG_DAILY_REQUESTS_SQL = PARSED_LOG_SQL + """
+HOST_AVG_DAILY_REQUESTS_SQL = PARSED_LOG_CTE + """
 SELECT host, count(*) AS requests, count(DISTINCT CAST(ts AS DATE)) AS active_days,
        count(*) / count(DISTINCT CAST(ts AS DATE)) AS avg_daily_requests
 FROM req GROUP BY host
@@ -179,7 +179,7 @@ def gif_request_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.requests_by_suffix(requests(spark, data_dir), ".gif")
 
 
-GIF_REQUEST_COUNT_SQL = PARSED_LOG_SQL + """
+GIF_REQUEST_COUNT_SQL = PARSED_LOG_CTE + """
 SELECT count(*) AS requests FROM req WHERE suffix(lower(url), '.gif')
 """
 
@@ -188,7 +188,7 @@ def error_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.status_counts(requests(spark, data_dir), exclude=(200,))
 
 
-ERROR_STATUS_COUNTS_SQL = PARSED_LOG_SQL + """
+ERROR_STATUS_COUNTS_SQL = PARSED_LOG_CTE + """
 SELECT status, count(*) AS requests FROM req WHERE status <> 200 GROUP BY status
 """
 
@@ -199,7 +199,7 @@ def named_host_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NAMED = r"NOT regexp_matches(host, '^[0-9]{1,3}(\.[0-9]{1,3}){3}$')"
 
-NAMED_HOST_DAILY_REQUESTS_SQL = PARSED_LOG_SQL + f"""
+NAMED_HOST_DAILY_REQUESTS_SQL = PARSED_LOG_CTE + f"""
 SELECT host, CAST(ts AS DATE) AS day, count(*) AS requests FROM req WHERE {_NAMED} GROUP BY ALL
 """
 
@@ -208,7 +208,7 @@ def busiest_host_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.busiest_host_per_day(requests(spark, data_dir))
 
 
-BUSIEST_HOST_PER_DAY_SQL = PARSED_LOG_SQL + f"""
+BUSIEST_HOST_PER_DAY_SQL = PARSED_LOG_CTE + f"""
 , d AS (SELECT host, CAST(ts AS DATE) AS day, count(*) AS requests FROM req WHERE {_NAMED} GROUP BY ALL)
 SELECT day, host, requests FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, host) AS _r FROM d)
@@ -229,7 +229,7 @@ def image_hits_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.image_hits_per_year(requests(spark, data_dir))
 
 
-IMAGE_HITS_PER_YEAR_SQL = PARSED_LOG_SQL + f"""
+IMAGE_HITS_PER_YEAR_SQL = PARSED_LOG_CTE + f"""
 SELECT CAST(year(ts) AS INTEGER) AS year, {_IMAGE_NAME} AS image, count(*) AS hits
 FROM req WHERE {_IMAGE_FILTER} GROUP BY ALL
 """
@@ -239,7 +239,7 @@ def top_images_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_images_per_year(requests(spark, data_dir), k=10)
 
 
-TOP_IMAGES_PER_YEAR_SQL = PARSED_LOG_SQL + f"""
+TOP_IMAGES_PER_YEAR_SQL = PARSED_LOG_CTE + f"""
 , h AS (SELECT CAST(year(ts) AS INTEGER) AS year, {_IMAGE_NAME} AS image, count(*) AS hits
         FROM req WHERE {_IMAGE_FILTER} GROUP BY ALL)
 SELECT year, CAST(rank AS INTEGER) AS rank, image, hits FROM (
@@ -252,14 +252,14 @@ def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.visit_days(requests(spark, data_dir))
 
 
-VISIT_DAYS_SQL = PARSED_LOG_SQL + "SELECT DISTINCT host, CAST(ts AS DATE) AS day FROM req"
+VISIT_DAYS_SQL = PARSED_LOG_CTE + "SELECT DISTINCT host, CAST(ts AS DATE) AS day FROM req"
 
 
 def monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_visits(requests(spark, data_dir))
 
 
-MONTHLY_VISITS_SQL = PARSED_LOG_SQL + """
+MONTHLY_VISITS_SQL = PARSED_LOG_CTE + """
 SELECT host, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
        count(DISTINCT CAST(ts AS DATE)) AS visit_days,
        host || '-' || year(ts) || '/' || month(ts) AS label
@@ -271,7 +271,7 @@ def monthly_active_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_active_weekdays(requests(spark, data_dir))
 
 
-MONTHLY_ACTIVE_WEEKDAYS_SQL = PARSED_LOG_SQL + """
+MONTHLY_ACTIVE_WEEKDAYS_SQL = PARSED_LOG_CTE + """
 SELECT host, CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
        count(DISTINCT dayofweek(ts)) AS weekdays,
        host || '-' || year(ts) || '\\' || (month(ts) - 1) AS label
@@ -287,7 +287,7 @@ def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.sessionize(requests(spark, data_dir), ["host"])
 
 
-SESSIONS_SQL = PARSED_LOG_SQL + ", _src AS (SELECT host, ts FROM req)" + _sessions_sql("host") + """
+SESSIONS_SQL = PARSED_LOG_CTE + ", _src AS (SELECT host, ts FROM req)" + _sessions_sql("host") + """
 SELECT host, session_start, session_end, requests, duration_s FROM sess
 """
 
@@ -298,7 +298,7 @@ def yearly_time_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _YEARLY_SRC = ", _src AS (SELECT host, CAST(year(ts) AS INTEGER) AS year, ts FROM req)"
 
-YEARLY_TIME_ON_SITE_SQL = PARSED_LOG_SQL + _YEARLY_SRC + _sessions_sql("host, year") + """
+YEARLY_TIME_ON_SITE_SQL = PARSED_LOG_CTE + _YEARLY_SRC + _sessions_sql("host, year") + """
 SELECT host, year, sum(duration_s)::BIGINT AS seconds, sum(duration_s) / 60 AS minutes
 FROM sess GROUP BY host, year
 """
@@ -308,7 +308,7 @@ def top_visitors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.top_visitors_per_year(requests(spark, data_dir), k=10)
 
 
-TOP_VISITORS_PER_YEAR_SQL = PARSED_LOG_SQL + _YEARLY_SRC + _sessions_sql("host, year") + """
+TOP_VISITORS_PER_YEAR_SQL = PARSED_LOG_CTE + _YEARLY_SRC + _sessions_sql("host, year") + """
 , t AS (SELECT host, year, sum(duration_s)::BIGINT AS seconds FROM sess GROUP BY host, year)
 SELECT year, CAST(rank AS INTEGER) AS rank, host, seconds,
        printf('%.2f minutes', seconds / 60) AS minutes
@@ -322,7 +322,7 @@ def top_visitors_per_year_as_published(spark: SparkSession, data_dir: str) -> Da
     return sess.top_visitors_per_year(requests(spark, data_dir), k=10, last_session="drop_if_long")
 
 
-TOP_VISITORS_PER_YEAR_AS_PUBLISHED_SQL = PARSED_LOG_SQL + _YEARLY_SRC + _sessions_sql("host, year") + """
+TOP_VISITORS_PER_YEAR_AS_PUBLISHED_SQL = PARSED_LOG_CTE + _YEARLY_SRC + _sessions_sql("host, year") + """
 , t AS (SELECT host, year,
           (sum(duration_s) - CASE WHEN arg_max(duration_s, session_start) >= 1800
                                   THEN arg_max(duration_s, session_start) ELSE 0 END)::BIGINT AS seconds
@@ -340,7 +340,7 @@ def monthly_time_on_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _MONTHLY_SRC = ", _src AS (SELECT host, CAST(month(ts) AS INTEGER) AS month, ts FROM req)"
 
-MONTHLY_TIME_ON_SITE_SQL = PARSED_LOG_SQL + _MONTHLY_SRC + _sessions_sql("host, month") + """
+MONTHLY_TIME_ON_SITE_SQL = PARSED_LOG_CTE + _MONTHLY_SRC + _sessions_sql("host, month") + """
 SELECT host, month, sum(duration_s)::BIGINT AS seconds FROM sess GROUP BY host, month
 """
 
@@ -349,7 +349,7 @@ def time_on_site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return sess.time_on_site_ranking(requests(spark, data_dir))
 
 
-TIME_ON_SITE_RANKING_SQL = PARSED_LOG_SQL + _MONTHLY_SRC + _sessions_sql("host, month") + """
+TIME_ON_SITE_RANKING_SQL = PARSED_LOG_CTE + _MONTHLY_SRC + _sessions_sql("host, month") + """
 , t AS (SELECT host, month, sum(duration_s)::BIGINT AS seconds FROM sess GROUP BY host, month)
 SELECT row_number() OVER (ORDER BY seconds DESC, host, month) AS rank, host, month, seconds FROM t
 """
@@ -359,7 +359,7 @@ def monthly_time_on_site_as_published(spark: SparkSession, data_dir: str) -> Dat
     return sess.monthly_time_on_site_as_published(requests(spark, data_dir))
 
 
-MONTHLY_TIME_ON_SITE_AS_PUBLISHED_SQL = PARSED_LOG_SQL + _MONTHLY_SRC + _sessions_sql("host, month") + """
+MONTHLY_TIME_ON_SITE_AS_PUBLISHED_SQL = PARSED_LOG_CTE + _MONTHLY_SRC + _sessions_sql("host, month") + """
 , t AS (SELECT host, month,
           (sum(duration_s) - arg_max(duration_s, session_start))::BIGINT AS seconds
         FROM sess GROUP BY host, month)
@@ -384,7 +384,7 @@ def host_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-HOST_ACTIVITY_SUMMARY_SQL = PARSED_LOG_SQL + ", _src AS (SELECT host, ts FROM req)" + _sessions_sql("host") + """
+HOST_ACTIVITY_SUMMARY_SQL = PARSED_LOG_CTE + ", _src AS (SELECT host, ts FROM req)" + _sessions_sql("host") + """
 , p AS (SELECT host, count(*) AS requests, count(DISTINCT CAST(ts AS DATE)) AS active_days,
                count(*) / count(DISTINCT CAST(ts AS DATE)) AS avg_daily_requests,
                min(ts) AS first_seen, max(ts) AS last_seen FROM req GROUP BY host)
@@ -407,7 +407,7 @@ def write_requests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_job(spark, log_lines(spark, data_dir), out)
 
 
-WRITE_REQUESTS_BY_MONTH_SQL = PARSED_LOG_SQL + """
+WRITE_REQUESTS_BY_MONTH_SQL = PARSED_LOG_CTE + """
 SELECT file, "offset", host, ident, auth_user, ts, utc_offset, method, url, protocol, status,
        bytes, CAST(month(ts) AS INTEGER) AS month FROM req
 """
