@@ -194,7 +194,7 @@ SELECT CAST(rank AS INTEGER) AS rank, word, n FROM (
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct stripped tokens, within 2%."""
     return sketches.approx_distinct(
-        stripped_tokens(spark, data_dir), "word", "distinct_words", sketches.RSD_FOR_2_PERCENT
+        stripped_tokens(spark, data_dir), "word", "distinct_words", sketches.LG_K_FOR_2_PERCENT
     )
 
 

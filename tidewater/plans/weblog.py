@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.config import new_work_dir
 from tidewater.operators import logs as ops
 from tidewater.operators import sessions as sess
-from tidewater.operators.sketches import RSD_FOR_2_PERCENT, RSD_FOR_5_PERCENT, approx_distinct, approx_distinct_by
+from tidewater.operators.sketches import LG_K_FOR_2_PERCENT, LG_K_FOR_5_PERCENT, approx_distinct, approx_distinct_by
 from tidewater.sources.logs import invalid_lines, parse_access_log as parse_lines, parse_summary, valid_requests
 from tidewater.sources.sinks import write_by_month
 from tidewater.sources.tables import read_table
@@ -145,13 +145,13 @@ DISTINCT_HOST_COUNT_SQL = PARSED_LOG_CTE + "SELECT count(DISTINCT host) AS hosts
 
 def distinct_hosts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct hosts, within 2% (HyperLogLog++ sketches)."""
-    return approx_distinct(requests(spark, data_dir), "host", "hosts", RSD_FOR_2_PERCENT)
+    return approx_distinct(requests(spark, data_dir), "host", "hosts", LG_K_FOR_2_PERCENT)
 
 
 def daily_unique_hosts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct hosts per calendar day, within 5%."""
     return approx_distinct_by(
-        requests(spark, data_dir), F.to_date("ts").alias("day"), "host", "hosts", RSD_FOR_5_PERCENT
+        requests(spark, data_dir), F.to_date("ts").alias("day"), "host", "hosts", LG_K_FOR_5_PERCENT
     )
 
 
