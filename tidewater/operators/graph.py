@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.config import ensure_checkpoint_dir
+from tidewater.config import new_work_dir
 from tidewater.operators.ranking import top_k
 
 # Connected components stop with an error after this many rounds; the
@@ -87,12 +87,12 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     """Links every neighbour larger than a node to the node's smallest neighbour (or itself)."""
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # Repeated links are left in: the small star that follows groups by node
+    # and removes them in its own distinct.
     return (
         both.join(smallest, "u")
         .filter(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
     )
 
 
@@ -127,23 +127,39 @@ def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
     contract every component to a star around its smallest id in
     O(log^2 n) rounds, however long its paths.  Each round is a few
-    aggregates and equi-joins and is checkpointed to the shared checkpoint
-    folder, so lineage stays short and a lost executor only repeats one
-    round.
+    aggregates and equi-joins; its links are written as a Parquet table under
+    the shared checkpoint folder and read back, so lineage stays one round
+    long and a lost executor only repeats part of one round.  The previous
+    round's table, written by this run, is removed once the next one exists.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    work = new_work_dir(spark, "components")
     ids = vertex_ids.select(F.col("id").alias("_v")).distinct()
     known = edges.join(ids.withColumnRenamed("_v", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("_v", "dst"), "dst", "left_semi"
     )
-    pairs = _undirected_pairs(known).checkpoint(eager=True)
-    for _ in range(MAX_COMPONENT_ROUNDS):
-        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
+    pairs = _materialize(_undirected_pairs(known), f"{work}/round-0")
+    for i in range(1, MAX_COMPONENT_ROUNDS + 1):
+        pairs = _materialize(_small_star(_large_star(pairs)), f"{work}/round-{i}")
+        _remove_own_folder(spark, f"{work}/round-{i - 1}")
         if _is_star_forest(pairs):
             return pairs
     raise RuntimeError(f"connected components did not converge in {MAX_COMPONENT_ROUNDS} rounds")
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` to ``path`` as Parquet and reads it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _remove_own_folder(spark, path: str) -> None:
+    """Deletes a folder this job wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, title, component)`` for every distinct vertex id; component is the
     smallest id of its weakly connected component, an edgeless vertex its own."""

@@ -26,7 +26,7 @@ from tidewater.operators import sessions as sess
 from tidewater.operators import text as text_ops
 from tidewater.sources import sinks
 from tidewater.sources.graph import edge_report, parse_edges, parse_vertices, vertex_line_report
-from tidewater.sources.logs import parse_access_log, read_log_files
+from tidewater.sources.logs import parse_access_log, read_log_files, valid_requests
 from tidewater.sources.quotes import load_quotes, read_quote_csv
 from tidewater.sources.text import read_text_files
 
@@ -44,7 +44,7 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, path: str) -> DataFrame:
-    return parse_access_log(_log_lines(spark, path)).filter("is_valid").drop("is_valid")
+    return valid_requests(_log_lines(spark, path))
 
 
 # --- access logs ------------------------------------------------------------
@@ -73,9 +73,7 @@ def ingest_logs(spark: SparkSession, lines: DataFrame, output: str) -> dict:
 def write_requests_by_month(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Writes valid requests with ``month`` as one folder per month of year,
     reads the table back, checks its row count and returns it."""
-    rows = log_ops.requests_with_month(
-        parse_access_log(lines).filter("is_valid").drop("is_valid")
-    )
+    rows = log_ops.requests_with_month(valid_requests(lines))
     sinks.write_by_month(rows, output)
     back = spark.read.parquet(output)
     expected = rows.count()
