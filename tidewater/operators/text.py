@@ -114,7 +114,9 @@ def remove_stop_words(lines: DataFrame, stop: DataFrame, line_col: str = "line")
         "line_no",
         F.posexplode_outer(ascii_words(F.col(line_col))).alias("pos", "word"),
     )
-    stop_set = stop.select("word", F.lit(True).alias("_stop")).distinct()
+    # A word repeated in ``stop`` only repeats stop-word rows, which are dropped
+    # below, so the stop set needs no de-duplication.
+    stop_set = stop.select("word", F.lit(True).alias("_stop"))
     marked = pieces.join(stop_set, "word", "left")
     kept = F.when(
         F.col("word").isNotNull() & F.col("_stop").isNull(), F.struct("pos", "word")
