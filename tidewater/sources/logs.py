@@ -19,34 +19,15 @@ from tidewater.functions.logs import (
     log_time_to_timestamp,
     request_columns,
 )
+from tidewater.sources.tables import read_text_lines_with_positions
 
 LINE_COLUMNS = ("file", "offset", "line")
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of every text log file under ``path`` as ``(file, offset, line)``.
-
-    ``offset`` is the line's position in its file as written by the source
-    table convention when the files come from there; for plain text files it
-    is the byte offset of the line start, computed per file from the line
-    lengths (UTF-8, newline counted).
-    """
-    from pyspark.sql import Window
-
-    raw = spark.read.option("wholetext", "false").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
-    w = Window.partitionBy("file").orderBy("_block", "_seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return raw.select(
-        "file",
-        F.coalesce(F.sum(F.octet_length("line") + 1).over(w), F.lit(0)).alias("offset"),
-        "line",
-    )
+    """Raw lines of every text log file under ``path`` as ``(file, offset, line)``,
+    ``offset`` being the byte offset of the line in its file."""
+    return read_text_lines_with_positions(spark, path).select("file", "offset", "line")
 
 
 def _with_groups(lines: DataFrame, line_col: str) -> DataFrame:

@@ -6,7 +6,8 @@ data folder.  Parquet gives column pruning and filter pushdown at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +42,47 @@ def stream_glob(path: str) -> str:
     """
     path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_text_lines_with_positions(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` as ``(file, line_index,
+    offset, line)``: its 0-based index and byte offset (UTF-8, one newline
+    byte per line) in its file.
+
+    Positions are computed in two levels so that no task ever holds a whole
+    file: a running sum inside each file split (a split holds the lines that
+    start in it, in file order), and a running offset over the per-split
+    totals, one row per split.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+        (F.octet_length("value") + 1).alias("_bytes"),
+    )
+    before = Window.partitionBy("file", "_split").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = raw.select(
+        "file",
+        "_split",
+        "line",
+        "_bytes",
+        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_local_offset"),
+        F.coalesce(F.count(F.lit(1)).over(before), F.lit(0)).alias("_local_index"),
+    )
+    splits = local.groupBy("file", "_split").agg(
+        F.sum("_bytes").alias("_split_bytes"), F.count(F.lit(1)).alias("_split_lines")
+    )
+    earlier = Window.partitionBy("file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    split_start = splits.select(
+        "file",
+        "_split",
+        F.coalesce(F.sum("_split_bytes").over(earlier), F.lit(0)).alias("_split_offset"),
+        F.coalesce(F.sum("_split_lines").over(earlier), F.lit(0)).alias("_split_index"),
+    )
+    return local.join(split_start, ["file", "_split"]).select(
+        "file",
+        (F.col("_split_index") + F.col("_local_index")).alias("line_index"),
+        (F.col("_split_offset") + F.col("_local_offset")).alias("offset"),
+        "line",
+    )

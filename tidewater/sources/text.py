@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import read_text_lines_with_positions
+
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path`` as ``(doc_id, line_no, line)``.
 
     ``doc_id`` is a stable hash of the file path and ``line_no`` the 1-based
-    position of the line in its file.  Line numbering is a window per file,
-    so one file is numbered by one task; files are documents and bounded.
+    position of the line in its file, computed without putting a whole file
+    into one task.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
-    w = Window.partitionBy("_path").orderBy("_block", "_seq")
-    return raw.select(
-        F.xxhash64("_path").alias("doc_id"),
-        F.row_number().over(w).alias("line_no"),
+    lines = read_text_lines_with_positions(spark, path)
+    return lines.select(
+        F.xxhash64("file").alias("doc_id"),
+        (F.col("line_index") + 1).cast("int").alias("line_no"),
         "line",
     )
 
