@@ -100,3 +100,22 @@ def test_closed_sessions_are_batch_sessions(spark, weblog, scratch):
     got = rows(slogs.run_sessions(spark, src, work, allowed_lateness="1 day"))
     want = set(rows(sess.sessionize(valid_requests(weblog))))
     assert got and all(s in want for s in got)
+
+
+def test_log_files_ingested_as_they_arrive(spark, scratch):
+    # Made-up log files: the second arrives after the first run.
+    first = 'a - - [01/Mar/2024:10:00:00 +0000] "GET / HTTP/1.0" 200 5\nbad line\n'
+    second = 'b - - [01/Apr/2024:10:00:00 +0000] "GET /x HTTP/1.0" 404 -\n'
+    src, work = f"{scratch}/incoming", f"{scratch}/work"
+    os.makedirs(src)
+    with open(f"{src}/access_log.1", "w") as fh:
+        fh.write(first)
+    slogs.run_log_file_ingest(spark, src, work)
+    with open(f"{src}/access_log.2", "w") as fh:
+        fh.write(second)
+    table = slogs.run_log_file_ingest(spark, src, work)
+    got = sorted((os.path.basename(r["file"]), r["offset"], r["host"], r["status"]) for r in table.collect())
+    assert got == [("access_log.1", 0, "a", 200), ("access_log.2", 0, "b", 404)]
+    quarantine = spark.read.parquet(f"{work}/quarantine").collect()
+    assert [(r["offset"], r["line"]) for r in quarantine] == [(len(first.split("\n")[0]) + 1, "bad line")]
+    assert os.path.isdir(f"{work}/requests/year=2024/month=4")

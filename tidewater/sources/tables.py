@@ -44,22 +44,37 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def text_file_lines(reader_result: DataFrame) -> DataFrame:
+    """The ``value`` lines of a text-file read with their file, split start and read order."""
+    return reader_result.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_text_lines_with_positions(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` as ``(file, line_index,
     offset, line)``: its 0-based index and byte offset (UTF-8, one newline
-    byte per line) in its file.
+    byte per line) in its file."""
+    return with_line_positions(text_file_lines(spark.read.text(path)))
+
+
+def with_line_positions(lines: DataFrame) -> DataFrame:
+    """``(file, line_index, offset, line)`` for lines from :func:`text_file_lines`
+    holding whole files.
 
     Positions are computed in two levels so that no task ever holds a whole
     file: a running sum inside each file split (a split holds the lines that
     start in it, in file order), and a running offset over the per-split
     totals, one row per split.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_split"),
+    raw = lines.select(
+        "file",
+        "_split",
         F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-        (F.octet_length("value") + 1).alias("_bytes"),
+        "line",
+        (F.octet_length("line") + 1).alias("_bytes"),
     )
     before = Window.partitionBy("file", "_split").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
     local = raw.select(
