@@ -96,3 +96,16 @@ def test_csv_round_trip(spark, basic, scratch):
     basic.write.option("header", True).csv(f"{scratch}/csv")
     back = read_quote_csv(spark, f"{scratch}/csv")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in basic.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_view_answers_match_dataframe_answers(spark, test_data_dir, folder):
+    import os
+
+    from tidewater.plans.quotes import quote_sql_queries
+
+    rows = quote_sql_queries(spark, os.path.join(test_data_dir, folder)).collect()
+    assert rows and all(r["matches"] for r in rows)
+    assert {r["question"] for r in rows} == {
+        "peak_day", "average_close", "volume_range", "days_closing_below", "high_volume_correlation", "yearly_high"
+    }
