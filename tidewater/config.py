@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and re-plans joins at run
@@ -55,6 +55,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as a Parquet table in a fresh folder under the shared
+    checkpoint folder and returns the table read back.
+
+    This cuts lineage like a checkpoint, but computes ``df`` a single time
+    and leaves a columnar copy any executor can read after a loss.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the calling job wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set :data:`RECOMMENDED_CONF` on a session (runtime SQL settings only)."""
     for key, value in RECOMMENDED_CONF.items():

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.config import new_work_dir
+from tidewater.config import new_work_dir, remove_own_folder
 from tidewater.operators.ranking import top_k
 
 # Connected components stop with an error after this many rounds; the
@@ -138,28 +138,21 @@ def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     known = edges.join(ids.withColumnRenamed("_v", "src"), "src", "left_semi").join(
         ids.withColumnRenamed("_v", "dst"), "dst", "left_semi"
     )
-    pairs = _materialize(_undirected_pairs(known), f"{work}/round-0")
+    pairs = _write_round(_undirected_pairs(known), f"{work}/round-0")
     for i in range(1, MAX_COMPONENT_ROUNDS + 1):
-        pairs = _materialize(_small_star(_large_star(pairs)), f"{work}/round-{i}")
-        _remove_own_folder(spark, f"{work}/round-{i - 1}")
+        pairs = _write_round(_small_star(_large_star(pairs)), f"{work}/round-{i}")
+        remove_own_folder(spark, f"{work}/round-{i - 1}")
         if _is_star_forest(pairs):
             return pairs
     raise RuntimeError(f"connected components did not converge in {MAX_COMPONENT_ROUNDS} rounds")
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` to ``path`` as Parquet and reads it back."""
+def _write_round(df: DataFrame, path: str) -> DataFrame:
+    """Writes one round's links to ``path`` as Parquet and reads them back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _remove_own_folder(spark, path: str) -> None:
-    """Deletes a folder this job wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, title, component)`` for every distinct vertex id; component is the
     smallest id of its weakly connected component, an edgeless vertex its own."""

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.config import ensure_checkpoint_dir
+from tidewater.config import materialize
 
 
 def top_k_per_group(
@@ -48,16 +48,16 @@ def global_rank(
     """Every row of ``df`` with its position 1..n in the order of ``order_cols``.
 
     The order must be total (end it with a unique key).  The sorted rows are
-    checkpointed so that the counting pass and the numbering pass see the
-    same range partitions; the per-partition counts are one row per
-    partition, so broadcasting them is bounded by the partition count.
+    tagged with their range partition and position and written once under
+    the shared checkpoint folder, so the counting pass and the numbering pass
+    read the same tags; the per-partition counts are one row per partition,
+    so broadcasting them is bounded by the partition count.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*order_cols)
         .withColumn("_rank_part", F.spark_partition_id())
-        .withColumn("_rank_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_rank_id", F.monotonically_increasing_id()),
+        "ranking",
     )
     before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
