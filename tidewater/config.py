@@ -31,7 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
+        try:
+            sc_dir = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            sc_dir = None
         if sc_dir:
             root = sc_dir.rsplit("/", 1)[0]
     if not root:
@@ -42,14 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root`."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one run of ``name``."""
     return f"{checkpoint_root(spark)}/tidewater/{name}/{uuid.uuid4().hex}"
@@ -68,10 +63,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a folder that the calling job wrote earlier in the same run."""
-    jvm = spark.sparkContext._jvm
+    """Deletes a folder that the calling job wrote earlier in the same run.
+
+    Needs the JVM of a classic session; without one the folder is left for the
+    checkpoint folder's own clean-up.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:

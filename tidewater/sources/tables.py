@@ -28,8 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """``df`` repartitioned round-robin when it has fewer partitions than the default parallelism."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as is.
+        return df
+    if scanned < target:
         return df.repartition(target)
     return df
 
