@@ -72,3 +72,18 @@ def test_line_parsing_and_reports(spark):
     e = parse_edges(lines(spark, ["1\t2\r", "1\t2", "2\t2", "2\t9", "nope"]))
     r = edge_report(e, parse_vertices(raw)).first()
     assert (r["edges"], r["dangling_edges"], r["self_loops"], r["repeated_edges"]) == (4, 1, 1, 1)
+
+
+def test_build_graph_checks_columns(spark, g):
+    v, e = g
+    graph = ops.build_graph(v, e)
+    assert graph.vertices.columns == ["id", "title"] and graph.edges.count() == 6
+    with pytest.raises(ValueError, match="lacks columns"):
+        ops.build_graph(v.withColumnRenamed("title", "name"), e)
+
+
+def test_preview(spark, g):
+    from tidewater.sources.sinks import preview
+
+    rows, schema = preview(g[0], 2)
+    assert rows.count() == 2 and schema.fieldNames() == ["id", "title"]

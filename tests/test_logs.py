@@ -169,3 +169,12 @@ def test_empty_input(spark):
     req = valid_requests(make_lines(spark, ["garbage"]))
     assert sess.sessionize(req).count() == 0
     assert ops.distinct_host_count(req).first()["hosts"] == 0
+
+
+def test_on_error_modes(spark, log):
+    assert parse_access_log(log, on_error="drop").count() == 8
+    assert parse_access_log(log, on_error="keep").count() == 9
+    with pytest.raises(Exception, match="not an access-log request"):
+        parse_access_log(log, on_error="fail").collect()
+    good = make_lines(spark, LOG[:2])
+    assert parse_access_log(good, on_error="fail").count() == 2

@@ -7,6 +7,8 @@ except in components, which only follow edges between known vertices.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,26 @@ from tidewater.operators.ranking import top_k
 MAX_COMPONENT_ROUNDS = 200
 
 
+class Graph(NamedTuple):
+    """A directed multigraph: ``vertices (id, title)`` and ``edges (src, dst)``."""
+
+    vertices: DataFrame
+    edges: DataFrame
+
+
+def build_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
+    """Pairs vertex and edge tables after checking their column names.
+
+    No de-duplication and no check that edge endpoints exist: parallel edges,
+    self-loops and dangling endpoints are part of the data.
+    """
+    for name, df, needed in (("vertices", vertices, ("id", "title")), ("edges", edges, ("src", "dst"))):
+        missing = [c for c in needed if c not in df.columns]
+        if missing:
+            raise ValueError(f"{name} lacks columns {missing}; it has {df.columns}")
+    return Graph(vertices.select("id", "title"), edges.select("src", "dst"))
+
+
 def _count(alias: str):
     return F.count(F.lit(1)).alias(alias)
 

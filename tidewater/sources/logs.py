@@ -44,19 +44,33 @@ def _with_groups(lines: DataFrame, line_col: str) -> DataFrame:
     return staged.withColumn("_ts", log_time_to_timestamp(F.get(F.col("_g"), 3)))
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
+def parse_access_log(
+    lines: DataFrame, line_col: str = "line", keep_line: bool = False, on_error: str = "keep"
+) -> DataFrame:
     """One typed row per input line, repeats kept, with ``is_valid``.
 
     Columns: the input's ``file`` and ``offset`` (when present), then host,
     ident, auth_user, ts (wall clock, offset not applied), utc_offset,
-    method, url, protocol, status, bytes and is_valid.  Every parsed field
-    of an invalid line is null.  ``keep_line`` also keeps the raw line.
+    method, url, protocol, status, bytes and is_valid.  ``keep_line`` also
+    keeps the raw line.
+
+    ``on_error`` decides what happens to a line that is not a request:
+    ``keep`` returns it with every parsed field null and ``is_valid`` false,
+    ``drop`` leaves it out (see :func:`valid_requests`), and ``fail`` stops
+    the job with an error naming the line.
     """
+    if on_error == "drop":
+        return valid_requests(lines, line_col).withColumn("is_valid", F.lit(True))
+    if on_error not in ("keep", "fail"):
+        raise ValueError(f"on_error must be keep, drop or fail, not {on_error!r}")
     keep = [c for c in ("file", "offset") if c in lines.columns]
     if keep_line:
         keep.append(line_col)
     staged = _with_groups(lines, line_col)
     cols = request_columns(F.col("_g"), F.col("_ts"))
+    if on_error == "fail":
+        message = F.concat(F.lit("not an access-log request: "), F.col(line_col))
+        cols["is_valid"] = F.when(cols["is_valid"], F.lit(True)).otherwise(F.raise_error(message))
     return staged.select(*keep, *[cols[name].alias(name) for name in (*REQUEST_FIELDS, "is_valid")])
 
 
