@@ -20,6 +20,7 @@ from tidewater.functions.text import (
     stripped_tokens,
     word_tokens,
 )
+from tidewater.config import materialize
 from tidewater.operators.ranking import global_rank, top_k
 
 
@@ -83,8 +84,10 @@ def stop_words(tokens: DataFrame, fraction: float = 0.1, basis: str = "tokens")
 
     k depends on the data and can be as large as the vocabulary, so ranks come
     from :func:`global_rank` (a distributed sort), not from one task's limit.
+    The counts are written once, so the corpus is tokenized a single time for
+    both k and the ranking.
     """
-    counts = word_counts(tokens)
+    counts = materialize(word_counts(tokens), "word_counts")
     if basis == "tokens":
         size = counts.agg(F.sum("n").alias("size"))
     elif basis == "vocabulary":
