@@ -92,16 +92,6 @@ def test_word_counts_resume(spark, test_data_dir, scratch):
     assert rows(got) == rows(text_ops.word_counts(text_ops.stripped_token_rows(lines)))
 
 
-def test_closed_sessions_are_batch_sessions(spark, weblog, scratch):
-    # Both files arrive in one micro-batch, so no line is behind the watermark.
-    paths = split_into_files(spark, weblog, scratch, 2)
-    src, work = f"{scratch}/src", f"{scratch}/work"
-    deliver(paths, src)
-    got = rows(slogs.run_sessions(spark, src, work, allowed_lateness="1 day"))
-    want = set(rows(sess.sessionize(valid_requests(weblog))))
-    assert got and all(s in want for s in got)
-
-
 def test_log_files_ingested_as_they_arrive(spark, scratch):
     # Made-up log files: the second arrives after the first run.
     first = 'a - - [01/Mar/2024:10:00:00 +0000] "GET / HTTP/1.0" 200 5\nbad line\n'
@@ -119,3 +109,37 @@ def test_log_files_ingested_as_they_arrive(spark, scratch):
     quarantine = spark.read.parquet(f"{work}/quarantine").collect()
     assert [(r["offset"], r["line"]) for r in quarantine] == [(len(first.split("\n")[0]) + 1, "bad line")]
     assert os.path.isdir(f"{work}/requests/year=2024/month=4")
+
+
+def _closed_batch_sessions(requests, by, lateness_s):
+    """Batch sessions that a watermark of (newest time - lateness) has closed."""
+    import datetime as dt
+
+    newest = requests.agg(F.max("ts")).first()[0]
+    watermark = newest - dt.timedelta(seconds=lateness_s)
+    sessions = sess.sessionize(requests, by)
+    return sessions.filter(F.col("session_end") + F.expr("INTERVAL 1800 SECONDS") < F.lit(watermark))
+
+
+def test_closed_sessions_equal_brute_force(spark, weblog, scratch):
+    paths = split_into_files(spark, weblog, scratch, 2)
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    deliver(paths, src)
+    got = rows(slogs.run_sessions(spark, src, work, allowed_lateness="1 day"))
+    want = rows(_closed_batch_sessions(valid_requests(weblog), ["host"], 86400))
+    assert got == want
+
+
+def test_top_visitors_equal_brute_force(spark, weblog, scratch):
+    from tidewater.operators.ranking import top_k_per_group
+
+    paths = split_into_files(spark, weblog, scratch, 2)
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    deliver(paths, src)
+    got = rows(slogs.run_top_visitors(spark, src, work, allowed_lateness="1 day"))
+    req = sess.with_year(valid_requests(weblog))
+    closed = _closed_batch_sessions(req, ["host", "year"], 86400)
+    totals = closed.groupBy("host", "year").agg(F.sum("duration_s").alias("seconds"))
+    ranked = top_k_per_group(totals, ["year"], [F.desc("seconds"), "host"], 10)
+    want = rows(ranked.select("year", "rank", "host", "seconds", sess.minutes_text(F.col("seconds")).alias("minutes")))
+    assert got == want
