@@ -12,7 +12,7 @@ The tokenizations give different answers on the same line and must stay apart:
 Every expression is a built-in Spark function, so the work stays in the JVM
 inside whole-stage code generation.  The regular expressions use only syntax
 that Java and RE2 read the same way, so the same patterns serve the DuckDB
-reference queries.
+statements that check the results.
 """
 
 from __future__ import annotations

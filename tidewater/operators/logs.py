@@ -121,8 +121,8 @@ def monthly_visits(requests: DataFrame) -> DataFrame:
 def monthly_active_weekdays(requests: DataFrame) -> DataFrame:
     """Distinct weekdays (at most 7) per (host, year, month).
 
-    ``label`` is ``host-year\\m`` with a backslash and a 0-based month, the
-    key format of the monthly-visits MapReduce job this reproduces.
+    ``label`` is ``host-year\\m`` with a backslash and a 0-based month
+    (``host-2024\\0`` for January), the key format of this report.
     """
     days = requests.select(
         "host",

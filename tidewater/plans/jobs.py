@@ -2,8 +2,8 @@
 
 Run one with::
 
-    spark-submit -m tidewater.plans.jobs <job> <input> <output>
     python -m tidewater.plans.jobs <job> <input> <output>
+    spark-submit --py-files tidewater.zip tidewater/plans/jobs.py <job> <input> <output>
 
 Inputs may be Parquet tables (a path ending in ``.parquet``) or folders of
 plain text files in the format the job reads (log files, text documents,
