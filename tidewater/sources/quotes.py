@@ -20,19 +20,17 @@ QUOTE_SCHEMA = T.StructType(
 )
 
 
-def read_quote_csv(spark: SparkSession, path: str, schema: T.StructType = QUOTE_SCHEMA) -> DataFrame:
+def read_quote_csv(spark: SparkSession, path: str, schema: T.StructType | None = QUOTE_SCHEMA) -> DataFrame:
     """Header CSV price files under ``path`` read with a declared schema.
 
     A declared schema avoids the extra pass that type inference makes over
-    every file and keeps types stable between deliveries.
+    every file and keeps types stable between deliveries; ``schema=None``
+    infers the types instead, for files of unknown layout.
     """
-    return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("dateFormat", "yyyy-MM-dd")
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd")
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def with_problem(quotes: DataFrame) -> DataFrame:
