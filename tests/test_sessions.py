@@ -63,3 +63,17 @@ def test_exact_gap_splits_and_equal_times_share(spark):
     df = spark.createDataFrame(rows, "host string, ts timestamp_ntz")
     got = sorted((r["requests"], r["duration_s"]) for r in sessionize(df).collect())
     assert got == [(1, 0), (3, 1799)]
+
+
+def test_wall_clock_durations_ignore_session_time_zone(spark):
+    # Across the spring-forward hour in Los Angeles the wall clock gains an hour.
+    rows = [("h", dt.datetime(2024, 3, 10, 1, 50)), ("h", dt.datetime(2024, 3, 10, 2, 10)),
+            ("h", dt.datetime(2024, 3, 10, 3, 5))]
+    df = spark.createDataFrame(rows, "host string, ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted((r["requests"], r["duration_s"]) for r in sessionize(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == sorted(direct_sessions(rows)[i][3:] for i in range(len(direct_sessions(rows))))

@@ -4,17 +4,17 @@ A group's request times are ordered; a gap of ``gap_s`` seconds or more
 between consecutive requests starts a new session, a smaller gap (zero
 included) does not.  A session lasts from its first to its last request.
 
-The obvious plan, a window over each group ordered by time, sends a whole
-group to one task; one busy host can issue a large share of all lines.  This
-plan never does that:
+The obvious plan, a window over each group's requests ordered by time, sends
+a whole group to one task; one busy host can issue a large share of all
+lines.  This plan never does that:
 
 1. requests are counted per (group, day, second), so equal times collapse
    and a (group, day) holds at most 86,400 rows;
-2. sessions are cut inside each (group, day) with ``lag`` and a running sum;
-3. days are stitched: a window over each group's *days* (one row per active
-   day, bounded by the calendar) decides whether a day's first piece
-   continues the previous day's last session;
-4. pieces are merged by their stitched session key.
+2. each (group, day) is cut into pieces with ``lag`` and a running sum;
+3. the pieces of a group are sessionized the same way, ordered by start.
+   A group has at most one piece per gap of 30 minutes plus one per active
+   day, so this window is bounded by the calendar, not by the data volume,
+   and the final grouping reuses its partitioning without another shuffle.
 
 Every step is a built-in aggregate or window, so the work stays in the JVM.
 """
@@ -33,12 +33,6 @@ def _seconds_between(start, end):
     return F.timestamp_diff("SECOND", start, end)
 
 
-def _piece_key(day, piece):
-    """Identifies a session by the day and piece number where it began."""
-    piece_col = F.col(piece) if isinstance(piece, str) else piece
-    return F.struct(F.col(day).alias("day"), piece_col.cast("long").alias("piece"))
-
-
 def sessionize(
     requests: DataFrame,
     by: Sequence[str] = ("host",),
@@ -59,11 +53,9 @@ def sessionize(
 
     # 2. pieces within one (group, day)
     in_day = Window.partitionBy(*keys, "_day").orderBy("_ts")
-    prev = F.lag("_ts").over(in_day)
-    starts = F.when(prev.isNull() | (_seconds_between(prev, F.col("_ts")) >= gap_s), 1).otherwise(0)
     pieces = (
-        per_second.withColumn("_starts", starts)
-        .withColumn("_piece", F.sum("_starts").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        per_second.withColumn("_opens", _opens(F.lag("_ts").over(in_day), F.col("_ts"), gap_s))
+        .withColumn("_piece", F.sum("_opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_day", "_piece")
         .agg(
             F.min("_ts").alias("_start"),
@@ -72,39 +64,17 @@ def sessionize(
         )
     )
 
-    # 3. stitch days: one row per (group, day)
-    days = pieces.groupBy(*keys, "_day").agg(
-        F.min("_start").alias("_first"),
-        F.max("_end").alias("_last"),
-        F.max("_piece").alias("_pieces"),
-    )
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    prev_last = F.lag("_last").over(by_day)
-    day_opens = prev_last.isNull() | (_seconds_between(prev_last, F.col("_first")) >= gap_s)
-    days = days.withColumn("_opens", day_opens)
-    # Key of the day's last session: its own last piece when that piece began
-    # a session on this day, otherwise the key carried from an earlier day.
-    own_last = F.when((F.col("_pieces") > 1) | F.col("_opens"), _piece_key("_day", "_pieces"))
-    days = days.withColumn(
-        "_close_key",
-        F.last(own_last, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    days = days.withColumn(
-        "_open_key",
-        F.when(F.col("_opens"), _piece_key("_day", F.lit(1))).otherwise(
-            F.lag("_close_key").over(by_day)
-        ),
-    ).select(*keys, "_day", "_open_key")
-
-    # 4. merge pieces by stitched key
-    keyed = pieces.join(days, [*keys, "_day"]).withColumn(
-        "_key",
-        F.when(F.col("_piece") == 1, F.col("_open_key")).otherwise(_piece_key("_day", "_piece")),
-    )
-    sessions = keyed.groupBy(*keys, "_key").agg(
-        F.min("_start").alias("session_start"),
-        F.max("_end").alias("session_end"),
-        F.sum("_requests").alias("requests"),
+    # 3. sessions over the group's pieces
+    in_group = Window.partitionBy(*keys).orderBy("_start")
+    sessions = (
+        pieces.withColumn("_opens", _opens(F.lag("_end").over(in_group), F.col("_start"), gap_s))
+        .withColumn("_session", F.sum("_opens").over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_session")
+        .agg(
+            F.min("_start").alias("session_start"),
+            F.max("_end").alias("session_end"),
+            F.sum("_requests").alias("requests"),
+        )
     )
     return sessions.select(
         *keys,
@@ -115,6 +85,11 @@ def sessionize(
     )
 
 
+def _opens(previous_end, start, gap_s: int):
+    """1 when a piece or request starting at ``start`` opens a new session."""
+    return F.when(previous_end.isNull() | (_seconds_between(previous_end, start) >= gap_s), 1).otherwise(0)
+
+
 def session_totals(
     sessions: DataFrame, by: Sequence[str], last_session: str = "keep"
 ) -> DataFrame:
