@@ -26,11 +26,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import seconds_between
+
 SESSION_GAP_S = 30 * 60
 
 
 def _seconds_between(start, end):
-    return F.timestamp_diff("SECOND", start, end)
+    return seconds_between(start, end)
 
 
 def sessionize(
