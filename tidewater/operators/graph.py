@@ -108,7 +108,7 @@ def _undirected_pairs(edges: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Links every neighbour larger than a node to the node's smallest neighbour (or itself)."""
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Repeated links are left in: the small star that follows groups by node
     # and removes them in its own distinct.
     return (

@@ -23,18 +23,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import seconds_between
+from tidewater.operators.ranking import global_rank, top_k_per_group
 
 SESSION_GAP_S = 30 * 60
 
 
-def _seconds_between(start, end):
-    return seconds_between(start, end)
-
-
 def sessionize(
     requests: DataFrame,
     by: Sequence[str] = ("host",),
@@ -83,13 +80,13 @@ def sessionize(
         "session_start",
         "session_end",
         "requests",
-        _seconds_between(F.col("session_start"), F.col("session_end")).alias("duration_s"),
+        seconds_between(F.col("session_start"), F.col("session_end")).alias("duration_s"),
     )
 
 
 def _opens(previous_end, start, gap_s: int):
     """1 when a piece or request starting at ``start`` opens a new session."""
-    return F.when(previous_end.isNull() | (_seconds_between(previous_end, start) >= gap_s), 1).otherwise(0)
+    return F.when(previous_end.isNull() | (seconds_between(previous_end, start) >= gap_s), 1).otherwise(0)
 
 
 def session_totals(
@@ -133,7 +130,7 @@ def yearly_time_on_site(requests: DataFrame, last_session: str = "keep") -> Data
     return totals.select("host", "year", "seconds", (F.col("seconds") / 60).alias("minutes"))
 
 
-def minutes_text(seconds) -> "F.Column":
+def minutes_text(seconds: Column) -> Column:
     """``seconds / 60`` with two decimals followed by `` minutes``."""
     return F.format_string("%.2f minutes", seconds / 60)
 
@@ -142,8 +139,6 @@ def top_visitors_per_year(
     requests: DataFrame, k: int = 10, last_session: str = "keep"
 ) -> DataFrame:
     """The ``k`` hosts with most session time per year, ties to the smaller host."""
-    from tidewater.operators.ranking import top_k_per_group
-
     totals = yearly_time_on_site(requests, last_session)
     ranked = top_k_per_group(totals, ["year"], [F.desc("seconds"), "host"], k)
     return ranked.select(
@@ -162,8 +157,6 @@ def monthly_time_on_site(requests: DataFrame, last_session: str = "keep") -> Dat
 
 def time_on_site_ranking(requests: DataFrame) -> DataFrame:
     """Every (host, month) total in one ranking, longest first; no row is cut."""
-    from tidewater.operators.ranking import global_rank
-
     totals = monthly_time_on_site(requests)
     ranked = global_rank(totals, [F.desc("seconds"), "host", "month"])
     return ranked.select("rank", "host", "month", "seconds")

@@ -15,7 +15,6 @@ from tidewater.operators import logs as ops
 from tidewater.operators import sessions as sess
 from tidewater.operators.sketches import LG_K_FOR_2_PERCENT, LG_K_FOR_5_PERCENT, approx_distinct, approx_distinct_by
 from tidewater.sources.logs import invalid_lines, parse_access_log as parse_lines, parse_summary, valid_requests
-from tidewater.sources.sinks import write_by_month
 from tidewater.sources.tables import read_table
 
 
