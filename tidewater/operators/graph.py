@@ -161,11 +161,17 @@ def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         ids.withColumnRenamed("_v", "dst"), "dst", "left_semi"
     )
     pairs = _write_round(_undirected_pairs(known), f"{work}/round-0")
+    previous = pairs.count()
     for i in range(1, MAX_COMPONENT_ROUNDS + 1):
         pairs = _write_round(_small_star(_large_star(pairs)), f"{work}/round-{i}")
         remove_own_folder(spark, f"{work}/round-{i - 1}")
-        if _is_star_forest(pairs):
+        # A star forest is a fixed point, so its link count repeats; the full
+        # check runs only then (counting a written table is cheap), which costs
+        # at most one extra round.
+        links = pairs.count()
+        if links == previous and _is_star_forest(pairs):
             return pairs
+        previous = links
     raise RuntimeError(f"connected components did not converge in {MAX_COMPONENT_ROUNDS} rounds")
 
 
