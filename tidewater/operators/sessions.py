@@ -37,17 +37,21 @@ def sessionize(
     by: Sequence[str] = ("host",),
     ts: str = "ts",
     gap_s: int = SESSION_GAP_S,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per session: the ``by`` columns, session_start, session_end,
     requests and duration_s (whole seconds).
 
     ``ts`` must be a ``timestamp_ntz`` (wall clock), so daylight saving and
     the session time zone play no part.  Group columns derived from the time
-    (year, month) simply cut sessions at their boundaries.
+    (year, month) simply cut sessions at their boundaries.  With ``weight``,
+    each input row stands for that many requests (rows already counted per
+    group and time).
     """
     keys = list(by)
+    count = F.sum(weight) if weight else F.count(F.lit(1))
     per_second = requests.groupBy(*keys, F.to_date(ts).alias("_day"), F.col(ts).alias("_ts")).agg(
-        F.count(F.lit(1)).alias("_n")
+        count.alias("_n")
     )
 
     # 2. pieces within one (group, day)

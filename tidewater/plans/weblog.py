@@ -367,10 +367,23 @@ SELECT host, month, seconds, -60 * seconds AS published_value FROM t
 
 
 def host_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per host: traffic, visit days, first and last request, sessions and session time."""
-    req = requests(spark, data_dir)
-    profile = ops.host_profile(req)
-    per_host = sess.session_totals(sess.sessionize(req, ["host"]), ["host"])
+    """Per host: traffic, visit days, first and last request, sessions and session time.
+
+    Both halves start from one count per (host, second): its shuffle is the
+    same in both branches, so Spark runs it, and the parse below it, once.
+    """
+    per_second = requests(spark, data_dir).groupBy("host", "ts").agg(F.count(F.lit(1)).alias("n"))
+    daily = per_second.groupBy("host", F.to_date("ts").alias("day")).agg(
+        F.sum("n").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    profile = daily.groupBy("host").agg(
+        F.sum("n").alias("requests"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.avg("n").alias("avg_daily_requests"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )
+    per_host = sess.session_totals(sess.sessionize(per_second, ["host"], weight="n"), ["host"])
     return profile.join(per_host, "host").select(
         "host",
         "requests",
