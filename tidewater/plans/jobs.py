@@ -227,6 +227,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted([*JOBS, *TWO_INPUT_JOBS]))
     parser.add_argument("paths", nargs="+", help="input path(s), then the output path")
     args = parser.parse_args(argv)
+    wanted = 3 if args.job in TWO_INPUT_JOBS else 2
+    if len(args.paths) != wanted:
+        parser.error(f"{args.job} takes {wanted} paths: " + ("vertices edges output" if wanted == 3 else "input output"))
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     if args.job in TWO_INPUT_JOBS:
         vertex_path, edge_path, output = args.paths
