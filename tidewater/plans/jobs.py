@@ -8,7 +8,8 @@ Run one with::
 Inputs may be Parquet tables (a path ending in ``.parquet``) or folders of
 plain text files in the format the job reads (log files, text documents,
 tab-separated graph files, header CSV price files).  Every job writes with
-Spark's parallel writers; nothing is gathered on the driver.
+Spark's parallel writers; outputs are never gathered on the driver, which
+only prints small counts.
 """
 
 from __future__ import annotations
