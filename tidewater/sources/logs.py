@@ -21,7 +21,6 @@ from tidewater.functions.logs import (
 )
 from tidewater.sources.tables import read_text_lines_with_positions
 
-LINE_COLUMNS = ("file", "offset", "line")
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
