@@ -12,14 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.config import new_work_dir, remove_own_folder
+from tidewater.config import materialize, new_work_dir, remove_own_folder
 from tidewater.operators.ranking import top_k
 
-# Connected components stop with an error after this many rounds; the
-# large-star/small-star scheme needs O(log^2 n) rounds, far below it.
-MAX_COMPONENT_ROUNDS = 200
-
-
 class Graph(NamedTuple):
     """A directed multigraph: ``vertices (id, title)`` and ``edges (src, dst)``."""
 
@@ -105,22 +100,33 @@ def _undirected_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
+    """``(u, m)``: every node with its smallest neighbour.
+
+    The node comes back as an aggregate of itself, so a join on it does not
+    inherit the grouping's partitioning: both join sides are shuffled afresh
+    and adaptive execution can split the partition of a hub.
+    """
+    return pairs.groupBy("u").agg(F.min("v").alias("m"), F.max("u").alias("_u")).select(
+        F.col("_u").alias("u"), "m"
+    )
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Links every neighbour larger than a node to the node's smallest neighbour (or itself)."""
     both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Repeated links are left in: the small star that follows groups by node
     # and removes them in its own distinct.
     return (
-        both.join(smallest, "u")
+        both.join(_smallest_neighbour(both), "u")
         .filter(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
     )
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
-    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = _smallest_neighbour(pairs)
     linked = pairs.join(smallest, "u").select(
         F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v")
     )
@@ -146,6 +152,22 @@ def _is_star_forest(pairs: DataFrame) -> bool:
 def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``(u, v)``: every non-smallest vertex of a component linked to the component's smallest id.
 
+    Only edges between known vertices count.  Repeated edges are removed
+    before the vertex checks, so a hub's parallel links travel once.
+    """
+    pairs = _undirected_pairs(edges)
+    for end in ("u", "v"):
+        known = vertex_ids.groupBy("id").agg(F.max("id").alias(end)).select(end)
+        pairs = pairs.join(known, end, "left_semi")
+    return star_links(pairs)
+
+
+def star_links(pairs: DataFrame) -> DataFrame:
+    """``(u, v)``: every node that is not its component's smallest, linked to that smallest node.
+
+    ``pairs (u, v)`` are undirected links of any orderable type, repeats and
+    either direction allowed; a link to itself or with a null end is ignored.
+
     Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
     contract every component to a star around its smallest id in
     O(log^2 n) rounds, however long its paths.  Each round is a few
@@ -153,16 +175,17 @@ def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     the shared checkpoint folder and read back, so lineage stays one round
     long and a lost executor only repeats part of one round.  The previous
     round's table, written by this run, is removed once the next one exists.
+
+    Rounds go on until the links are a star forest.  Every earlier round
+    moves some link to a smaller node, so the loop ends without a cap.
     """
-    spark = edges.sparkSession
+    spark = pairs.sparkSession
     work = new_work_dir(spark, "components")
-    ids = vertex_ids.select(F.col("id").alias("_v")).distinct()
-    known = edges.join(ids.withColumnRenamed("_v", "src"), "src", "left_semi").join(
-        ids.withColumnRenamed("_v", "dst"), "dst", "left_semi"
-    )
-    pairs = _write_round(_undirected_pairs(known), f"{work}/round-0")
-    previous = pairs.count()
-    for i in range(1, MAX_COMPONENT_ROUNDS + 1):
+    distinct = _undirected_pairs(pairs.select(F.col("u").alias("src"), F.col("v").alias("dst")))
+    pairs = _write_round(distinct, f"{work}/round-0")
+    previous, i = pairs.count(), 0
+    while previous:
+        i += 1
         pairs = _write_round(_small_star(_large_star(pairs)), f"{work}/round-{i}")
         remove_own_folder(spark, f"{work}/round-{i - 1}")
         # A star forest is a fixed point, so its link count repeats; the full
@@ -170,9 +193,9 @@ def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         # at most one extra round.
         links = pairs.count()
         if links == previous and _is_star_forest(pairs):
-            return pairs
+            break
         previous = links
-    raise RuntimeError(f"connected components did not converge in {MAX_COMPONENT_ROUNDS} rounds")
+    return pairs
 
 
 def _write_round(df: DataFrame, path: str) -> DataFrame:
@@ -194,7 +217,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def component_sizes(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(component, vertices, edges)``: distinct ids per component and the edge
     lines with both ends in it (repeats and self-loops counted)."""
-    labels = connected_components(vertices, edges).select("id", "component")
+    labels = materialize(connected_components(vertices, edges).select("id", "component"), "labels")
     sizes = labels.groupBy("component").agg(_count("vertices"))
     per_pair = edges.groupBy("src", "dst").agg(_count("n"))
     inside = (
