@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import decode_ids, default_tokenizer, encode_texts
+from tidewater.llm.language import default_vocabulary, fit_languages, identify_languages
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.sampling import held_out
 from tidewater.llm.simhash import near_duplicate_groups
+from tidewater.llm.toxicity import fit_lexicon, score_toxicity
 from tidewater.sources.tables import read_table
 
+# A text counts as toxic from this probability on.
+TOXIC_FROM = 0.3
+
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: ``(doc_id, fingerprint, component_id)``."""
@@ -45,3 +51,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    lexicon = fit_lexicon(docs.join(labels, "doc_id").filter(~held_out()))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model learned outside the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs.filter(~held_out()), default_vocabulary())
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
