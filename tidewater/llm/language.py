@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -25,11 +26,11 @@ WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 UNKNOWN = "und"
 # Longer pieces are not used; longer words are scored in parts.
-LONGEST_PIECE = 8
+LONGEST_PIECE = 5
 LONGEST_WORD = 40
 # Probability of a letter that a language has never shown.
 UNSEEN = 1e-7
-# Words whose scores a task keeps before it starts afresh.
+# Words whose scores a worker keeps before it starts afresh.
 KEPT_WORDS = 500_000
 
 
@@ -62,6 +63,7 @@ class LanguageModel:
     """Piece probabilities, one per language in the order of ``languages``."""
 
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
+        self.key = uuid.uuid4().hex
         self.languages = languages
         self.at = {piece: i for i, piece in enumerate(pieces, 2)}
         # Row 0 is for letters without a piece, row 1 for longer strings without one.
@@ -173,32 +175,50 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     Texts that are null or have no letter get the language ``und`` and score 0.
     Columns with the new names are replaced.
     """
-    names = model.languages
-
     def start():
-        kept: dict[str, int] = {}
-        scores = np.zeros((0, len(names)))
-
-        def judge(words: list[str]) -> tuple[str, float]:
-            if not words or not names:
-                return UNKNOWN, 0.0
-            total = scores[list(map(kept.__getitem__, words))].sum(0)
-            odds = np.exp(total - total.max())
-            best = int(odds.argmax())
-            return names[best], float(odds[best] / odds.sum())
+        judge = _judge(model)
 
         def compute(texts: list) -> dict[str, list]:
-            nonlocal scores
-            split = [WORD.findall((text or "").lower()) for text in texts]
-            new = list(set().union(*split) - kept.keys())
-            if len(kept) > KEPT_WORDS:
-                kept.clear()
-                new, scores = list(set().union(*split)), scores[:0]
-            kept.update(zip(new, range(len(kept), len(kept) + len(new))))
-            scores = np.concatenate([scores, model.word_scores(new)])
-            judged = list(map(judge, split))
+            judged = judge.languages_of(texts)
             return {"lang_pred": [j[0] for j in judged], "lang_score": [j[1] for j in judged]}
 
         return compute
 
     return add_columns(docs, text_col, "lang_pred string, lang_score double", start)
+
+
+class _Judge:
+    """Scores texts with one model, keeping the scores of words seen before."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.rows: dict[str, int] = {}
+        self.scores = np.zeros((0, len(model.languages)))
+
+    def languages_of(self, texts: list) -> list[tuple[str, float]]:
+        split = [WORD.findall((text or "").lower()) for text in texts]
+        if len(self.rows) > KEPT_WORDS:
+            self.rows, self.scores = {}, self.scores[:0]
+        new = list(set().union(*split) - self.rows.keys())
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+        self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
+        return list(map(self._language_of, split))
+
+    def _language_of(self, words: list[str]) -> tuple[str, float]:
+        if not words or not self.model.languages:
+            return UNKNOWN, 0.0
+        total = self.scores[list(map(self.rows.__getitem__, words))].sum(0)
+        odds = np.exp(total - total.max())
+        best = int(odds.argmax())
+        return self.model.languages[best], float(odds[best] / odds.sum())
+
+
+# The judge of the last model this worker used; tasks of one job share it.
+_judges: dict[str, _Judge] = {}
+
+
+def _judge(model: LanguageModel) -> _Judge:
+    if model.key not in _judges:
+        _judges.clear()
+        _judges[model.key] = _Judge(model)
+    return _judges[model.key]

@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.config import new_work_dir
 from tidewater.llm.bpe import decode_ids, default_tokenizer, encode_texts
+from tidewater.llm.impact_search import quantised, top_k_search
 from tidewater.llm.language import default_vocabulary, fit_languages, identify_languages
+from tidewater.llm.licenses import rank_templates, scan_licenses
 from tidewater.llm.packing import pack_documents
 from tidewater.llm.sampling import held_out
 from tidewater.llm.simhash import near_duplicate_groups
 from tidewater.llm.toxicity import fit_lexicon, score_toxicity
+from tidewater.llm.vector_dedup import near_duplicate_vectors
+from tidewater.llm.warc import read_archives, resolve_revisits, with_original_sizes, write_archives
 from tidewater.sources.tables import read_table
 
 # A text counts as toxic from this probability on.
@@ -73,3 +78,52 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as written to WARC archives and read back: payload, type and original."""
+    pages = read_table(spark, data_dir, "pages")
+    records = pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.encode("html", "UTF-8").alias("payload"))
+    path = new_work_dir(spark, "archives")
+    write_archives(resolve_revisits(records), path)
+    return with_original_sizes(read_archives(spark, path)).select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and matched notices of every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = scan_licenses(docs, rank_templates(docs))
+    starts, phrases = F.col("license_phrases.word"), F.col("license_phrases.label")
+    blocks = F.col("license_blocks.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        _joined(phrases).alias("base_labels"),
+        _joined(F.concat(phrases, blocks)).alias("labels"),
+        F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce(F.array_max("license_blocks.share"), F.lit(0.0))).alias("score"),
+    )
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector with all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("embedding"))
+    return top_k_search(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding; the smallest id of a component is kept."""
+    found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
