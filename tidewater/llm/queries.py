@@ -6,6 +6,8 @@ folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tidewater.llm.impact_search import quantised, top_k_search
 from tidewater.llm.language import default_vocabulary, fit_languages, identify_languages
 from tidewater.llm.licenses import rank_templates, scan_licenses
 from tidewater.llm.packing import pack_documents
+from tidewater.llm.privacy import pseudonymise
 from tidewater.llm.sampling import held_out
 from tidewater.llm.simhash import near_duplicate_groups
 from tidewater.llm.toxicity import fit_lexicon, score_toxicity
@@ -24,6 +27,8 @@ from tidewater.sources.tables import read_table
 
 # A text counts as toxic from this probability on.
 TOXIC_FROM = 0.3
+# Surrogates are only as private as their key: set the variable for real data.
+SURROGATE_KEY = os.environ.get("TIDEWATER_SURROGATE_KEY", "not a secret").encode()
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +132,8 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding; the smallest id of a component is kept."""
     found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced: ``(doc_id, text, n_entities)``."""
+    return pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
