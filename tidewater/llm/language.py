@@ -68,7 +68,7 @@ class LanguageModel:
         self.at = {piece: i for i, piece in enumerate(pieces, 2)}
         # Row 0 is for letters without a piece, row 1 for longer strings without one.
         width = len(languages)
-        self.table = np.array([[UNSEEN] * width, [0.0] * width, *pieces.values()]).reshape(-1, width)
+        self.table = np.array([[UNSEEN] * width, [0.0] * width, *pieces.values()])
 
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
         """Log-probability of each word in each language, summed over all segmentations."""
@@ -82,7 +82,7 @@ class LanguageModel:
         find = self.at.get
         for size, (rows, parts) in by_size.items():
             spans = _spans(size)
-            found = np.array([[find(part[i:j], j - i > 1) for i, j in spans] for part in parts])
+            found = np.array([[find(part[i:j], j - i > 1) for i, j in spans] for part in parts], np.int64)
             forward = np.zeros((size + 1, len(parts), len(self.languages)))
             forward[0] = 1.0
             for k, (i, j) in enumerate(spans):
