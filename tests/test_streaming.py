@@ -111,35 +111,39 @@ def test_log_files_ingested_as_they_arrive(spark, scratch):
     assert os.path.isdir(f"{work}/requests/year=2024/month=4")
 
 
-def _closed_batch_sessions(requests, by, lateness_s):
-    """Batch sessions that a watermark of (newest time - lateness) has closed."""
-    import datetime as dt
-
-    newest = requests.agg(F.max("ts")).first()[0]
-    watermark = newest - dt.timedelta(seconds=lateness_s)
-    sessions = sess.sessionize(requests, by)
-    return sessions.filter(F.col("session_end") + F.expr("INTERVAL 1800 SECONDS") < F.lit(watermark))
+def newest_month_first(spark, weblog, folder):
+    """One delivery per month of the log files, newest first."""
+    months = sorted((r[0] for r in weblog.select(F.right("file", F.lit(7))).distinct().collect()), reverse=True)
+    paths = []
+    for month in months[:3] + months[-2:]:
+        out = f"{folder}/stage/{month}"
+        weblog.filter(F.col("file").endswith(month)).coalesce(1).write.parquet(out)
+        paths.append(out)
+    return paths
 
 
-def test_closed_sessions_equal_brute_force(spark, weblog, scratch):
-    paths = split_into_files(spark, weblog, scratch, 2)
+def test_sessions_and_ranking_do_not_depend_on_arrival_order(spark, weblog, scratch):
+    paths = newest_month_first(spark, weblog, scratch)
     src, work = f"{scratch}/src", f"{scratch}/work"
-    deliver(paths, src)
-    got = rows(slogs.run_sessions(spark, src, work, allowed_lateness="1 day"))
-    want = rows(_closed_batch_sessions(valid_requests(weblog), ["host"], 86400))
-    assert got == want
-
-
-def test_top_visitors_equal_brute_force(spark, weblog, scratch):
-    from tidewater.operators.ranking import top_k_per_group
-
-    paths = split_into_files(spark, weblog, scratch, 2)
+    for path in paths:
+        deliver([path], src)
+        closed = slogs.run_sessions(spark, src, f"{work}/sessions")
+        ranking = slogs.run_top_visitors(spark, src, f"{work}/ranking")
+    requests = valid_requests(spark.read.parquet(src))
+    assert rows(ranking) == rows(sess.top_visitors_per_year(requests))
+    current = slogs.current_sessions(slogs.run_second_counts(spark, src, f"{work}/sessions"))
+    assert rows(current.drop("is_closed")) == rows(sess.sessionize(requests))
+    assert rows(current.filter("is_closed").drop("is_closed")) == rows(closed)
+    emitted = spark.read.parquet(f"{work}/sessions/sessions").groupBy(*closed.columns).agg(F.sum("change").alias("n"))
+    assert rows(emitted.filter("n = 1").drop("n")) == rows(closed)
+    assert emitted.filter("n not in (0, 1)").isEmpty()
+
+
+def test_count_tables_have_one_row_per_key(spark, weblog, scratch):
     src, work = f"{scratch}/src", f"{scratch}/work"
-    deliver(paths, src)
-    got = rows(slogs.run_top_visitors(spark, src, work, allowed_lateness="1 day"))
-    req = sess.with_year(valid_requests(weblog))
-    closed = _closed_batch_sessions(req, ["host", "year"], 86400)
-    totals = closed.groupBy("host", "year").agg(F.sum("duration_s").alias("seconds"))
-    ranked = top_k_per_group(totals, ["year"], [F.desc("seconds"), "host"], 10)
-    want = rows(ranked.select("year", "rank", "host", "seconds", sess.minutes_text(F.col("seconds")).alias("minutes")))
-    assert got == want
+    for path in split_into_files(spark, weblog, scratch, 2):
+        deliver([path], src)
+        slogs.run_host_daily_requests(spark, src, work)
+    newest = max(os.listdir(f"{work}/counts"), key=lambda name: int(name.partition("=")[2]))
+    table = spark.read.parquet(f"{work}/counts/{newest}")
+    assert rows(table) == rows(log_ops.host_daily_requests(valid_requests(weblog)))

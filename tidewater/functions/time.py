@@ -25,8 +25,3 @@ def wall_clock_seconds(ts: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from wall-clock ``start`` to wall-clock ``end``."""
     return wall_clock_seconds(end) - wall_clock_seconds(start)
-
-
-def as_utc_instant(ts: Column) -> Column:
-    """The wall-clock ``ts`` as a ``timestamp`` read as UTC, for event-time watermarks."""
-    return F.timestamp_seconds(wall_clock_seconds(ts))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tidewater.config import new_work_dir
 from tidewater.operators.text import stripped_token_rows, word_counts
 from tidewater.sources.tables import stream_glob, table_path
-from tidewater.streaming.common import latest_per_key, read_stream, run_until_caught_up, start_log, write_batch
+from tidewater.streaming.common import read_stream, run_counts
 
 TEXT_LINE_SCHEMA = T.StructType(
     [
@@ -25,21 +25,11 @@ def run_word_counts(
 ) -> DataFrame:
     """Counts stripped tokens of the text-line files under ``source``.
 
-    State and progress live in ``work_dir/checkpoint``; the counts table is the
-    upsert log ``work_dir/counts``.  Calling again with the same ``work_dir``
-    resumes with the files that arrived since, and returns the current counts.
+    Calling again with the same ``work_dir`` resumes with the files that
+    arrived since, and returns the current counts, one row per word.
     """
-    counts_dir = f"{work_dir}/counts"
-    start_log(spark, counts_dir, WORD_COUNT_SCHEMA)
     lines = read_stream(spark, source, TEXT_LINE_SCHEMA, max_files_per_trigger)
-    running = word_counts(stripped_token_rows(lines))
-    run_until_caught_up(
-        running,
-        f"{work_dir}/checkpoint",
-        lambda batch, batch_id: write_batch(batch, counts_dir, batch_id),
-        output_mode="update",
-    )
-    return latest_per_key(spark, counts_dir, ["word"], WORD_COUNT_SCHEMA)
+    return run_counts(lines, lambda batch: word_counts(stripped_token_rows(batch)), work_dir, ["word"], WORD_COUNT_SCHEMA)
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
