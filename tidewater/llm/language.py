@@ -31,7 +31,7 @@ LONGEST_WORD = 40
 # Probability of a letter that a language has never shown.
 UNSEEN = 1e-7
 # Words whose scores a worker keeps before it starts afresh.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 def vocabulary_pieces(model_path: str) -> set[str]:

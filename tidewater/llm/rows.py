@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 # Rows are handed to Python functions in slices of about this many characters,
 # so a run of very long texts does not multiply a worker's memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def add_columns(
