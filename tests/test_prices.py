@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tidewater.operators import prices as ops
-from tidewater.plans.quotes import price_sql
+from tidewater.plans.quotes import QUOTE_QUESTIONS, query_quotes
 from tidewater.sources.quotes import QUOTE_SCHEMA, load_quotes
 
 D = dt.date
@@ -86,7 +86,7 @@ def test_dirty_series(spark):
 )
 def test_sql_twins_agree(spark, basic, question, frame):
     a = sorted(tuple(r) for r in frame(basic).collect())
-    b = sorted(tuple(r) for r in price_sql(basic, question).collect())
+    b = sorted(tuple(r) for r in query_quotes(basic, QUOTE_QUESTIONS[question]).collect())
     assert a == b
 
 

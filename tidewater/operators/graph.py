@@ -155,11 +155,15 @@ def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     Only edges between known vertices count.  Repeated edges are removed
     before the vertex checks, so a hub's parallel links travel once.
     """
-    pairs = _undirected_pairs(edges)
-    for end in ("u", "v"):
+    return star_links(known_edges(vertex_ids, _undirected_pairs(edges), "u", "v"))
+
+
+def known_edges(vertex_ids: DataFrame, edges: DataFrame, *ends: str) -> DataFrame:
+    """The rows of ``edges`` whose ``ends`` (``src`` and ``dst`` unless given) are both vertices."""
+    for end in ends or ("src", "dst"):
         known = vertex_ids.groupBy("id").agg(F.max("id").alias(end)).select(end)
-        pairs = pairs.join(known, end, "left_semi")
-    return star_links(pairs)
+        edges = edges.join(known, end, "left_semi")
+    return edges
 
 
 def star_links(pairs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.logs import is_ipv4_shaped, url_basename
@@ -152,3 +152,61 @@ def host_profile(requests: DataFrame) -> DataFrame:
 def requests_with_month(requests: DataFrame) -> DataFrame:
     """Request rows plus ``month``, the month of year of ts (1 to 12)."""
     return requests.withColumn("month", F.month("ts"))
+
+
+def traffic_report(requests: DataFrame) -> DataFrame:
+    """Requests, distinct hosts, bytes and failures per day, month, year and overall.
+
+    Columns: period (``day``, ``month``, ``year`` or ``all``), period_start,
+    requests, hosts, bytes and not_ok (status other than 200).  Rows are reduced
+    per host and day, then per host and period, before hosts are counted, so no
+    task holds the requests or all hosts of a period.
+    """
+    day = F.to_date("ts")
+    sums = ["requests", "bytes", "not_ok"]
+    daily = requests.groupBy("host", day.alias("day")).agg(
+        _count("requests"),
+        F.sum(F.col("bytes").cast("decimal(19,0)")).alias("bytes"),
+        F.count_if(F.col("status") != 200).alias("not_ok"),
+    )
+    starts = {
+        "day": F.col("day"),
+        "month": F.trunc("day", "month"),
+        "year": F.trunc("day", "year"),
+        "all": F.lit(None).cast("date"),
+    }
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), s.alias("start")) for p, s in starts.items()])
+    per_host = (
+        daily.select("host", "day", *sums, F.inline(periods))
+        .groupBy("period", "start", "host")
+        .agg(F.min("day").alias("day"), *[F.sum(c).alias(c) for c in sums])
+    )
+    return per_host.groupBy("period", "start").agg(
+        F.min("day").alias("day"), F.count("host").alias("hosts"), *[F.sum(c).alias(c) for c in sums]
+    ).select(
+        "period",
+        F.coalesce("start", "day").alias("period_start"),
+        "requests",
+        "hosts",
+        F.coalesce("bytes", F.lit(0)).cast("decimal(38,0)").alias("bytes"),
+        "not_ok",
+    )
+
+
+def monthly_host_retention(requests: DataFrame) -> DataFrame:
+    """How many of each month's new hosts come back: ``(cohort, months_later, hosts, cohort_size, share)``.
+
+    A host belongs to the month of its earliest request.  Windows hold one row
+    per month.
+    """
+    active = requests.filter(F.col("host").isNotNull()).groupBy("host", F.trunc("ts", "month").alias("month")).agg(
+        _count("requests")
+    )
+    cohort = F.min("month").over(Window.partitionBy("host"))
+    years = F.year("month") - F.year("cohort")
+    later = active.withColumn("cohort", cohort).groupBy(
+        "cohort", (years * 12 + F.month("month") - F.month("cohort")).alias("months_later")
+    ).agg(_count("hosts"))
+    # All hosts of a cohort are active in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("hosts"))).over(Window.partitionBy("cohort"))
+    return later.withColumn("cohort_size", size).withColumn("share", F.col("hosts") / F.col("cohort_size"))

@@ -8,7 +8,7 @@ task does not depend on how many rows one instrument has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -87,3 +87,32 @@ def quote_summary(quotes: DataFrame, threshold: float = 60) -> DataFrame:
         F.count_if(F.col("Close") < F.lit(threshold)).alias("days_below_60"),
         correlation("High", "Volume").alias("corr"),
     )
+
+
+def instrument_risk(quotes: DataFrame) -> DataFrame:
+    """Per Symbol: first_date, last_date, days, total_return, volatility and max_drawdown.
+
+    A day's price is its largest finite Close above 0; days without one are
+    skipped.  ``volatility`` is the sample standard deviation of the returns
+    from one priced day to the next, null for fewer than two.  ``max_drawdown``
+    is the deepest fall below an earlier high, as a part of that high.  Windows
+    hold one row a day, however many rows an instrument has.
+    """
+    usable = (F.col("Close") > 0) & (F.col("Close") < float("inf"))
+    daily = quotes.filter(usable).groupBy("Symbol", "Date").agg(F.max("Close").alias("price"))
+    by_day = Window.partitionBy("Symbol").orderBy("Date")
+    steps = daily.select(
+        "Symbol",
+        "Date",
+        "price",
+        (F.col("price") / F.lag("price").over(by_day) - 1).alias("return"),
+        (1 - F.col("price") / F.max("price").over(by_day)).alias("drawdown"),
+    )
+    return steps.groupBy("Symbol").agg(
+        F.min("Date").alias("first_date"),
+        F.max("Date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"),
+        (F.max_by("price", "Date") / F.min_by("price", "Date") - 1).alias("total_return"),
+        F.when(F.count("return") > 1, F.stddev_samp("return")).alias("volatility"),
+        F.max("drawdown").alias("max_drawdown"),
+    )

@@ -139,8 +139,10 @@ def remove_stop_words(lines: DataFrame, stop: DataFrame, line_col: str = "line")
 
 def bigram_rows(lines: DataFrame, keep_empty: bool = True, line_col: str = "line") -> DataFrame:
     """One ``bigram`` row per within-line neighbour pair ``first|second``."""
-    pairs = neighbour_pairs(bigram_pieces(F.col(line_col), keep_empty))
-    return lines.select(F.explode(pairs).alias("bigram"))
+    # The one-element generator keeps the optimizer from copying the clean-up
+    # into every use of the pieces.
+    pieces = lines.select(F.explode(F.array(bigram_pieces(F.col(line_col), keep_empty))).alias("pieces"))
+    return pieces.select(F.explode(neighbour_pairs(F.col("pieces"))).alias("bigram"))
 
 
 def bigram_counts(lines: DataFrame, keep_empty: bool = True) -> DataFrame:
@@ -163,3 +165,21 @@ def top_words(lines: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, word, n)`` for the ``k`` most frequent word tokens, ties to the smaller word."""
     best = top_k(word_token_counts(lines), [F.desc("n"), F.asc("word")], k)
     return best.select("rank", "word", "n")
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(doc_id, word, n, documents, weight)`` for every word token of every document.
+
+    ``documents`` counts the documents with the word.  ``weight`` is ``n`` times
+    the logarithm of all documents, also those without words, over
+    ``documents``: high for words that set a document apart.
+    """
+    words = lines.select("doc_id", F.explode(word_tokens(F.col("line"))).alias("word"))
+    counts = materialize(words.groupBy("doc_id", "word").agg(_count("n")), "document_words")
+    # The word comes back as an aggregate, so the join shuffles both sides afresh
+    # and can split the partition of a very common word.
+    spread = counts.groupBy("word").agg(_count("documents"), F.max("word").alias("_word"))
+    size = lines.select("doc_id").distinct().count()
+    return counts.join(spread.select(F.col("_word").alias("word"), "documents"), "word").select(
+        "doc_id", "word", "n", "documents", (F.col("n") * F.log(F.lit(size) / F.col("documents"))).alias("weight")
+    )

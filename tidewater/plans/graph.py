@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import graph as ops
+from tidewater.operators.page_rank import page_rank as rank_pages
 from tidewater.sources.graph import parse_edges, parse_vertices
 from tidewater.sources.tables import read_table
 
@@ -134,3 +135,8 @@ COMPONENT_SIZES_SQL = _COMPONENTS_SQL + """
              WHERE c1.component = c2.component GROUP BY c1.component)
 SELECT component, vertices, coalesce(edges, 0) AS edges FROM sizes LEFT JOIN inside USING (component)
 """
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with its importance by incoming links."""
+    return rank_pages(vertices(spark, data_dir), edges(spark, data_dir))

@@ -18,17 +18,20 @@ import argparse
 import json
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.config import new_work_dir, remove_own_folder
 from tidewater.operators import graph as graph_ops
 from tidewater.operators import logs as log_ops
 from tidewater.operators import sessions as sess
 from tidewater.operators import text as text_ops
+from tidewater.plans.quotes import query_quotes
 from tidewater.sources import sinks
 from tidewater.sources.graph import edge_report, parse_edges, parse_vertices, vertex_line_report
 from tidewater.sources.logs import parse_access_log, read_log_files, valid_requests
 from tidewater.sources.quotes import load_quotes, read_quote_csv
+from tidewater.sources.tables import read_text
 from tidewater.sources.text import read_text_files
 
 
@@ -44,6 +47,14 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_table(path) else read_text_files(spark, path)
 
 
+def _graph_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path) if _is_table(path) else read_text(spark, path).withColumnRenamed("value", "line")
+
+
+def _quotes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path) if _is_table(path) else read_quote_csv(spark, path)
+
+
 def _requests(spark: SparkSession, path: str) -> DataFrame:
     return valid_requests(_log_lines(spark, path))
 
@@ -57,17 +68,19 @@ def ingest_logs(spark: SparkSession, lines: DataFrame, output: str) -> dict:
     ``output``, and returns the counts of valid and invalid lines."""
     # Parse once and store, so the request table, the quarantine and the
     # counts all read the same stored rows instead of parsing three times.
-    tagged = parse_access_log(lines, keep_line=True)
-    tagged.write.mode("overwrite").parquet(f"{output}/_parsed")
-    stored = spark.read.parquet(f"{output}/_parsed")
+    parsed = new_work_dir(spark, "parsed_log")
+    parse_access_log(lines, keep_line=True).write.parquet(parsed)
+    stored = spark.read.parquet(parsed)
     valid = stored.filter("is_valid").drop("is_valid", "line")
-    valid.withColumn("year", F.year("ts")).withColumn("month", F.month("ts")).write.mode(
-        "overwrite"
-    ).partitionBy("year", "month").parquet(f"{output}/requests")
+    dated = valid.withColumn("year", F.year("ts")).withColumn("month", F.month("ts"))
+    sinks.by_folder(dated, "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(
+        f"{output}/requests"
+    )
     stored.filter(~F.col("is_valid")).select("file", "offset", "line").write.mode("overwrite").parquet(
         f"{output}/quarantine"
     )
     counts = stored.agg(F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")).first()
+    remove_own_folder(spark, parsed)
     return {"valid_lines": counts["valid"], "invalid_lines": counts["invalid"]}
 
 
@@ -75,9 +88,10 @@ def write_requests_by_month(spark: SparkSession, lines: DataFrame, output: str)
     """Writes valid requests with ``month`` as one folder per month of year,
     reads the table back, checks its row count and returns it."""
     rows = log_ops.requests_with_month(valid_requests(lines))
-    sinks.write_by_month(rows, output)
+    written = Observation()
+    sinks.write_by_month(rows.observe(written, F.count(F.lit(1)).alias("rows")), output)
     back = spark.read.parquet(output)
-    expected = rows.count()
+    expected = written.get["rows"]
     got = back.count()
     if got != expected:
         raise RuntimeError(f"wrote {expected} request rows but read back {got} from {output}")
@@ -130,6 +144,17 @@ def requests_by_month_job(spark: SparkSession, input_path: str, output: str) ->
     print(json.dumps({"rows": back.count()}))
 
 
+def write_traffic_report(requests: DataFrame, output: str) -> DataFrame:
+    """Replaces ``output`` with the traffic report as header CSV, in order of period, and reads it back."""
+    report = log_ops.traffic_report(requests)
+    report.orderBy("period", "period_start").write.mode("overwrite").option("header", True).csv(output)
+    return requests.sparkSession.read.schema(report.schema).option("header", True).csv(output)
+
+
+def traffic_report_job(spark: SparkSession, input_path: str, output: str) -> None:
+    write_traffic_report(_requests(spark, input_path), output)
+
+
 # --- text --------------------------------------------------------------------
 
 
@@ -153,14 +178,23 @@ def remove_stop_words_job(spark: SparkSession, input_path: str, output: str) ->
     sinks.append_lines(cleaned, "cleaned", output, order_by=["doc_id", "line_no"])
 
 
+def word_index_job(spark: SparkSession, input_path: str, output: str) -> None:
+    """Replaces ``output`` with the weighted word index of the documents."""
+    text_ops.word_index(_text_lines(spark, input_path)).write.mode("overwrite").parquet(output)
+
+
 # --- prices and graph ----------------------------------------------------------
 
 
+def quotes_sql_job(spark: SparkSession, sql: str, input_path: str, output: str) -> None:
+    """Replaces ``output`` with the result of ``sql`` over the view ``stock`` of all quote rows."""
+    query_quotes(_quotes(spark, input_path), sql).write.mode("overwrite").parquet(output)
+
+
 def load_quotes_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Reads header CSV files with a declared schema, writes the typed rows
     as Parquet, registers them as ``daily_quotes`` and prints problem counts."""
-    raw = spark.read.parquet(input_path) if _is_table(input_path) else read_quote_csv(spark, input_path)
-    typed = load_quotes(raw)
+    typed = load_quotes(_quotes(spark, input_path))
     typed.write.mode("overwrite").parquet(output)
     table = spark.read.parquet(output)
     table.createOrReplaceTempView("daily_quotes")
@@ -173,7 +207,7 @@ def load_quotes_job(spark: SparkSession, input_path: str, output: str) -> None:
 def read_graph_vertices_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Writes ``(id, title)`` rows to ``output/vertices`` and the line
     problems (no tab, extra fields, repeated ids) to ``output/problems``."""
-    lines = spark.read.parquet(input_path) if _is_table(input_path) else spark.read.text(input_path).withColumnRenamed("value", "line")
+    lines = _graph_lines(spark, input_path)
     parse_vertices(lines).write.mode("overwrite").parquet(f"{output}/vertices")
     report = vertex_line_report(lines)
     report.write.mode("overwrite").parquet(f"{output}/problems")
@@ -183,21 +217,16 @@ def read_graph_vertices_job(spark: SparkSession, input_path: str, output: str) -
 
 def read_graph_edges_job(spark: SparkSession, vertex_path: str, edge_path: str, output: str) -> None:
     """Writes ``(src, dst)`` rows and prints dangling, self-loop and repeated edge counts."""
-    def read(p):
-        return spark.read.parquet(p) if _is_table(p) else spark.read.text(p).withColumnRenamed("value", "line")
-
-    edges = parse_edges(read(edge_path))
+    edges = parse_edges(_graph_lines(spark, edge_path))
     edges.write.mode("overwrite").parquet(f"{output}/edges")
     stored = spark.read.parquet(f"{output}/edges")
-    report = edge_report(stored, parse_vertices(read(vertex_path))).first()
+    report = edge_report(stored, parse_vertices(_graph_lines(spark, vertex_path))).first()
     print(json.dumps(report.asDict()))
 
 
 def connected_components_job(spark: SparkSession, vertex_path: str, edge_path: str, output: str) -> None:
-    def read(p):
-        return spark.read.parquet(p) if _is_table(p) else spark.read.text(p).withColumnRenamed("value", "line")
-
-    comps = graph_ops.connected_components(parse_vertices(read(vertex_path)), parse_edges(read(edge_path)))
+    vertices = parse_vertices(_graph_lines(spark, vertex_path))
+    comps = graph_ops.connected_components(vertices, parse_edges(_graph_lines(spark, edge_path)))
     comps.write.mode("overwrite").parquet(output)
 
 
@@ -211,7 +240,9 @@ JOBS = {
     "top-visitors-per-year-as-published": lambda s, i, o: top_visitors_job(s, i, o, "drop_if_long"),
     "time-on-site-ranking": time_on_site_ranking_job,
     "monthly-time-on-site-as-published": monthly_time_on_site_as_published_job,
+    "traffic-report": traffic_report_job,
     "word-counts": word_counts_job,
+    "word-index": word_index_job,
     "top-ten-words": top_ten_words_job,
     "remove-stop-words": remove_stop_words_job,
     "load-quotes": load_quotes_job,
@@ -220,21 +251,21 @@ JOBS = {
 TWO_INPUT_JOBS = {
     "read-graph-edges": read_graph_edges_job,
     "connected-components": connected_components_job,
+    "quotes-sql": quotes_sql_job,
 }
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tidewater.plans.jobs", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted([*JOBS, *TWO_INPUT_JOBS]))
-    parser.add_argument("paths", nargs="+", help="input path(s), then the output path")
+    parser.add_argument("paths", nargs="+", help="what the job reads, then the output path")
     args = parser.parse_args(argv)
     wanted = 3 if args.job in TWO_INPUT_JOBS else 2
     if len(args.paths) != wanted:
-        parser.error(f"{args.job} takes {wanted} paths: " + ("vertices edges output" if wanted == 3 else "input output"))
+        parser.error(f"{args.job} takes {wanted} arguments: " + (("sql input output" if args.job == "quotes-sql" else "vertices edges output") if wanted == 3 else "input output"))
     spark = SparkSession.builder.appName(f"tidewater-{args.job}").getOrCreate()
     if args.job in TWO_INPUT_JOBS:
-        vertex_path, edge_path, output = args.paths
-        TWO_INPUT_JOBS[args.job](spark, vertex_path, edge_path, output)
+        TWO_INPUT_JOBS[args.job](spark, *args.paths)
     else:
         input_path, output = args.paths
         JOBS[args.job](spark, input_path, output)

@@ -6,7 +6,11 @@ each query is DuckDB SQL that states the same result independently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import prices as ops
 from tidewater.sources.quotes import load_quotes as typed_quotes
@@ -113,33 +117,52 @@ FROM daily_quotes GROUP BY Symbol
 QUOTE_QUESTIONS = {
     "peak_day": """
         SELECT Symbol, min_by(Date, struct(-High, Date)) AS Date, max(High) AS High
-        FROM {view} WHERE High IS NOT NULL GROUP BY Symbol""",
-    "average_close": "SELECT Symbol, avg(Close) AS avg_close FROM {view} GROUP BY Symbol",
+        FROM stock WHERE High IS NOT NULL GROUP BY Symbol""",
+    "average_close": "SELECT Symbol, avg(Close) AS avg_close FROM stock GROUP BY Symbol",
     "volume_range": """
-        SELECT Symbol, min(Volume) AS min_volume, max(Volume) AS max_volume FROM {view} GROUP BY Symbol""",
+        SELECT Symbol, min(Volume) AS min_volume, max(Volume) AS max_volume FROM stock GROUP BY Symbol""",
     "days_closing_below": """
-        SELECT Symbol, count_if(Close < 60) AS days FROM {view} GROUP BY Symbol""",
+        SELECT Symbol, count_if(Close < 60) AS days FROM stock GROUP BY Symbol""",
     "high_volume_correlation": """
         SELECT Symbol, try_divide(regr_sxy(Volume, High),
                                   sqrt(regr_sxx(Volume, High) * regr_syy(Volume, High))) AS corr
-        FROM {view} GROUP BY Symbol""",
+        FROM stock GROUP BY Symbol""",
     "yearly_high": """
-        SELECT Symbol, year(Date) AS year, max(High) AS High FROM {view} GROUP BY Symbol, year""",
+        SELECT Symbol, year(Date) AS year, max(High) AS High FROM stock GROUP BY Symbol, year""",
 }
 
 
-def price_sql(quotes_df: DataFrame, question: str, view: str = "daily_quotes") -> DataFrame:
-    """Registers ``quotes_df`` as a temporary view and answers ``question`` by SQL."""
-    quotes_df.createOrReplaceTempView(view)
-    return quotes_df.sparkSession.sql(QUOTE_QUESTIONS[question].format(view=view))
+MONTHLY_BARS = """
+    SELECT Symbol, year(Date) AS year, month(Date) AS month, count(DISTINCT Date) AS trading_days,
+           max(High) AS high, min(Low) AS low, avg(Volume) AS avg_volume
+    FROM stock GROUP BY Symbol, year(Date), month(Date)"""
+
+
+def query_quotes(quotes_df: DataFrame, sql: str) -> DataFrame:
+    """The result of any SQL query over ``stock``, which holds every row of ``quotes_df``.
+
+    ``stock`` exists only inside the query, so it hides no view of the session.
+    """
+    query = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return quotes_df.sparkSession.sql(f"WITH stock AS (SELECT * FROM {{quotes}}) (\n{query}\n)", quotes=quotes_df)
+
+
+def quotes_caller_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price bars of every instrument, asked for in SQL."""
+    return query_quotes(quotes(spark, data_dir), MONTHLY_BARS)
+
+
+QUOTES_CALLER_SQL_SQL = """
+SELECT Symbol, CAST(year(Date) AS INTEGER) AS year, CAST(month(Date) AS INTEGER) AS month,
+       count(DISTINCT Date) AS trading_days, max(High) AS high, min(Low) AS low, avg(Volume) AS avg_volume
+FROM daily_quotes GROUP BY ALL
+"""
 
 
 def quote_sql_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price question answered by SQL over a view, side by side with the
     DataFrame answer: one row per (question, Symbol[, year]) with ``matches``
-    true when the two answers agree."""
-    from pyspark.sql import functions as F
-
+    true when the two answers agree, numbers to nine digits."""
     df = quotes(spark, data_dir)
     frames = {
         "peak_day": ops.peak_day(df),
@@ -153,16 +176,40 @@ def quote_sql_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     for question, frame in frames.items():
         keys = ["Symbol", "year"] if "year" in frame.columns else ["Symbol"]
         values = [c for c in frame.columns if c not in keys]
-        as_text = F.to_json(F.struct(*values))
-        via_sql = price_sql(df, question).select(*keys, as_text.alias("sql_answer"))
-        via_df = frame.select(*keys, as_text.alias("dataframe_answer"))
+        via_df = frame.select(*keys, F.struct(*values).alias("a"))
+        via_sql = query_quotes(df, QUOTE_QUESTIONS[question]).select(*keys, F.struct(*values).alias("b"))
         both = via_df.join(via_sql, keys, "full").select(
             F.lit(question).alias("question"),
             "Symbol",
             (F.col("year") if "year" in keys else F.lit(None).cast("int")).alias("year"),
-            "dataframe_answer",
-            "sql_answer",
-            F.equal_null("dataframe_answer", "sql_answer").alias("matches"),
+            F.to_json("a").alias("dataframe_answer"),
+            F.to_json("b").alias("sql_answer"),
+            reduce(and_, [_agree(F.col(f"a.{v}"), F.col(f"b.{v}"), dict(frame.dtypes)[v]) for v in values]).alias("matches"),
         )
         out = both if out is None else out.unionByName(both)
     return out
+
+
+def _agree(a: Column, b: Column, dtype: str) -> Column:
+    """True for equal values; sums of doubles may differ by their order of addition."""
+    if dtype != "double":
+        return a.eqNullSafe(b)
+    close = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
+    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+
+
+def instrument_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and deepest fall of every instrument."""
+    return ops.instrument_risk(quotes(spark, data_dir))
+
+
+INSTRUMENT_RISK_SQL = """
+WITH d AS (SELECT Symbol, Date, max(Close) AS price FROM daily_quotes
+           WHERE Close > 0 AND isfinite(Close) GROUP BY ALL)
+, r AS (SELECT *, price / lag(price) OVER w - 1 AS ret, 1 - price / max(price) OVER w AS fall
+        FROM d WINDOW w AS (PARTITION BY Symbol ORDER BY Date))
+SELECT Symbol, min(Date) AS first_date, max(Date) AS last_date, count(*) AS days,
+       arg_max(price, Date) / arg_min(price, Date) - 1 AS total_return,
+       stddev_samp(ret) AS volatility, max(fall) AS max_drawdown
+FROM r GROUP BY Symbol
+"""

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.config import materialize
 from tidewater.operators import sketches
 from tidewater.operators import text as ops
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_line_table
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines", spread=True)
+    return read_line_table(spark, data_dir, "text_lines")
 
 
 def stripped_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +202,17 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stripped tokens with at least 0.1% of all occurrences and their counts."""
     return sketches.heavy_hitters(stripped_tokens(spark, data_dir), share=0.001)
+
+
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted word index of the documents, written as a table and read back."""
+    return materialize(ops.word_index(text_lines(spark, data_dir)), "word_index")
+
+
+WORD_INDEX_SQL = r"""
+WITH w AS (SELECT doc_id, unnest(regexp_extract_all(lower(line), '[\p{L}\p{N}_]+')) AS word FROM text_lines)
+, c AS (SELECT doc_id, word, count(*) AS n FROM w GROUP BY ALL)
+, d AS (SELECT word, count(*) AS documents FROM c GROUP BY word)
+SELECT doc_id, word, n, documents, n * ln((SELECT count(DISTINCT doc_id) FROM text_lines) / documents) AS weight
+FROM c JOIN d USING (word)
+"""

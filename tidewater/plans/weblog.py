@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tidewater.config import new_work_dir
 from tidewater.operators import logs as ops
 from tidewater.operators import sessions as sess
+from tidewater.operators.paths import page_transitions as transitions
 from tidewater.operators.sketches import LG_K_FOR_2_PERCENT, LG_K_FOR_5_PERCENT, approx_distinct, approx_distinct_by
 from tidewater.sources.logs import invalid_lines, parse_access_log as parse_lines, parse_summary, valid_requests
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_line_table
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weblog_lines", spread=True)
+    return read_line_table(spark, data_dir, "weblog_lines")
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ DISTINCT_HOST_COUNT_SQL = PARSED_LOG_CTE + "SELECT count(DISTINCT host) AS hosts
 
 
 def distinct_hosts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct hosts, within 2% (HyperLogLog++ sketches)."""
+    """Estimated distinct hosts, within 2% (DataSketches HLL)."""
     return approx_distinct(requests(spark, data_dir), "host", "hosts", LG_K_FOR_2_PERCENT)
 
 
@@ -406,6 +407,43 @@ SELECT p.*, s.sessions, s.session_seconds FROM p JOIN s USING (host)
 """
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one page follows another within a session."""
+    return transitions(requests(spark, data_dir))
+
+
+PAGE_TRANSITIONS_SQL = PARSED_LOG_CTE + r"""
+, _r AS (SELECT DISTINCT host, ts, file, "offset", split_part(url, '?', 1) AS page FROM req)
+, _g AS (
+  SELECT *, CASE WHEN date_diff('second', lag(ts) OVER w, ts) < 1800 THEN 0 ELSE 1 END AS _new
+  FROM _r WINDOW w AS (PARTITION BY host ORDER BY ts, file, "offset")
+), _s AS (
+  SELECT *, sum(_new) OVER (PARTITION BY host ORDER BY ts, file, "offset" ROWS UNBOUNDED PRECEDING) AS sid FROM _g
+), _v AS (
+  SELECT lag(page) OVER (PARTITION BY host, sid ORDER BY ts, file, "offset") AS from_page, page AS to_page
+  FROM _s WHERE regexp_matches(page, '(^|/)([^/.]*|[^/]*\.(h|H)(t|T)(m|M)(l|L))$')
+), _n AS (
+  SELECT from_page, to_page, count(*) AS transitions FROM _v WHERE from_page IS NOT NULL GROUP BY ALL
+)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_page) AS share FROM _n
+"""
+
+
+def monthly_host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new hosts come back in later months."""
+    return ops.monthly_host_retention(requests(spark, data_dir))
+
+
+MONTHLY_HOST_RETENTION_SQL = PARSED_LOG_CTE + """
+, m AS (SELECT DISTINCT host, CAST(date_trunc('month', ts) AS DATE) AS month FROM req)
+, c AS (SELECT host, min(month) AS cohort FROM m GROUP BY host)
+, s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS hosts, cohort_size,
+       count(*) / cohort_size AS share
+FROM m JOIN c USING (host) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
 # --- written outputs -------------------------------------------------------
 
 
@@ -423,3 +461,23 @@ WRITE_REQUESTS_BY_MONTH_SQL = PARSED_LOG_CTE + """
 SELECT file, "offset", host, ident, auth_user, ts, utc_offset, method, url, protocol, status,
        bytes, CAST(month(ts) AS INTEGER) AS month FROM req
 """
+
+
+def site_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, visitors, bandwidth and failures per day, month, year and overall,
+    written as a report under the shared checkpoint folder and read back."""
+    from tidewater.plans.jobs import write_traffic_report
+
+    return write_traffic_report(requests(spark, data_dir), new_work_dir(spark, "traffic_report"))
+
+
+SITE_TRAFFIC_REPORT_SQL = PARSED_LOG_CTE + """
+, d AS (SELECT CAST(ts AS DATE) AS day, host, bytes, status FROM req)
+, p AS (SELECT 'day' AS period, day AS period_start, * FROM d
+        UNION ALL SELECT 'month', CAST(date_trunc('month', day) AS DATE), * FROM d
+        UNION ALL SELECT 'year', CAST(date_trunc('year', day) AS DATE), * FROM d
+        UNION ALL SELECT 'all', (SELECT min(day) FROM d), * FROM d)
+SELECT period, period_start, count(*) AS requests, count(DISTINCT host) AS hosts,
+       CAST(coalesce(sum(bytes), 0) AS DECIMAL(38, 0)) AS bytes, count(*) FILTER (WHERE status <> 200) AS not_ok
+FROM p GROUP BY period, period_start
+"""

@@ -16,6 +16,7 @@ from tidewater.functions.graph import (
     second_field,
     strip_trailing_cr,
 )
+from tidewater.sources.tables import read_text
 
 
 def parse_vertices(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -77,6 +78,6 @@ def edge_report(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def read_graph(spark: SparkSession, vertex_path: str, edge_path: str) -> tuple[DataFrame, DataFrame]:
     """Vertices and edges from headerless tab-separated text files."""
-    vertices = parse_vertices(spark.read.text(vertex_path), "value")
-    edges = parse_edges(spark.read.text(edge_path), "value")
+    vertices = parse_vertices(read_text(spark, vertex_path), "value")
+    edges = parse_edges(read_text(spark, edge_path), "value")
     return vertices, edges

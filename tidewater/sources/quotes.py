@@ -20,17 +20,47 @@ QUOTE_SCHEMA = T.StructType(
 )
 
 
-def read_quote_csv(spark: SparkSession, path: str, schema: T.StructType | None = QUOTE_SCHEMA) -> DataFrame:
-    """Header CSV price files under ``path`` read with a declared schema.
+def read_quote_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Typed quote rows of the header CSV files under ``path``.
 
-    A declared schema avoids the extra pass that type inference makes over
-    every file and keeps types stable between deliveries; ``schema=None``
-    infers the types instead, for files of unknown layout.
+    Every value goes to the column that its own file's header names, so files
+    may order their columns differently.  A header must name all columns but
+    ``Symbol`` and no others, or the read fails.  Files without a ``Symbol``
+    column take it from their folder, if that is called ``Symbol=<symbol>``, else
+    from ``symbol``.  Missing and unreadable values are null.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd")
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    names = QUOTE_SCHEMA.names
+    # One field more than there are columns, to notice a header that is too long.
+    fields = [f"_{i}" for i in range(len(names) + 1)]
+    schema = ", ".join(f"{f} string" for f in [*fields, "Symbol"])
+    lines = spark.read.schema(schema).csv(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.array(*fields).alias("values"),
+        F.col("Symbol").alias("folder_symbol"),
+    )
+    headers = (
+        lines.filter("start = 0")
+        .withColumn("at", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by("values", "at").alias("header"))
+    )
+    named = F.filter("header", lambda name: name.isNotNull())
+    expected = [F.array(*map(F.lit, sorted(n))) for n in (names, names[1:])]
+    fits = F.array_sort(named).isin(*expected)
+    problem = F.concat(F.lit("unexpected columns "), F.array_join(named, ","), F.lit(" in "), F.col("file"))
+    rows = lines.join(headers, "file").filter(~F.col("values").eqNullSafe(F.col("header"))).withColumn(
+        "values", F.when(fits, F.col("values")).otherwise(F.raise_error(problem))
+    )
+
+    def value(name: str):
+        return F.get("values", (F.array_position("header", F.lit(name)) - 1).cast("int"))
+
+    given = F.coalesce("folder_symbol", F.lit(symbol))
+    own = F.when(F.array_contains(named, "Symbol"), value("Symbol")).otherwise(given)
+    return rows.select(
+        own.alias("Symbol"), *[value(f.name).try_cast(f.dataType).alias(f.name) for f in QUOTE_SCHEMA.fields[1:]]
+    )
 
 
 def with_problem(quotes: DataFrame) -> DataFrame:

@@ -14,29 +14,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The Parquet table ``name`` of ``data_dir``.
+# Session setting: deal the raw lines of text and log tables over this many partitions.
+LINE_PARTITIONS = "spark.tidewater.linePartitions"
 
-    With ``spread``, a scan that yields fewer partitions than the cluster runs
-    tasks at once (a small file, or one large row group) is dealt round-robin
-    over that many partitions, so CPU-heavy parsing above it uses every core.
-    Large tables already scan into many partitions and are left alone.
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw lines, scanned as it is stored.
+
+    A table in a few large row groups is parsed in as few tasks.  Setting
+    ``spark.tidewater.linePartitions`` shuffles the lines into that many
+    partitions first; it is worth it only where the scan leaves cores idle.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_scan(df) if spread else df
+    lines = read_table(spark, data_dir, name)
+    partitions = spark.conf.get(LINE_PARTITIONS, None)
+    return lines.repartition(int(partitions)) if partitions else lines
+
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """One ``value`` row per line of the text files under ``path``.
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer partitions than the default parallelism."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as is.
-        return df
-    if scanned < target:
-        return df.repartition(target)
-    return df
+    Only a newline ends a line.  A carriage return is part of it, also before
+    the newline, so lines and their byte lengths are those of the file.
+    """
+    return spark.read.text(path, lineSep="\n")
 
 
 def stream_glob(path: str) -> str:
@@ -62,7 +67,7 @@ def read_text_lines_with_positions(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` as ``(file, line_index,
     offset, line)``: its 0-based index and byte offset (UTF-8, one newline
     byte per line) in its file."""
-    return with_line_positions(text_file_lines(spark.read.text(path)))
+    return with_line_positions(text_file_lines(read_text(spark, path)))
 
 
 def with_line_positions(lines: DataFrame) -> DataFrame:
