@@ -54,21 +54,39 @@ def _parts(word: str) -> Iterator[str]:
         yield marked[i : i + LONGEST_WORD]
 
 
-def _spans(size: int) -> list[tuple[int, int]]:
-    """Every piece of a part with ``size`` letters as (start, end), by end."""
-    return [(i, j) for j in range(1, size + 1) for i in range(max(0, j - LONGEST_PIECE), j)]
+class LanguageModel:
+    """Piece probabilities, one per language in the order of ``languages``.
 
+    The pieces form a tree of letters, so all words of a length walk it at once.
+    """
 
-class LanguageModel:
-    """Piece probabilities, one per language in the order of ``languages``."""
+    # Nodes of the tree: its root, the end of strings that begin no piece, and any letter that begins none.
+    ROOT, NOTHING, STRANGE_LETTER = range(3)
 
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
         self.key = uuid.uuid4().hex
         self.languages = languages
-        self.at = {piece: i for i, piece in enumerate(pieces, 2)}
-        # Row 0 is for letters without a piece, row 1 for longer strings without one.
-        width = len(languages)
-        self.table = np.array([[UNSEEN] * width, [0.0] * width, *pieces.values()])
+        # Code points of known letters; one that is not among them has the number len(letters).
+        self.letters = np.array(sorted(map(ord, set("".join(pieces)))), np.int64)
+        number = {chr(c): i for i, c in enumerate(self.letters)}
+        unseen, none = (UNSEEN,) * len(languages), (0.0,) * len(languages)
+        rows, edges = [none, none, unseen], {}
+        for piece in sorted(pieces, key=len):
+            node = self.ROOT
+            for letter in piece:
+                edge = self._edge(node, number[letter])
+                if edge not in edges:
+                    edges[edge] = len(rows)
+                    rows.append(unseen if node == self.ROOT else none)
+                node = edges[edge]
+            rows[node] = pieces[piece]
+        self.table = np.array(rows)
+        # The last edge is larger than any that is looked up.
+        self.edges = np.array([*sorted(edges), np.iinfo(np.int64).max])
+        self.ends = np.array([*(edges[e] for e in sorted(edges)), self.NOTHING])
+
+    def _edge(self, node, letter):
+        return node * (len(self.letters) + 1) + letter
 
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
         """Log-probability of each word in each language, summed over all segmentations."""
@@ -79,17 +97,34 @@ class LanguageModel:
                 rows, parts = by_size[len(part)]
                 rows.append(i)
                 parts.append(part)
-        find = self.at.get
         for size, (rows, parts) in by_size.items():
-            spans = _spans(size)
-            found = np.array([[find(part[i:j], j - i > 1) for i, j in spans] for part in parts], np.int64)
-            forward = np.zeros((size + 1, len(parts), len(self.languages)))
-            forward[0] = 1.0
-            for k, (i, j) in enumerate(spans):
-                forward[j] += forward[i] * self.table[found[:, k]]
-            np.add.at(logs, rows, np.log(np.maximum(forward[size], 1e-300)))
+            np.add.at(logs, rows, np.log(np.maximum(self._forward(self._numbers(parts, size)), 1e-300)))
         return logs
 
+    def _numbers(self, parts: list[str], size: int) -> np.ndarray:
+        """The letters of parts of equal ``size`` as numbers, one row per position."""
+        points = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        at = np.searchsorted(self.letters, points)
+        known = np.append(self.letters, -1)[at] == points
+        return np.where(known, at, len(self.letters)).reshape(-1, size).T
+
+    def _forward(self, numbers: np.ndarray) -> np.ndarray:
+        """Probability of each part in each language."""
+        size, n = numbers.shape
+        forward = np.zeros((size + 1, n, len(self.languages)))
+        forward[0] = 1.0
+        for i in range(size):
+            parts, node = np.arange(n), np.full(n, self.ROOT)
+            for j in range(i, min(size, i + LONGEST_PIECE)):
+                edge = self._edge(node, numbers[j, parts])
+                at = np.searchsorted(self.edges, edge)
+                node = np.where(self.edges[at] == edge, self.ends[at], self.STRANGE_LETTER if i == j else self.NOTHING)
+                # Only parts that may still become a piece go on.
+                going = node != self.NOTHING
+                parts, node = parts[going], node[going]
+                forward[j + 1, parts] += forward[i, parts] * self.table[node]
+        return forward[size]
+
 
 def _expected_pieces(word: str, probability: dict[str, float]) -> Iterator[tuple[str, float]]:
     """Each piece of ``word`` with how often it is expected over all segmentations."""

@@ -170,7 +170,7 @@ def _innocent_words(sample: DataFrame, lexicon: Lexicon) -> list[str]:
         for batch in batches:
             words, toxic = [], []
             for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                hits = {w for w in WORD.findall(fold(text)) if any(w[:n] in terms for n in range(SHORTEST_TERM, len(w) + 1))}
+                hits = {w for w in set(WORD.findall(fold(text))) if any(w[:n] in terms for n in range(SHORTEST_TERM, len(w) + 1))}
                 words += hits
                 toxic += [label] * len(hits)
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.bool_())], names=["word", "toxic"])
