@@ -1,6 +1,7 @@
 """Graph operators on small hand-made graphs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import graph as ops
 from tidewater.sources.graph import edge_report, parse_edges, parse_vertices, vertex_line_report
@@ -54,6 +55,46 @@ def test_components_long_chain_text_ids_and_unknown_ends(spark):
     assert labels == {"0"} and comp.count() == n
 
 
+SPLIT_EARLY = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.fixture()
+def early_splits(spark):
+    before = {k: spark.conf.get(k, None) for k in SPLIT_EARLY}
+    for k, v in SPLIT_EARLY.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def joins_of(df):
+    """The joins of the plan that ran, after all run-time changes."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in final.splitlines() if "SortMergeJoin" in line]
+
+
+def test_joins_split_a_hub(spark, early_splits):
+    # Of 61,000 links, 60,000 end in vertex 0.
+    ids = spark.range(1, 61_001, numPartitions=12)
+    links = ids.select(F.col("id").alias("u"), F.when(F.col("id") <= 60_000, 0).otherwise(F.col("id") - 1).alias("v"))
+    # The same with the hub as the larger end.
+    upward = links.select((-F.col("v")).alias("u"), (-F.col("u")).alias("v"))
+    edges = links.select(F.col("u").cast("string").alias("src"), F.col("v").cast("string").alias("dst"))
+    vertices = spark.range(0, 61_001).select(F.col("id").cast("string").alias("id"))
+    for joined in (ops._large_star(links), ops._small_star(upward), ops.known_edges(vertices, edges, "dst")):
+        joins = joins_of(joined)
+        assert joins and all("skew=true" in j for j in joins)
+
+
 def test_components_text_order_and_no_edges(spark):
     v = parse_vertices(lines(spark, ["9\tnine", "10\tten", "100"]))
     e = parse_edges(lines(spark, ["9\t10"]))
