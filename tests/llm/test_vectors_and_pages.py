@@ -55,6 +55,22 @@ def test_vector_links_equal_brute_force(vectors):
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).isEmpty()
 
 
+def test_tight_groups_next_to_each_other_are_linked(spark):
+    # Made-up vectors: pairs of groups of 15; cosines are about 0.99 within a group and 0.96 between the two.
+    rng = np.random.default_rng(8)
+    rows = []
+    for _ in range(20):
+        centre, aside = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+        for side in (-0.14, 0.14):
+            rows += list(centre + side * aside + 0.008 * rng.standard_normal((15, 64)))
+    x = np.array(rows)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.95).sum(1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    assert got == {i: (near[i], i // 30 * 30) for i in range(len(x))}
+
+
 def test_archives_round_trip(spark, scratch):
     long, short = b"<p>\r\n\r\nWARC/1.1\r\n" * 80, b"same"
     rows = [(1, "http://a/ü\r\nx", long), (2, None, long), (3, "u", short), (4, "u", short), (5, "u", None), (6, "u", bytes(range(256)) * 9)]

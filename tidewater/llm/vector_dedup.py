@@ -5,11 +5,12 @@
    side of several random planes they lie on, and compared with those around.
 3. Each round joins the lists with themselves: neighbours of one node are
    compared with each other, and better neighbours replace worse ones.
-4. Lists whose neighbours are all near duplicates are saturated.  Near neighbours
-   are linked into components, and every list is enlarged to its whole
-   component, compared in blocks.
+4. Every compared pair of near duplicates links its components, also if neither
+   list has room for it.  A node lists neighbours inside and outside its
+   component apart, so a tight group never hides the groups next to it.
 5. A sample of nodes is compared with all vectors.  Links that the lists missed
    are counted against the recall; while that is too low, rounds go on.
+6. All members of a component are compared in blocks to count their links.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ BLOCK_MEMBERS = 1024
 AUDITED = 256
 MOST_ROUNDS = 12
 
-EDGES = "node long, near long, cosine double"
+# Besides neighbours, compared pairs hold links to a near duplicate; those have no cosine.
+EDGES = "node long, near long, cosine double, inside boolean"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -55,29 +57,54 @@ def _unit(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _best(edges: DataFrame) -> DataFrame:
-    """The :data:`LIST_SIZE` nearest different neighbours of every node."""
-    distinct = edges.groupBy("node", "near").agg(F.max("cosine").alias("cosine"))
-    order = Window.partitionBy("node").orderBy(F.desc("cosine"), "near")
-    return distinct.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= LIST_SIZE).drop("_r")
-
-
-def _nearest_within(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nearest others of every vector in a small set, as edges."""
+    """The :data:`LIST_SIZE` nearest different neighbours of every node, inside and outside its component."""
+    listed = edges.filter("cosine is not null")
+    distinct = listed.groupBy("node", "inside", "near").agg(F.max("cosine").alias("cosine"))
+    order = Window.partitionBy("node", "inside").orderBy(F.desc("cosine"), "near")
+    best = distinct.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= LIST_SIZE)
+    return best.select("node", "near", "cosine", "inside")
+
+
+def _first_reached(near: np.ndarray) -> np.ndarray:
+    """For each of a few vectors, the first one that it reaches over near duplicates."""
+    first = np.arange(len(near))
+    if np.count_nonzero(near) > len(near):
+        while True:
+            earlier = np.where(near, first, len(near)).min(1)
+            if (earlier == first).all():
+                break
+            first = earlier
+    return first
+
+
+def _compare_all(ids: np.ndarray, roots: np.ndarray, x: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """The nearest others of every vector in a small set, and links that join all its near duplicates."""
     cosines = x @ x.T
+    np.fill_diagonal(cosines, 2)
+    first = _first_reached(cosines >= threshold)
+    linked = np.flatnonzero(first != np.arange(len(ids)))
+    found = [(ids[linked], ids[first[linked]], np.full(len(linked), np.nan), np.zeros(len(linked), bool))]
     np.fill_diagonal(cosines, -2)
+    own = roots[:, None] == roots
     k = min(LIST_SIZE, len(ids) - 1)
-    near = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), int)
-    rows = np.repeat(np.arange(len(ids)), k)
-    return ids[rows], ids[near.ravel()], cosines[rows, near.ravel()]
+    for inside in (False, True):
+        some = np.where(own == inside, cosines, -2)
+        near = np.argpartition(-some, k - 1, axis=1)[:, :k] if k else np.empty((len(ids), 0), int)
+        rows, near = np.repeat(np.arange(len(ids)), k), near.ravel()
+        kept = some[rows, near] > -1.5
+        rows, near = rows[kept], near[kept]
+        found.append((ids[rows], ids[near], cosines[rows, near], np.full(len(rows), inside)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def _edge_batch(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, t) for t in (int, int, float)]
-    return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["node", "near", "cosine"])
+def _edge_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, t) for t in (int, int, float, bool)]
+    arrays = [pa.array(c, from_pandas=True) for c in columns]
+    return pa.RecordBatch.from_arrays(arrays, names=["node", "near", "cosine", "inside"])
 
 
-def _projected(nodes: DataFrame, seed: int) -> DataFrame:
-    """Neighbour lists from :data:`SORTINGS` sortings by random planes."""
+def _projected(nodes: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """Edges from :data:`SORTINGS` sortings by random planes."""
 
     def place(batches):
         for batch in batches:
@@ -86,29 +113,31 @@ def _projected(nodes: DataFrame, seed: int) -> DataFrame:
                 planes = np.random.default_rng([seed, sorting]).standard_normal((x.shape[1], PLANES + 1))
                 sides = x @ planes
                 code = (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES)) + (sorting << PLANES)
-                columns = [pa.array(code), pa.array(sides[:, PLANES]), batch["node"], batch["unit"]]
-                yield pa.RecordBatch.from_arrays(columns, names=["code", "side", "node", "unit"])
+                columns = [pa.array(code), pa.array(sides[:, PLANES]), batch["node"], batch["root"], batch["unit"]]
+                yield pa.RecordBatch.from_arrays(columns, names=["code", "side", "node", "root", "unit"])
 
     def compare(batches):
         for batch in batches:
-            ids, x = batch["node"].to_numpy(), _matrix(batch["unit"])
+            ids, roots, x = batch["node"].to_numpy(), batch["root"].to_numpy(), _matrix(batch["unit"])
             # Runs overlap by half, so vectors next to each other always meet.
             starts = range(0, max(1, len(ids) - RUN // 2), RUN // 2)
-            yield _edge_batch([_nearest_within(ids[i : i + RUN], x[i : i + RUN]) for i in starts])
+            runs = [slice(i, i + RUN) for i in starts]
+            yield _edge_batch([_compare_all(ids[r], roots[r], x[r], threshold) for r in runs])
 
-    placed = nodes.mapInArrow(place, "code long, side double, node long, unit array<double>")
+    placed = nodes.mapInArrow(place, "code long, side double, node long, root long, unit array<double>")
     ordered = placed.repartitionByRange("code", "side").sortWithinPartitions("code", "side")
     return ordered.mapInArrow(compare, EDGES)
 
 
-def _descend(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+def _descend(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
     """Edges between neighbours of the same node."""
     # A node's neighbours in both directions; _best bounds those of a popular node.
-    both = _best(lists.unionByName(lists.select(F.col("near").alias("node"), F.col("node").alias("near"), "cosine")))
+    back = lists.select(F.col("near").alias("node"), F.col("node").alias("near"), "cosine", "inside")
+    both = _best(lists.unionByName(back))
     around = (
-        both.join(nodes.select(F.col("node").alias("near"), "unit"), "near")
+        both.join(nodes.select(F.col("node").alias("near"), "root", "unit"), "near")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("near", "unit")).alias("around"))
+        .agg(F.collect_list(F.struct("near", "root", "unit")).alias("around"))
     )
 
     def compare(batches):
@@ -116,12 +145,20 @@ def _descend(nodes: DataFrame, lists: DataFrame) -> DataFrame:
             found = []
             for group in batch["around"]:
                 members = group.values
-                found.append(_nearest_within(members.field("near").to_numpy(), _matrix(members.field("unit"))))
+                ids, roots = (members.field(name).to_numpy() for name in ("near", "root"))
+                found.append(_compare_all(ids, roots, _matrix(members.field("unit")), threshold))
             yield _edge_batch(found)
 
     return around.select("around").mapInArrow(compare, EDGES)
 
 
+def _relabelled(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``lists`` with ``inside`` by the components of ``roots``."""
+    of = roots.select("node", "root")
+    ends = lists.drop("inside").join(of, "node").join(of.select(F.col("node").alias("near"), F.col("root").alias("other")), "near")
+    return ends.select("node", "near", "cosine", (F.col("root") == F.col("other")).alias("inside"))
+
+
 def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
     """All links ``(node, near)`` of a fixed number of nodes, by comparing them with every vector."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).collect()
@@ -132,9 +169,9 @@ def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
             others = batch["node"].to_numpy()
             cosines = x @ _matrix(batch["unit"]).T
             a, b = np.nonzero((cosines >= threshold) & (ids[:, None] != others))
-            yield _edge_batch([(ids[a], others[b], cosines[a, b])])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(others[b])], names=["node", "near"])
 
-    return nodes.mapInArrow(compare, EDGES)
+    return nodes.mapInArrow(compare, "node long, near long")
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -186,18 +223,20 @@ def near_duplicate_vectors(
     nodes = materialize(usable.groupBy("unit").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n")), "nodes")
     truth = materialize(_audit(nodes, threshold), "audit")
     audited = truth.count()
-    lists = None
+    roots = nodes.withColumn("root", F.col("node"))
+    lists = stars = None
     for round_ in range(MOST_ROUNDS):
-        fresh = _projected(nodes, round_)
-        lists = materialize(_best(fresh if lists is None else lists.unionByName(fresh)), "lists")
-        lists = materialize(_best(lists.unionByName(_descend(nodes, lists))), "lists")
-        links = lists.filter(F.col("cosine") >= threshold).select(F.col("node").alias("u"), F.col("near").alias("v"))
-        stars = star_links(links)
+        fresh = materialize(_projected(roots, round_, threshold), "compared")
+        lists = materialize(_best(fresh if lists is None else fresh.unionByName(_relabelled(lists, roots))), "lists")
+        closer = materialize(_descend(roots, lists, threshold), "compared")
+        lists = materialize(_best(lists.unionByName(closer)), "lists")
+        found = fresh.unionByName(closer).filter("cosine is null").select(F.col("node").alias("u"), F.col("near").alias("v"))
+        stars = star_links(found if stars is None else found.unionByName(stars))
         roots = nodes.join(stars.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
             "node", F.coalesce("root", "node").alias("root"), "unit", "n"
         )
         roots = materialize(roots, "components")
-        # Lists are enlarged to whole components, so a link is missed only between components.
+        # Whole components are compared in the end, so a link is missed only between components.
         of = roots.select("node", "root")
         ends = truth.join(of, "node").join(of.select(F.col("node").alias("near"), F.col("root").alias("other")), "near")
         missed = ends.filter("root <> other").count()
