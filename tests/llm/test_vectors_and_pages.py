@@ -71,6 +71,21 @@ def test_tight_groups_next_to_each_other_are_linked(spark):
     assert got == {i: (near[i], i // 30 * 30) for i in range(len(x))}
 
 
+def test_audit_grows_until_it_holds_links(spark):
+    # Made-up vectors: 3,000 alone and one pair of near duplicates.
+    x = np.random.default_rng(9).standard_normal((3001, 16))
+    x[3000] = x[0] + 0.01
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "node long, unit array<double>")
+    assert {tuple(r) for r in vector_dedup._audit(nodes, 3001, 0.95).collect()} == {(0, 3000), (3000, 0)}
+
+
+def test_planes_and_rounds_follow_the_number_of_vectors():
+    few, many = map(vector_dedup._planes, (10_000, 1_000_000_000))
+    assert few < 12 < many
+    assert 1 < vector_dedup._rounds_needed(few, 0.95, 0.98) < vector_dedup._rounds_needed(many, 0.95, 0.98)
+
+
 def test_archives_round_trip(spark, scratch):
     long, short = b"<p>\r\n\r\nWARC/1.1\r\n" * 80, b"same"
     rows = [(1, "http://a/ü\r\nx", long), (2, None, long), (3, "u", short), (4, "u", short), (5, "u", None), (6, "u", bytes(range(256)) * 9)]

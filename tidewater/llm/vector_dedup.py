@@ -9,13 +9,17 @@
    list has room for it.  A node lists neighbours inside and outside its
    component apart, so a tight group never hides the groups next to it.
 5. A sample of nodes is compared with all vectors.  Links that the lists missed
-   are counted against the recall; while that is too low, rounds go on.
+   are counted against the recall; while that is too low, rounds go on.  The
+   sample grows until it holds enough links.  If it never does, rounds go on
+   until a lone pair at the threshold has very likely shared a side of all
+   planes of a sorting.
 6. All members of a component are compared in blocks to count their links.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +32,14 @@ from tidewater.operators.graph import star_links
 log = logging.getLogger(__name__)
 
 LIST_SIZE = 10
-# Sortings per round, planes per sorting, and vectors compared with each other in a sorting.
+# Sortings per round, and vectors compared with each other in a sorting.
 SORTINGS = 6
-PLANES = 12
 RUN = 64
 # Members of a component compared at once.
 BLOCK_MEMBERS = 1024
-AUDITED = 256
+# Nodes audited at first and at most, and links that suffice to estimate the recall.
+AUDITED, MOST_AUDITED = 256, 16_384
+ENOUGH_LINKS = 200
 MOST_ROUNDS = 12
 
 # Besides neighbours, compared pairs hold links to a near duplicate; those have no cosine.
@@ -103,17 +108,31 @@ def _edge_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=["node", "near", "cosine", "inside"])
 
 
-def _projected(nodes: DataFrame, seed: int, threshold: float) -> DataFrame:
+def _planes(count: int) -> int:
+    """Planes per sorting: as many as leave about half a run of ``count`` vectors on the same sides."""
+    return max(1, math.ceil(math.log2(max(1, count) / (RUN // 2))))
+
+
+def _rounds_needed(planes: int, threshold: float, least_recall: float) -> int:
+    """Rounds after which a pair at ``threshold`` has lain on the same sides once, with probability ``least_recall``."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** planes
+    if together >= 1 or least_recall <= 0:
+        return 1
+    missed = max(1 - least_recall, 1e-6)
+    return math.ceil(math.log(missed) / math.log1p(-together) / SORTINGS) if together > 0 else MOST_ROUNDS
+
+
+def _projected(nodes: DataFrame, seed: int, planes: int, threshold: float) -> DataFrame:
     """Edges from :data:`SORTINGS` sortings by random planes."""
 
     def place(batches):
         for batch in batches:
             x = _matrix(batch["unit"])
             for sorting in range(SORTINGS):
-                planes = np.random.default_rng([seed, sorting]).standard_normal((x.shape[1], PLANES + 1))
-                sides = x @ planes
-                code = (sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES)) + (sorting << PLANES)
-                columns = [pa.array(code), pa.array(sides[:, PLANES]), batch["node"], batch["root"], batch["unit"]]
+                normals = np.random.default_rng([seed, sorting]).standard_normal((x.shape[1], planes + 1))
+                sides = x @ normals
+                code = (sides[:, :planes] > 0) @ (1 << np.arange(planes)) + (sorting << planes)
+                columns = [pa.array(code), pa.array(sides[:, planes]), batch["node"], batch["root"], batch["unit"]]
                 yield pa.RecordBatch.from_arrays(columns, names=["code", "side", "node", "root", "unit"])
 
     def compare(batches):
@@ -159,17 +178,30 @@ def _relabelled(lists: DataFrame, roots: DataFrame) -> DataFrame:
     return ends.select("node", "near", "cosine", (F.col("root") == F.col("other")).alias("inside"))
 
 
-def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
-    """All links ``(node, near)`` of a fixed number of nodes, by comparing them with every vector."""
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).collect()
-    ids, x = np.array([r["node"] for r in sample]), np.array([r["unit"] for r in sample])
+def _audit(nodes: DataFrame, count: int, threshold: float) -> DataFrame:
+    """All links ``(node, near)`` of a sample of the ``count`` nodes, by comparing them with every vector.
+
+    The sample grows until it holds :data:`ENOUGH_LINKS`, all nodes or :data:`MOST_AUDITED`.
+    """
+    size = AUDITED
+    while True:
+        truth = materialize(_links_of_sample(nodes, size, threshold), "audit")
+        if size >= min(count, MOST_AUDITED) or truth.count() >= ENOUGH_LINKS:
+            return truth
+        size = min(8 * size, MOST_AUDITED)
+
+
+def _links_of_sample(nodes: DataFrame, size: int, threshold: float) -> DataFrame:
+    sample = nodes.select("node", "unit").orderBy(F.xxhash64("node"), "node").limit(size).toArrow()
+    ids, x = sample["node"].to_numpy(), _matrix(sample["unit"]) if sample.num_rows else None
 
     def compare(batches):
         for batch in batches:
-            others = batch["node"].to_numpy()
-            cosines = x @ _matrix(batch["unit"]).T
-            a, b = np.nonzero((cosines >= threshold) & (ids[:, None] != others))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(others[b])], names=["node", "near"])
+            others, y = batch["node"].to_numpy(), _matrix(batch["unit"]).T
+            for i in range(0, len(ids), AUDITED):
+                some = ids[i : i + AUDITED]
+                a, b = np.nonzero((x[i : i + AUDITED] @ y >= threshold) & (some[:, None] != others))
+                yield pa.RecordBatch.from_arrays([pa.array(some[a]), pa.array(others[b])], names=["node", "near"])
 
     return nodes.mapInArrow(compare, "node long, near long")
 
@@ -221,12 +253,17 @@ def near_duplicate_vectors(
     rows = materialize(_unit(vectors, id_col, vector_col), "units")
     usable = rows.filter("unit is not null and id is not null")
     nodes = materialize(usable.groupBy("unit").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n")), "nodes")
-    truth = materialize(_audit(nodes, threshold), "audit")
+    count = nodes.count()
+    planes = _planes(count)
+    truth = _audit(nodes, count, threshold)
     audited = truth.count()
+    # A sample of all nodes measures the recall however few links there are.
+    measured = audited >= ENOUGH_LINKS or count <= MOST_AUDITED
+    least_rounds = 1 if measured else _rounds_needed(planes, threshold, least_recall)
     roots = nodes.withColumn("root", F.col("node"))
     lists = stars = None
-    for round_ in range(MOST_ROUNDS):
-        fresh = materialize(_projected(roots, round_, threshold), "compared")
+    for round_ in range(max(MOST_ROUNDS, least_rounds)):
+        fresh = materialize(_projected(roots, round_, planes, threshold), "compared")
         lists = materialize(_best(fresh if lists is None else fresh.unionByName(_relabelled(lists, roots))), "lists")
         closer = materialize(_descend(roots, lists, threshold), "compared")
         lists = materialize(_best(lists.unionByName(closer)), "lists")
@@ -242,10 +279,10 @@ def near_duplicate_vectors(
         missed = ends.filter("root <> other").count()
         recall = 1 - missed / audited if audited else 1.0
         log.info("round %d: recall %.4f over %d links", round_, recall, audited)
-        if recall >= least_recall:
+        if recall >= least_recall and round_ + 1 >= least_rounds:
             break
     else:
-        raise RuntimeError(f"recall stayed at {recall:.3f} after {MOST_ROUNDS} rounds")
+        raise RuntimeError(f"recall stayed at {recall:.3f} after {round_ + 1} rounds")
     linked = roots.join(stars.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_semi")
     counted = roots.drop("unit").join(_count_links(linked, threshold), "node", "left")
     per_node = materialize(
