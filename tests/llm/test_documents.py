@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.llm import language, licenses, privacy, simhash, toxicity
 from tidewater.llm.bpe import Codec, codec, decode_ids, default_tokenizer, encode_texts
 from tidewater.llm.packing import pack_documents, pack_lengths
+from tidewater.llm.sampling import bounded_sample
 
 # Made-up texts: copies, a near copy, blanks, a null, repeated ids and a long text.
 WORDS = " ".join(f"wort{i % 97}x{i % 31}" for i in range(400))
@@ -139,6 +140,10 @@ def test_toxicity(spark, docs):
     assert toxicity.score_toxicity(docs, none).filter("toxicity >= 0.3").isEmpty()
 
 
+def test_samples_of_huge_tables_are_not_empty(spark):
+    assert 0 < bounded_sample(spark.range(20_000_000), "id", 15).count() < 60
+
+
 def test_languages(spark, docs):
     samples = {"de": "der hund und die katze schlafen nicht", "en": "the dog and the cat are not asleep"}
     rows = [(i, text, lang) for i in range(20) for lang, text in samples.items()]

@@ -20,6 +20,8 @@ def bounded_sample(rows: DataFrame, key_col: str, size: int) -> DataFrame:
     The sample is dealt over a fixed number of partitions, so later steps on it
     use many cores however few files it came from.
     """
-    share = min(1.0, size / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64(key_col), F.lit(1_000_000)) < int(share * 1_000_000)
-    return rows.filter(chosen).repartition(SAMPLE_PARTITIONS)
+    count = rows.count()
+    if count > size:
+        # Hashes are spread over all 64-bit integers; the sample is the lowest part of them.
+        rows = rows.filter(F.xxhash64(key_col) < F.lit(size * 2**64 // count - 2**63))
+    return rows.repartition(SAMPLE_PARTITIONS)
