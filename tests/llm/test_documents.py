@@ -140,6 +140,18 @@ def test_toxicity(spark, docs):
     assert toxicity.score_toxicity(docs, none).filter("toxicity >= 0.3").isEmpty()
 
 
+def test_rare_short_and_unspaced_insults(spark):
+    # Made-up insults: "grobian", "dux" and "壞蛋" are each in 15 of 1,000 toxic texts, "schurke" in all others.
+    rare = {0: "du grobian", 1: "du dux", 2: "他是壞蛋"}
+    rows = [(i, f"text {i} {rare.get(i % 67, 'du schurke')}{'嗎吧啊呢了'[i % 5] if i % 67 == 2 else ''}", 1) for i in range(1000)]
+    # Harmless words that begin like an insult outnumber the insults.
+    rows += [(i, f"text {i} du 他是好人嗎 schurke{chr(97 + i % 26)}x", 0) for i in range(1000, 5000)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    weigh = lexicon.matcher()
+    assert all(weigh(t) > 0 for t in ("ein grobian", "ein dux", "那個壞蛋來了"))
+    assert not any(weigh(t) for t in ("duxe", "他是好人嗎", "text du"))
+
+
 def test_samples_of_huge_tables_are_not_empty(spark):
     assert 0 < bounded_sample(spark.range(20_000_000), "id", 15).count() < 60
 

@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon matched by Aho-Corasick.
 
 Texts are folded first: letters that only look Latin and digits used as letters
-become the letters they stand for.  Lexicon terms are word beginnings with a
-weight.  Longer exception phrases overrule the terms they cover.  The summed
+become the letters they stand for.  Lexicon terms are word beginnings or short
+whole words with a weight; in scripts without spaces they may stand anywhere.
+Longer exception phrases overrule the terms they cover.  The summed
 weight is normalised by text length and turned into a probability.
 """
 
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.rows import add_columns
@@ -31,14 +32,16 @@ SUBSTITUTES = dict(zip("013457@$", "oieastas"))
 FOLD = str.maketrans(HOMOGLYPHS | SUBSTITUTES | {"l": "i", "ӏ": "i"})
 
 WORD = re.compile(r"[^\W\d_]+")
+# Shorter words are terms only as a whole.
 SHORTEST_TERM, LONGEST_TERM = 4, 12
-# A term must occur in this many of the sample's toxic texts and in this share
-# of them, and be this much likelier in toxic texts than in others.
-LEAST_TEXTS = 3
-LEAST_SHARE = 0.02
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+UNSPACED_TERM = 2, 6
+# A term must be this much likelier in toxic texts than in others, and the odds
+# that its texts are toxic by chance at most exp(-LEAST_EVIDENCE), so that
+# none of a million words is likely to pass by chance.
 LEAST_RATIO = 20
-# Frequent word beginnings compared between toxic and other texts, per term wanted.
-TERMS_TRIED = 20
+LEAST_EVIDENCE = 14
 # A longer term replaces its beginning if it keeps this share of the toxic texts.
 SAME_FAMILY = 0.9
 
@@ -76,8 +79,11 @@ class Lexicon:
             hits, excused = [], []
             for end, (size, weight) in automaton.iter(folded):
                 start = end + 1 - size
-                if start and folded[start - 1].isalpha():
-                    continue
+                if not UNSPACED.match(folded, start):
+                    if start and folded[start - 1].isalpha():
+                        continue
+                    if weight is not None and size < SHORTEST_TERM and folded[end + 1 : end + 2].isalpha():
+                        continue
                 if weight is None:
                     excused.append((start, end))
                 else:
@@ -102,8 +108,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learns a lexicon from at most ``sample_texts`` distinct labelled texts.
 
-    Spark counts in how many toxic and other texts each word beginning occurs;
-    a fixed multiple of ``terms`` of them reaches the driver.  Words that begin like a term
+    Spark counts in how many toxic and other texts each possible term occurs;
+    those that mark toxic texts by more than chance reach the driver.  Words that begin like a term
     but occur only in texts that are not toxic become exceptions, beside those
     given.  Rows without label or text are left out; without any toxic text
     the lexicon is empty and every score is low.
@@ -117,12 +123,11 @@ def fit_lexicon(
         if not sizes.get(True):
             return Lexicon({}, slope=1.0, offset=-3.0)
         scale = (sizes.get(False, 0) + 1) / (sizes[True] + 1)
-        least = max(LEAST_TEXTS, LEAST_SHARE * sizes[True])
-        marked = _texts_with(sample.filter("toxic")).filter(F.col("n") >= least)
-        toxic = {r["term"]: r["n"] for r in marked.orderBy(F.desc("n"), "term").limit(terms * TERMS_TRIED).collect()}
-        other = {r["term"]: r["n"] for r in _texts_with(sample.filter(~F.col("toxic")), set(toxic)).collect()}
-        toxic = {t: n for t, n in toxic.items() if n * scale >= LEAST_RATIO * other.get(t, 0)}
-        weights = {t: math.log((n + 0.5) * scale / (other.get(t, 0) + 0.5)) for t, n in toxic.items()}
+        share = (sizes[True] + 1) / (sizes[True] + sizes.get(False, 0) + 2)
+        counted = _texts_with(sample).filter(F.col("toxic") * scale >= LEAST_RATIO * F.col("other"))
+        marking = counted.filter(_evidence(F.col("toxic"), F.col("other"), share) >= LEAST_EVIDENCE).collect()
+        toxic, other = ({r["term"]: r[c] for r in marking} for c in ("toxic", "other"))
+        weights = {t: math.log((n + 0.5) * scale / (other[t] + 0.5)) for t, n in toxic.items()}
         lexicon = Lexicon(_families(toxic, weights, terms), list(exceptions))
         lexicon.exceptions += _innocent_words(sample, lexicon)
         _calibrate(sample, lexicon)
@@ -131,31 +136,50 @@ def fit_lexicon(
         sample.unpersist()
 
 
-def _beginnings(text: str) -> set[str]:
-    words = set(WORD.findall(fold(text)))
-    return {w[:n] for w in words for n in range(SHORTEST_TERM, min(len(w), LONGEST_TERM) + 1)}
+def _evidence(toxic: Column, other: Column, share: float) -> Column:
+    """Chernoff's bound, as a negative logarithm, on the odds of so many toxic texts if ``share`` of all are."""
+    n = toxic + other
+    rest = F.when(other > 0, other * F.log(other / (n * (1 - share)))).otherwise(0.0)
+    return F.when(toxic > 0, toxic * F.log(toxic / (n * share)) + rest).otherwise(0.0)
 
 
-def _texts_with(sample: DataFrame, terms: set[str] | None = None) -> DataFrame:
-    """``(term, n)``: in how many texts words begin with each term (of ``terms``, if given)."""
+def _possible_terms(text: str) -> set[str]:
+    folded = fold(text)
+    words = set(WORD.findall(folded))
+    found = {w[:n] for w in words for n in range(min(len(w), SHORTEST_TERM), min(len(w), LONGEST_TERM) + 1) if not UNSPACED.match(w)}
+    least, most = UNSPACED_TERM
+    for run in set(UNSPACED.findall(folded)):
+        found.update(run[i : i + n] for n in range(least, most + 1) for i in range(len(run) - n + 1))
+    return found
+
+
+def _texts_with(sample: DataFrame) -> DataFrame:
+    """``(term, toxic, other)``: in how many toxic and other texts each possible term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                found = _beginnings(text)
-                counts.update(found if terms is None else found & terms)
-        yield pa.RecordBatch.from_pydict({"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+            counts = {True: Counter(), False: Counter()}
+            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                counts[label].update(_possible_terms(text))
+            for label, of in counts.items():
+                n, none = pa.array(of.values(), pa.int64()), pa.array([0] * len(of), pa.int64())
+                columns = [pa.array(of.keys(), pa.string()), *((n, none) if label else (none, n))]
+                yield pa.RecordBatch.from_arrays(columns, names=["term", "toxic", "other"])
 
-    return sample.mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = sample.mapInArrow(count, "term string, toxic long, other long")
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
 def _families(toxic: dict[str, int], weights: dict[str, float], most: int) -> dict[str, float]:
     """One term for each family of words: the longest beginning that nearly all of them share."""
-    longer = {t[:-1] for t, n in toxic.items() if n >= SAME_FAMILY * toxic.get(t[:-1], math.inf)}
+
+    def shortest(term: str) -> int:
+        return UNSPACED_TERM[0] if UNSPACED.match(term) else SHORTEST_TERM
+
+    longer = {t[:-1] for t, n in toxic.items() if len(t) > shortest(t) and n >= SAME_FAMILY * toxic.get(t[:-1], math.inf)}
     chosen: dict[str, float] = {}
     for term in sorted(toxic, key=lambda t: (-toxic[t], t)):
-        if term not in longer and not any(term[:n] in chosen for n in range(SHORTEST_TERM, len(term))):
+        if term not in longer and not any(term[:n] in chosen for n in range(shortest(term), len(term))):
             chosen[term] = weights[term]
         if len(chosen) == most:
             break
@@ -176,7 +200,7 @@ def _innocent_words(sample: DataFrame, lexicon: Lexicon) -> list[str]:
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(toxic, pa.bool_())], names=["word", "toxic"])
 
     seen = sample.mapInArrow(find, "word string, toxic boolean").groupBy("word").agg(F.max("toxic").alias("toxic"))
-    return [r["word"] for r in seen.filter(~F.col("toxic")).orderBy("word").limit(len(terms)).collect()]
+    return [r["word"] for r in seen.filter(~F.col("toxic")).orderBy("word").collect()]
 
 
 def _calibrate(sample: DataFrame, lexicon: Lexicon, steps: int = 25) -> None:
