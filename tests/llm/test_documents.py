@@ -190,6 +190,24 @@ def test_licenses(spark, docs, no_docs):
     assert licenses.scan_licenses(docs, licenses.rank_templates(no_docs)).count() == len(TEXTS)
 
 
+def test_license_headers_and_repeated_notices(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {}"
+    wanted = {
+        header.format("General Public License", "2 of the License"): {"gpl-2"},
+        header.format("General Public License", "3 of the License"): {"gpl-3"},
+        header.format("Lesser General Public License", "2.1"): {"lgpl"},
+        header.format("Affero General Public License", "3"): {"agpl-3"},
+        "Licensed under CC BY 4.0": {"cc-by"},
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc"},
+        f"Released under the MIT License. {WORDS} Released under the MIT License.": {"mit"},
+    }
+    rows = spark.createDataFrame([(t,) for t in wanted], "text string")
+    found = {r["text"]: r["license_blocks"] for r in licenses.scan_licenses(rows, licenses.rank_templates(rows)).collect()}
+    assert {t: {b["label"] for b in blocks} for t, blocks in found.items()} == wanted
+    places = [b["word"] for b in found[list(wanted)[-1]]]
+    assert min(places) < 5 and max(places) > 390
+
+
 def test_surrogates(spark, docs, no_docs):
     # Made-up personal data.
     texts = [

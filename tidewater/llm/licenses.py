@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -32,19 +33,44 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices by which works commonly name their license.
+_GNU_HEADER = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation either version {}"
+
+# Notices and file headers by which works commonly name their license.
 TEMPLATES = {
     "mit": (
         "released under the MIT License",
+        "licensed under the MIT License",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
     ),
     "apache-2": ("licensed under the Apache License Version 2.0",),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
-    "gpl-2": ("licensed under the GNU General Public License version 2",),
-    "gpl-3": ("licensed under the GNU General Public License version 3",),
-    "lgpl": ("licensed under the GNU Lesser General Public License",),
-    "agpl-3": ("licensed under the GNU Affero General Public License version 3",),
-    "mpl-2": ("subject to the terms of the Mozilla Public License v. 2.0",),
+    "bsd": (
+        "licensed under the BSD License",
+        "redistribution and use in source and binary forms with or without modification are permitted",
+    ),
+    "gpl-2": (
+        "licensed under the GNU General Public License version 2",
+        _GNU_HEADER.format("General Public License", 2),
+    ),
+    "gpl-3": (
+        "licensed under the GNU General Public License version 3",
+        _GNU_HEADER.format("General Public License", 3),
+    ),
+    "lgpl": (
+        "licensed under the GNU Lesser General Public License",
+        "licensed under the GNU Lesser General Public License version 2.1",
+        "licensed under the GNU Lesser General Public License version 3",
+        _GNU_HEADER.format("Lesser General Public License", 2.1),
+        _GNU_HEADER.format("Lesser General Public License", 3),
+    ),
+    "agpl-3": (
+        "licensed under the GNU Affero General Public License version 3",
+        _GNU_HEADER.format("Affero General Public License", 3),
+    ),
+    "mpl-2": (
+        "subject to the terms of the Mozilla Public License v. 2.0",
+        "licensed under the Mozilla Public License 2.0",
+    ),
+    "cc-by": ("licensed under CC BY 4.0", "licensed under a Creative Commons Attribution license"),
     "cc-by-nc": ("licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution NonCommercial license"),
     "cc-by-sa": ("licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution ShareAlike license"),
 }
@@ -107,7 +133,7 @@ class Scanner:
                 self.index[word].append((template, i))
 
     def scan(self, text: str | None) -> tuple[int, list[dict], list[dict]]:
-        """Number of words, phrase places, and the best-matching block of each template."""
+        """Number of words, phrase places, and every block with a notice that matches a template."""
         words = words_of(text)
         places, blocks = [], []
         present = self.index.keys() & set(words)
@@ -122,7 +148,7 @@ class Scanner:
         return len(words), places, blocks
 
     def _blocks(self, words: list[bytes], present: set[bytes]) -> list[dict]:
-        best: dict[str, dict] = {}
+        matches: list[tuple[Template, int, set[bytes]]] = []
         candidates: dict[tuple[Template, int], int] = {}
         for at, word in enumerate(words):
             if word in present:
@@ -134,23 +160,35 @@ class Scanner:
                         if k >= 0:
                             first = candidates.get((template, k), i)
                             candidates[template, k] = min(first, i)
-        for (template, k), first in candidates.items():
+        reported: set[tuple[Template, int]] = set()
+        for (template, k), first in sorted(candidates.items(), key=lambda c: c[0][1]):
             start = k * (template.block // 2)
             block = set(words[start : start + template.block])
             if len(block) < template.needed or len(template.words) - first < template.needed:
                 continue
-            share = len(block.intersection(template.words)) / len(template.words)
-            if share * len(template.words) >= template.needed and share > best.get(template.label, {"share": 0})["share"]:
-                best[template.label] = {"label": template.label, "word": start, "share": share}
-        # Notices of related licenses share most words; where two match, the closer one counts.
-        ends = {(t.label, k * (t.block // 2)): k * (t.block // 2) + t.block for t, k in candidates}
-        kept: list[dict] = []
-        for match in sorted(best.values(), key=lambda m: (-m["share"], m["label"])):
-            end = ends[match["label"], match["word"]]
-            closer = (m for m in kept if m["share"] > match["share"])
-            if not any(m["word"] < end and match["word"] < ends[m["label"], m["word"]] for m in closer):
-                kept.append(match)
-        return kept
+            common = block.intersection(template.words)
+            if len(common) < template.needed:
+                continue
+            # A notice that lies whole in the half shared with the block before was reported there.
+            if (template, k - 1) in reported:
+                shared = set(words[start : start + template.block // 2]).intersection(template.words)
+                if len(shared) >= template.needed:
+                    continue
+            reported.add((template, k))
+            matches.append((template, start, common))
+        # Notices of related licenses share most words; where blocks overlap, the one with
+        # all words found for another counts, if it has more of them or lacks fewer.
+        blocks: dict[tuple[str, int], float] = {}
+        last = max((t.block for t, _, _ in matches), default=0)
+        matches.sort(key=lambda m: m[1])
+        starts = [start for _, start, _ in matches]
+        for template, start, common in matches:
+            around = matches[bisect_left(starts, start - last) : bisect_left(starts, start + template.block)]
+            share = len(common) / len(template.words)
+            closer = (common < c or common == c and share < len(c) / len(t.words) for t, s, c in around if t.label != template.label and s + t.block > start)
+            if not any(closer):
+                blocks[template.label, start] = max(share, blocks.get((template.label, start), 0.0))
+        return [{"label": label, "word": word, "share": share} for (label, word), share in blocks.items()]
 
 
 def scan_licenses(
