@@ -20,6 +20,7 @@ from tidewater.llm.packing import pack_documents
 from tidewater.llm.privacy import pseudonymise
 from tidewater.llm.sampling import held_out
 from tidewater.llm.simhash import near_duplicate_groups
+from tidewater.llm.source_mixing import mix_sources
 from tidewater.llm.toxicity import fit_lexicon, score_toxicity
 from tidewater.llm.vector_dedup import near_duplicate_vectors
 from tidewater.llm.warc import read_archives, resolve_revisits, with_original_sizes, write_archives
@@ -137,3 +138,10 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced: ``(doc_id, text, n_entities)``."""
     return pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes: ``(doc_id, size, source_size, target, taken)``."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    mixed = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", words.alias("size")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
