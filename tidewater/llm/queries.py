@@ -6,6 +6,7 @@ folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,10 @@ from tidewater.llm.packing import pack_documents
 from tidewater.llm.privacy import pseudonymise
 from tidewater.llm.sampling import held_out
 from tidewater.llm.simhash import near_duplicate_groups
+from tidewater.llm.source_divergence import source_divergence
 from tidewater.llm.source_mixing import mix_sources
 from tidewater.llm.toxicity import fit_lexicon, score_toxicity
+from tidewater.llm.vector_codes import compress_vectors
 from tidewater.llm.vector_dedup import near_duplicate_vectors
 from tidewater.llm.warc import read_archives, resolve_revisits, with_original_sizes, write_archives
 from tidewater.sources.tables import read_table
@@ -145,3 +148,21 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     mixed = mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", words.alias("size")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four one-byte codes, with its error and that of its label: ``(vec_id, code, error, label_error, codebooks_sha256)``."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other sources and which terms set each source of a language apart: ``(lang, source, part, item, value, rank)``."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
