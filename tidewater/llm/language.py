@@ -8,28 +8,30 @@ a text's likelihood is the product over its words.
 
 from __future__ import annotations
 
+import math
 import os
-import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.rows import add_columns
 from tidewater.llm.sampling import bounded_sample
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 UNKNOWN = "und"
-# Longer pieces are not used; longer words are scored in parts.
-LONGEST_PIECE = 5
+# Longer words are scored letter by letter, each on its own: few exist, and some are whole texts.
 LONGEST_WORD = 40
 # Probability of a letter that a language has never shown.
 UNSEEN = 1e-7
+# Words scored together; bounds the memory of their sums.
+WORDS_AT_ONCE = 20_000
 # Words whose scores a worker keeps before it starts afresh.
 KEPT_WORDS = 200_000
 
@@ -40,7 +42,7 @@ def vocabulary_pieces(model_path: str) -> set[str]:
 
     model = SentencePieceProcessor(model_file=model_path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return {p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and p.lstrip(WORD_START).isalpha()}
+    return {p for p in pieces if p == p.lower() and p.lstrip(WORD_START).isalpha()}
 
 
 def default_vocabulary() -> str:
@@ -48,12 +50,6 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _parts(word: str) -> Iterator[str]:
-    marked = WORD_START + word
-    for i in range(0, len(marked), LONGEST_WORD):
-        yield marked[i : i + LONGEST_WORD]
-
-
 class LanguageModel:
     """Piece probabilities, one per language in the order of ``languages``.
 
@@ -66,6 +62,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
         self.key = uuid.uuid4().hex
         self.languages = languages
+        self.longest = max(map(len, pieces), default=1)
         # Code points of known letters; one that is not among them has the number len(letters).
         self.letters = np.array(sorted(map(ord, set("".join(pieces)))), np.int64)
         number = {chr(c): i for i, c in enumerate(self.letters)}
@@ -84,6 +81,7 @@ class LanguageModel:
         # The last edge is larger than any that is looked up.
         self.edges = np.array([*sorted(edges), np.iinfo(np.int64).max])
         self.ends = np.array([*(edges[e] for e in sorted(edges)), self.NOTHING])
+        self.tree: dict[int, int] | None = None
 
     def _edge(self, node, letter):
         return node * (len(self.letters) + 1) + letter
@@ -91,59 +89,89 @@ class LanguageModel:
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
         """Log-probability of each word in each language, summed over all segmentations."""
         logs = np.zeros((len(words), len(self.languages)))
-        by_size: dict[int, tuple[list[int], list[str]]] = defaultdict(lambda: ([], []))
+        by_size: dict[int, list[int]] = defaultdict(list)
         for i, word in enumerate(words):
-            for part in _parts(word):
-                rows, parts = by_size[len(part)]
-                rows.append(i)
-                parts.append(part)
-        for size, (rows, parts) in by_size.items():
-            np.add.at(logs, rows, np.log(np.maximum(self._forward(self._numbers(parts, size)), 1e-300)))
+            by_size[len(word) + 1].append(i)
+        for size, rows in by_size.items():
+            for i in range(0, len(rows), WORDS_AT_ONCE):
+                some = rows[i : i + WORDS_AT_ONCE]
+                numbers = self._numbers([WORD_START + words[r] for r in some], size)
+                if size <= LONGEST_WORD:
+                    logs[some] = np.log(self._forward(numbers))
+                else:
+                    logs[some] = [self._long_word(word) for word in numbers.T.tolist()]
         return logs
 
-    def _numbers(self, parts: list[str], size: int) -> np.ndarray:
-        """The letters of parts of equal ``size`` as numbers, one row per position."""
-        points = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    def _numbers(self, words: list[str], size: int) -> np.ndarray:
+        """The letters of words of equal ``size`` as numbers, one row per position."""
+        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         at = np.searchsorted(self.letters, points)
         known = np.append(self.letters, -1)[at] == points
         return np.where(known, at, len(self.letters)).reshape(-1, size).T
 
     def _forward(self, numbers: np.ndarray) -> np.ndarray:
-        """Probability of each part in each language."""
+        """Probability of each word in each language."""
         size, n = numbers.shape
         forward = np.zeros((size + 1, n, len(self.languages)))
         forward[0] = 1.0
         for i in range(size):
-            parts, node = np.arange(n), np.full(n, self.ROOT)
-            for j in range(i, min(size, i + LONGEST_PIECE)):
-                edge = self._edge(node, numbers[j, parts])
+            words, node = np.arange(n), np.full(n, self.ROOT)
+            for j in range(i, min(size, i + self.longest)):
+                edge = self._edge(node, numbers[j, words])
                 at = np.searchsorted(self.edges, edge)
                 node = np.where(self.edges[at] == edge, self.ends[at], self.STRANGE_LETTER if i == j else self.NOTHING)
-                # Only parts that may still become a piece go on.
+                # Only words whose letters may still become a piece go on.
                 going = node != self.NOTHING
-                parts, node = parts[going], node[going]
-                forward[j + 1, parts] += forward[i, parts] * self.table[node]
+                words, node = words[going], node[going]
+                if not len(words):
+                    break
+                forward[j + 1, words] += forward[i, words] * self.table[node]
         return forward[size]
 
+    def _long_word(self, letters: list[int]) -> list[float]:
+        """Log-probability of one word of any length in each language.
+
+        The sums ahead are divided by the one reached, whose logarithm is kept, so none gets too small.
+        """
+        follow, table = self._follow(), self.table.tolist()
+        logs = []
+        for language in range(len(self.languages)):
+            ahead, log = [1.0] + [0.0] * self.longest, 0.0
+            for i in range(len(letters)):
+                reached, node = ahead.pop(0), self.ROOT
+                log += math.log(reached)
+                ahead = [p / reached for p in ahead] + [0.0]
+                for j, letter in enumerate(letters[i : i + self.longest]):
+                    node = follow.get(self._edge(node, letter), self.NOTHING if j else self.STRANGE_LETTER)
+                    if node == self.NOTHING:
+                        break
+                    ahead[j] += table[node][language]
+            logs.append(log + math.log(ahead[0]))
+        return logs
+
+    def _follow(self) -> dict[int, int]:
+        if self.tree is None:
+            self.tree = dict(zip(self.edges[:-1].tolist(), self.ends.tolist()))
+        return self.tree
+
 
-def _expected_pieces(word: str, probability: dict[str, float]) -> Iterator[tuple[str, float]]:
+def _expected_pieces(word: str, probability: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
     """Each piece of ``word`` with how often it is expected over all segmentations."""
-    for part in _parts(word):
-        size = len(part)
-        found = [
-            (i, j, p)
-            for i in range(size)
-            for j in range(i + 1, min(size, i + LONGEST_PIECE) + 1)
-            if (p := probability.get(part[i:j], UNSEEN if j == i + 1 else 0.0))
-        ]
-        forward, backward = [1.0] + [0.0] * size, [0.0] * size + [1.0]
+    word, size = WORD_START + word, len(word) + 1
+    found = [
+        (i, j, p)
+        for i in range(size)
+        for j in range(i + 1, min(size, i + longest) + 1)
+        if (p := probability.get(word[i:j], UNSEEN if j == i + 1 else 0.0))
+    ]
+    forward, backward = [1.0] + [0.0] * size, [0.0] * size + [1.0]
+    for i, j, p in found:
+        forward[j] += forward[i] * p
+    for i, j, p in reversed(found):
+        backward[i] += p * backward[j]
+    if forward[size] > 0:
         for i, j, p in found:
-            forward[j] += forward[i] * p
-        for i, j, p in reversed(found):
-            backward[i] += p * backward[j]
-        if forward[size] > 0:
-            for i, j, p in found:
-                yield part[i:j], forward[i] * p * backward[j] / forward[size]
+            yield word[i:j], forward[i] * p * backward[j] / forward[size]
 
 
 def fit_languages(
@@ -190,14 +218,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_pieces(words: dict[str, int], known: set[str], rounds: int) -> dict[str, float]:
-    seen = {part[i:j] for w in words for part in _parts(w) for i in range(len(part)) for j in range(i + 1, min(len(part), i + LONGEST_PIECE) + 1)}
-    letters = {p for p in seen if len(p) == 1}
-    usable = (seen & known) | letters
+    # A word too long for plain products is no word to learn from.
+    words = {w: n for w, n in words.items() if len(w) < LONGEST_WORD}
+    longest = max(map(len, known), default=1)
+    marked = [WORD_START + w for w in words]
+    seen = {w[i:j] for w in marked for i in range(len(w)) for j in range(i + 1, min(len(w), i + longest) + 1)}
+    usable = (seen & known) | {p for p in seen if len(p) == 1}
     probability = dict.fromkeys(usable, 1 / len(usable)) if usable else {}
     for _ in range(rounds):
         expected: dict[str, float] = defaultdict(float)
         for word, n in words.items():
-            for piece, share in _expected_pieces(word, probability):
+            for piece, share in _expected_pieces(word, probability, longest):
                 expected[piece] += n * share
         total = sum(expected.values()) + len(usable) * UNSEEN
         probability = {p: max(UNSEEN, expected.get(p, 0.0) / total) for p in usable}
