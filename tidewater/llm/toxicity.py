@@ -3,14 +3,15 @@
 Texts are folded first: letters that only look Latin and digits used as letters
 become the letters they stand for.  Lexicon terms are word beginnings or short
 whole words with a weight; in scripts without spaces they may stand anywhere.
-Longer exception phrases overrule the terms they cover.  The summed
-weight is normalised by text length and turned into a probability.
+Exception phrases overrule the terms they cover, but only as whole words.  The
+summed weight is normalised by text length and turned into a probability.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from tidewater.llm.rows import add_columns
 from tidewater.llm.sampling import SAMPLE_PARTITIONS, bounded_sample
 
-# Cyrillic and Greek letters drawn like Latin ones.
-HOMOGLYPHS = dict(zip("авсԁеһіјӏкмнорԛѕтуѵԝхαεικνορτυχ", "abcdehijlkmhopqstyvwxaeiknoptux"))
+# Cyrillic, Greek, Armenian and other letters drawn like Latin ones.
+HOMOGLYPHS = dict(zip("авгсԁеһіјӏкмнорԛѕтуѵԝхαβεηικνορτυχωγօսհոցıɡɑ", "abrcdehijlkmhopqstyvwxabenikvoptuxwyouhngiga"))
 # Digits and signs used in place of letters.
-SUBSTITUTES = dict(zip("013457@$", "oieastas"))
+SUBSTITUTES = dict(zip("01345789@$€", "oieastbgase"))
 # The digit 1 stands for i or l, so the two are one letter after folding.
 FOLD = str.maketrans(HOMOGLYPHS | SUBSTITUTES | {"l": "i", "ӏ": "i"})
 
@@ -42,18 +43,26 @@ UNSPACED_TERM = 2, 6
 # none of a million words is likely to pass by chance.
 LEAST_RATIO = 20
 LEAST_EVIDENCE = 14
+# Texts count as having a word for every so many characters, in any script.
+WORD_LENGTH = 6
 # A longer term replaces its beginning if it keeps this share of the toxic texts.
 SAME_FAMILY = 0.9
 
 
 def fold(text: str | None) -> str:
-    """``text`` in lower case with look-alike letters and digits replaced; null is empty."""
-    return (text or "").lower().translate(FOLD)
+    """``text`` in lower case with look-alike letters and digits replaced; null is empty.
+
+    Wide, circled and mathematical forms of letters become the letters themselves.
+    """
+    return unicodedata.normalize("NFKC", text or "").lower().translate(FOLD)
 
 
 @dataclass
 class Lexicon:
-    """Term weights, exception phrases and the curve from normalised weight to probability."""
+    """Term weights, exception phrases and the curve from normalised weight to probability.
+
+    Terms are folded; exceptions need not be.
+    """
 
     weights: dict[str, float]
     exceptions: list[str] = field(default_factory=list)
@@ -65,10 +74,10 @@ class Lexicon:
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            automaton.add_word(term, (len(term), weight))
-        for phrase in self.exceptions:
-            automaton.add_word(fold(phrase), (len(phrase), None))
+        excuses = set(map(fold, self.exceptions)) - {""}
+        # One spelling can be a term, as a word's beginning, and an exception, as a whole word.
+        for phrase in excuses | self.weights.keys():
+            automaton.add_word(phrase, (len(phrase), self.weights.get(phrase), phrase in excuses))
         if len(automaton):
             automaton.make_automaton()
 
@@ -77,19 +86,18 @@ class Lexicon:
             if not folded or not len(automaton):
                 return 0.0
             hits, excused = [], []
-            for end, (size, weight) in automaton.iter(folded):
+            for end, (size, weight, excuse) in automaton.iter(folded):
                 start = end + 1 - size
-                if not UNSPACED.match(folded, start):
-                    if start and folded[start - 1].isalpha():
-                        continue
-                    if weight is not None and size < SHORTEST_TERM and folded[end + 1 : end + 2].isalpha():
-                        continue
-                if weight is None:
+                spaced = not UNSPACED.match(folded, start)
+                if spaced and start and folded[start - 1].isalpha():
+                    continue
+                whole = not (spaced and folded[end + 1 : end + 2].isalpha())
+                if excuse and whole:
                     excused.append((start, end))
-                else:
+                if weight is not None and (whole or size >= SHORTEST_TERM):
                     hits.append((start, end, weight))
-            total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y in excused))
-            return total / math.sqrt(1 + folded.count(" ")) if total else 0.0
+            total = sum(weight for _, _, weight in _not_covered(hits, excused))
+            return total / math.sqrt(1 + len(folded) / WORD_LENGTH) if total else 0.0
 
         return weigh
 
@@ -97,13 +105,22 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * weight + self.offset))))
 
 
+def _not_covered(hits: list[tuple], spans: list[tuple]) -> Iterator[tuple]:
+    """Those of ``hits`` that lie within none of ``spans``; both start with (start, end)."""
+    spans, i, reach = sorted(spans), 0, -1
+    for hit in sorted(hits):
+        while i < len(spans) and spans[i][0] <= hit[0]:
+            reach, i = max(reach, spans[i][1]), i + 1
+        if hit[1] > reach:
+            yield hit
+
+
 def fit_lexicon(
     labelled: DataFrame,
     text_col: str = "text",
     label_col: str = "toxic",
     id_col: str = "doc_id",
     sample_texts: int = 20_000,
-    terms: int = 2_000,
     exceptions: Iterable[str] = (),
 ) -> Lexicon:
     """Learns a lexicon from at most ``sample_texts`` distinct labelled texts.
@@ -128,7 +145,7 @@ def fit_lexicon(
         marking = counted.filter(_evidence(F.col("toxic"), F.col("other"), share) >= LEAST_EVIDENCE).collect()
         toxic, other = ({r["term"]: r[c] for r in marking} for c in ("toxic", "other"))
         weights = {t: math.log((n + 0.5) * scale / (other[t] + 0.5)) for t, n in toxic.items()}
-        lexicon = Lexicon(_families(toxic, weights, terms), list(exceptions))
+        lexicon = Lexicon(_families(toxic, weights), list(exceptions))
         lexicon.exceptions += _innocent_words(sample, lexicon)
         _calibrate(sample, lexicon)
         return lexicon
@@ -170,7 +187,7 @@ def _texts_with(sample: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
-def _families(toxic: dict[str, int], weights: dict[str, float], most: int) -> dict[str, float]:
+def _families(toxic: dict[str, int], weights: dict[str, float]) -> dict[str, float]:
     """One term for each family of words: the longest beginning that nearly all of them share."""
 
     def shortest(term: str) -> int:
@@ -181,8 +198,6 @@ def _families(toxic: dict[str, int], weights: dict[str, float], most: int) -> di
     for term in sorted(toxic, key=lambda t: (-toxic[t], t)):
         if term not in longer and not any(term[:n] in chosen for n in range(shortest(term), len(term))):
             chosen[term] = weights[term]
-        if len(chosen) == most:
-            break
     return chosen
 
 
