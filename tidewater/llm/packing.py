@@ -5,7 +5,8 @@ kept back until there are :data:`HELD_REMAINDERS`, then packed: a bitset
 dynamic programme over the lengths still held finds the multiset of lengths
 that fills a window closest to its capacity, and back-tracking gives how often
 it takes each length.  Pieces of windows that would stay clearly short are held
-for the next round; at a task's end they are cut to fill whole windows.
+for the next round; if too many are held, and at a task's end, they are cut to
+fill whole windows.  So a task never holds more than a fixed number of pieces.
 
 Each task packs the documents it reads, so nothing is shuffled and no statistic
 has to be gathered first.  A task leaves only its last window clearly short.
@@ -119,11 +120,17 @@ def pack_documents(
                 else:
                     yield pieces
             held.clear()
-            if last:
-                yield from _cut_to_fill(short, width)
-            else:
-                for piece in short:
-                    held[len(piece[-1]) // ID_BYTES].append(piece)
+            if last or len(short) > HELD_REMAINDERS // 2:
+                # Lengths that fit no window well are cut; only a task's last window stays open.
+                filled = _cut_to_fill(short, width)
+                short = []
+                for pieces in filled:
+                    if last or sum(len(p[-1]) for p in pieces) == width:
+                        yield pieces
+                    else:
+                        short = pieces
+            for piece in short:
+                held[len(piece[-1]) // ID_BYTES].append(piece)
 
         def placed(pieces: list[tuple]) -> Iterator[tuple]:
             offset = 0
@@ -146,7 +153,7 @@ def pack_documents(
                 if whole < len(ids):
                     held[(len(ids) - whole) // ID_BYTES].append((doc, whole // ID_BYTES, total, ids[whole:]))
                     remainders += 1
-                if remainders == HELD_REMAINDERS:
+                if remainders >= HELD_REMAINDERS:
                     for pieces in windows(last=False):
                         out += placed(pieces)
                         sequence += 1
