@@ -1,13 +1,18 @@
 """Text operators against brute force, the tokenizer library and odd rows."""
 
+import math
 import re
+import time
+from collections import Counter
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, licenses, privacy, simhash, toxicity
+from tidewater.llm import language, licenses, packing, privacy, simhash, toxicity
 from tidewater.llm.bpe import Codec, codec, decode_ids, default_tokenizer, encode_texts
 from tidewater.llm.packing import pack_documents, pack_lengths
 from tidewater.llm.sampling import bounded_sample
@@ -125,6 +130,27 @@ def test_packing_keeps_every_id_once(docs, no_docs):
 
 def test_windows_are_filled_as_far_as_possible():
     assert list(pack_lengths({7: 1, 5: 2, 3: 1, 2: 2}, 10)) == [[7, 3], [5, 5], [2, 2]]
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        lengths = rng.integers(1, 30, rng.integers(1, 9)).tolist()
+        first = next(pack_lengths({n: lengths.count(n) for n in lengths}, 40))
+        others = list(lengths)
+        others.remove(max(lengths))
+        sums = {max(lengths) + sum(some) for size in range(len(lengths)) for some in combinations(others, size)}
+        assert sum(first) == max(s for s in sums if s <= 40)
+
+
+def test_lengths_that_fit_no_window_are_not_hoarded(spark, monkeypatch):
+    monkeypatch.setattr(packing, "HELD_REMAINDERS", 64)
+    # Texts of 150 ids leave a window of 256 clearly short, and no two share one.
+    rows = spark.createDataFrame([(i, "a " * 149) for i in range(1000)], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(rows, default_tokenizer(), capacity=256).collect()
+    first = {p["doc_id"]: i for i, p in reversed(list(enumerate(pieces)))}
+    assert all(i < 3 * (doc + 64) for doc, i in first.items())
+    lengths = Counter()
+    for p in pieces:
+        lengths[p["sequence_id"]] += p["length"]
+    assert sum(lengths.values()) == 150_000 and sum(n < 256 for n in lengths.values()) <= 1
 
 
 def test_toxicity(spark, docs):
@@ -136,10 +162,30 @@ def test_toxicity(spark, docs):
     texts = ["Grobianer!", "gr0b1an", "grоbian", "unser supergrobian", "grobianische kunst", "", None]
     scored = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in texts], "text string"), lexicon)
     assert [r["toxicity"] >= 0.3 for r in scored.collect()] == [True, True, True, False, False, False, False]
+    # One spelling may be a term and, as a whole word, an exception; other words that begin like it still count.
+    weigh = toxicity.Lexicon({"grob": 1.0}, ["grob"]).matcher()
+    assert weigh("grobian") > 0 and weigh("ein grobianer, grob") > 0 and weigh("GROB!") == 0 and weigh("ｇｒοbheit") > 0
     none = toxicity.fit_lexicon(labelled.limit(0))
     assert toxicity.score_toxicity(docs, none).filter("toxicity >= 0.3").isEmpty()
 
 
+def test_matches_equal_a_plain_search():
+    rng = np.random.default_rng(10)
+    words = ["ab", "abba", "abbas", "babb", "bb", "aabb"]
+    for _ in range(500):
+        terms = {w: 1.0 for w in rng.choice(words, 3)}
+        excuses = rng.choice(words, 2).tolist()
+        text = " ".join("".join(rng.choice(list("ab"), rng.integers(1, 7))) + "s" * rng.integers(0, 2) for _ in range(8))
+        want = sum(
+            word == term or len(term) >= toxicity.SHORTEST_TERM
+            for word in text.split()
+            if word not in excuses
+            for term in terms
+            if word.startswith(term)
+        )
+        assert toxicity.Lexicon(terms, excuses).matcher()(text) == pytest.approx(want / (1 + len(text) / toxicity.WORD_LENGTH) ** 0.5)
+
+
 def test_rare_short_and_unspaced_insults(spark):
     # Made-up insults: "grobian", "dux" and "壞蛋" are each in 15 of 1,000 toxic texts, "schurke" in all others.
     rare = {0: "du grobian", 1: "du dux", 2: "他是壞蛋"}
@@ -161,7 +207,7 @@ def test_languages(spark, docs):
     rows = [(i, text, lang) for i in range(20) for lang, text in samples.items()]
     train = spark.createDataFrame([*rows, (0, None, "fr"), (0, "x", None)], "doc_id long, text string, lang string")
     model = language.fit_languages(train, language.default_vocabulary())
-    texts = ["Die Hunde schlafen", "The cats", "", None, "123 !?", "ü" * 500]
+    texts = ["Die Hunde schlafen", "The cats", "", None, "123 !? ½ ² ①", "ü" * 500]
     got = language.identify_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
     assert [r["lang_pred"] for r in got[:5]] == ["de", "en", "und", "und", "und"]
     assert all(0 <= r["lang_score"] <= 1 for r in got)
@@ -175,6 +221,23 @@ def test_word_score_sums_all_segmentations():
     assert np.exp(model.word_scores(["ab"])[0, 0]) == pytest.approx(want)
 
 
+def test_random_words_equal_exact_sums():
+    rng = np.random.default_rng(11)
+    known = sorted(language.vocabulary_pieces(language.default_vocabulary()))
+    chances = {p: tuple(rng.uniform(1e-6, 1e-2, 2)) for p in known}
+    model = language.LanguageModel(["x", "y"], chances)
+    words = ["".join(rng.choice(known, n)).replace(language.WORD_START, "") + "ßж"[n % 2] for n in (1, 2, 3, 5, 30, 200)]
+    for word, scores in zip(words, model.word_scores(words)):
+        marked = language.WORD_START + word
+        for i in range(2):
+            sums = [Fraction(1)]
+            for end in range(1, len(marked) + 1):
+                pieces = ((start, marked[start:end]) for start in range(max(0, end - model.longest), end))
+                unseen = (language.UNSEEN,) * 2
+                sums.append(sum(sums[s] * Fraction(chances.get(p, unseen if len(p) == 1 else (0, 0))[i]) for s, p in pieces))
+            assert scores[i] == pytest.approx(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+
+
 def test_licenses(spark, docs, no_docs):
     texts = [
         "Released under the MIT License.",
@@ -229,6 +292,36 @@ def test_surrogates(spark, docs, no_docs):
     assert privacy.pseudonymise(docs, b"key").count() == len(TEXTS) and privacy.pseudonymise(no_docs, b"key").isEmpty()
 
 
+def test_names_keep_their_person():
+    def replaced(text):
+        parts, at = [], 0
+        for m in privacy.find_mentions(text):
+            parts += text[at : m.start], privacy.surrogate(b"key", m.kind, m.value)
+            at = m.end
+        return "".join([*parts, text[at:]])
+
+    # Made-up people.
+    words = replaced("Jennifer Smith met Dr. William Brown. Smith left, Jennifer Smith said. Brown stayed.").replace(".", "").split()
+    assert not {"Jennifer", "Smith", "William", "Brown"} & set(words)
+    assert words[0] == words[8] and words[1] == words[6] == words[9].rstrip(",") and words[5] == words[11]
+    for text in ("Anna went home", "the Dr. said", "+1500 points", "number 4401478003071228", "v1.2.3.4.5"):
+        assert replaced(text) == text
+    assert not any(replaced(f"card {n}").endswith(n) for n in ("4401478003071227", "4401 4780 0307 1227"))
+
+
+def test_surrogates_of_a_full_range_are_still_found(spark):
+    entities = spark.createDataFrame([("other", str(i)) for i in range(10)], "kind string, value string")
+    rows = privacy.draw_surrogates(entities, b"key").collect()
+    assert len({r["surrogate"] for r in rows} - {str(i) for i in range(10)}) == 10
+
+
+@pytest.mark.parametrize("text", ["a." * 50_000 + "@ 1", "1." * 50_000, "Dr. " * 50_000, "Anna " * 50_000])
+def test_long_texts_take_linear_time(text):
+    start = time.process_time()
+    list(privacy.find_mentions(text))
+    assert time.process_time() - start < 3
+
+
 def test_surrogates_never_collide(spark):
     # Three-digit numbers: so few that first draws surely collide.
     entities = spark.createDataFrame([("other", f"{i:03}") for i in range(0, 1000, 4)], "kind string, value string")

@@ -3,8 +3,11 @@
 A surrogate is drawn from a keyed hash of the entity, so equal entities get
 equal surrogates in all texts, whatever format each mention has.  Surrogates of
 all distinct entities are checked against each other and against the entities
-themselves; those that collide are drawn again.  Personal names keep their
-gender and script.
+themselves; those that collide are drawn again.
+
+A personal name is found by a known given name or a title before it.  Its words
+are replaced one by one, so later mentions of a given or family name alone still
+refer to the same person.  Given names keep their gender, all names their script.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +26,12 @@ from tidewater.llm.rows import add_columns
 
 # Given names by script and gender; detection and surrogates use the same lists.
 GIVEN_NAMES = {
-    "latin female": "Anna Emma Maria Laura Sofia Julia Sarah Elena Clara Alice Nora Lucia Emily Hannah Camille Ines",
-    "latin male": "John Peter Paul Thomas Michael David Daniel Lukas Hugo Oscar James Robert Martin Felix Louis Carlos",
+    "latin female": "Anna Emma Maria Laura Sofia Julia Sarah Elena Clara Alice Nora Lucia Emily Hannah Camille Ines "
+    "Jennifer Elizabeth Patricia Linda Barbara Susan Jessica Karen Lisa Nancy Margaret Sandra Ashley Olivia Charlotte Amelia "
+    "Katharina Petra Monika Sabine Ursula Claudia Stefanie Marie Sophie Isabelle Nathalie Carmen Pilar Dolores Marta Ana",
+    "latin male": "John Peter Paul Thomas Michael David Daniel Lukas Hugo Oscar James Robert Martin Felix Louis Carlos "
+    "William Richard Joseph Charles Christopher Matthew Anthony Steven Andrew Joshua Kenneth George Kevin Brian Edward Henry "
+    "Hans Klaus Wolfgang Stefan Andreas Jürgen Pierre Jean François Philippe Nicolas Antonio José Manuel Francisco Javier",
     "cyrillic female": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана",
     "cyrillic male": "Иван Пётр Сергей Алексей Дмитрий Андрей Николай Михаил",
     "greek female": "Μαρία Ελένη Άννα Σοφία Ειρήνη Κατερίνα",
@@ -35,20 +43,26 @@ SYLLABLES = {
     "greek": "βα βε βο δα δε δο κα κε κο λα λε λο μα με μο να νε νο ρα ρε ρο σα σε σο τα τε το".split(),
 }
 _GROUP_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names.split()}
+TITLES = "Dr Prof Mr Mrs Ms Herr Frau Monsieur Madame Mme Señor Señora Sra"
 
 PATTERNS = {
-    "email": r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)[\w+/.-]{8,}",
-    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
+    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": r"(?<![\w+-])(?:\d{4}(?P<gap>[ -]?)(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{5})|\d{13,19})(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
 }
 MARKED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Every entity but a name has one of these.
 MARKS = re.compile(r"[@\d]|(?i:token|secret|passw|key)")
-NAME = re.compile(r"\b(" + "|".join(_GROUP_OF) + r") ([^\W\d_]\w+)")
+WORD = re.compile(r"[^\W\d_]+")
+NAME = re.compile(rf"\b(?:(?:{'|'.join(TITLES.split())})\.? (?=([\w-]+(?: [\w-]+)?))|(?:\w+-)?(?:{'|'.join(_GROUP_OF)}) (?=([\w-]+)))")
+# No phone number has fewer digits.
+PHONE_DIGITS = 7
+# From this draw on, surrogates get longer, so that some are always free.
+SCARCE = 8
 ASSIGNMENT = re.compile(r"^.*?[=:]\s*[\"']?", re.S)
 DIGIT_KINDS = ("ip", "social", "card", "phone")
 
@@ -72,10 +86,12 @@ def find_mentions(text: str | None) -> Iterator[Mention]:
             kind, start, end = match.lastgroup, match.start(), match.end()
             if kind == "secret":
                 start += ASSIGNMENT.match(match[0]).end()
-            found.append(Mention(start, end, kind, _common_form(kind, text[start:end])))
-    for match in NAME.finditer(text):
-        if match[2][0].isupper():
-            found.append(Mention(match.start(), match.end(), f"name {_GROUP_OF[match[1]]}", match[0]))
+            value = _common_form(kind, text[start:end])
+            if kind == "card" and not _luhn(value) or kind == "phone" and len(value) < PHONE_DIGITS:
+                continue
+            found.append(Mention(start, end, kind, value))
+    if names := _names(text):
+        found += [Mention(m.start(), m.end(), names[m[0]], m[0]) for m in WORD.finditer(text) if m[0] in names]
     end = 0
     for mention in sorted(found, key=lambda m: m.start):
         if mention.start >= end:
@@ -83,6 +99,23 @@ def find_mentions(text: str | None) -> Iterator[Mention]:
             end = mention.end
 
 
+def _names(text: str) -> dict[str, str]:
+    """The words of personal names in ``text`` with their kinds."""
+    found = {}
+    for match in NAME.finditer(text):
+        titled, family = match.groups()
+        words = WORD.findall(titled or match[0] + family)
+        # After a title, one capitalised word is a name, and so is a second.
+        capitalised = list(takewhile(lambda word: word[0].isupper() and len(word) > 1, words))
+        if len(capitalised) > (0 if titled else 1):
+            found |= {word: f"given {_GROUP_OF[word]}" if word in _GROUP_OF else f"family {_script(word)}" for word in capitalised}
+    return found
+
+
+def _script(word: str) -> str:
+    return "greek" if "Ͱ" <= word[0] <= "Ͽ" else "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "latin"
+
+
 def _common_form(kind: str, mention: str) -> str:
     if kind == "email":
         return mention.lower()
@@ -120,11 +153,16 @@ class Draw:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity, in the common form of its kind."""
     draw = Draw(key, kind, value, attempt)
-    if kind.startswith("name "):
-        _, script, gender = kind.split()
-        names, syllables = GIVEN_NAMES[f"{script} {gender}"].split(), SYLLABLES[script]
-        family = "".join(syllables[draw.below(len(syllables))] for _ in range(4))
-        return f"{names[draw.below(len(names))]} {family.capitalize()}"
+    if kind.startswith("given "):
+        # A keyed order of the names: each is replaced by the next, so no two share a surrogate.
+        names = sorted(GIVEN_NAMES[kind[6:]].split(), key=lambda name: hashlib.blake2b(name.encode(), key=key).digest())
+        return names[(names.index(value) + 1) % len(names)]
+    if kind.startswith("family "):
+        syllables = SYLLABLES[kind[7:]]
+        return "".join(syllables[draw.below(len(syllables))] for _ in range(4 + attempt // SCARCE)).capitalize()
+    if attempt >= SCARCE:
+        more = draw.like("0" * (attempt - SCARCE + 1))
+        return more + surrogate(key, kind, value) if kind == "email" else surrogate(key, kind, value) + more
     if kind == "email":
         local, _, domain = value.partition("@")
         return f"{draw.like(local)}@{draw.like(domain.split('.')[0])}.example.{'org' if domain.endswith('.org') else 'com'}"
@@ -135,9 +173,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return value[:2] + draw.like(value[2:])
     if kind == "card":
         drawn = value[0] + draw.like(value[1:-1])
-        # A number with a valid check digit gets one with a valid check digit.
-        check = next(str(d) for d in range(10) if _luhn(drawn + str(d)))
-        return drawn + (check if _luhn(value) else str((int(check) + 1 + draw.below(9)) % 10))
+        return drawn + next(str(d) for d in range(10) if _luhn(drawn + str(d)))
     if kind == "phone":
         # Codes never start with 0 or 1, so higher digits stay higher; a country code of one digit is kept.
         kept = 1 if len(value) == 11 else 0
@@ -154,15 +190,16 @@ def _formatted(kind: str, mention: str, replacement: str) -> str:
     """``replacement`` in the format of ``mention``: its separators and letter case."""
     if kind in ("social", "card", "phone", "iban"):
         characters = iter(replacement)
-        return "".join(next(characters, "") if c.isalnum() else c for c in mention)
+        return "".join([*(next(characters, "") if c.isalnum() else c for c in mention), *characters])
     return replacement.upper() if kind == "email" and mention.isupper() else replacement
 
 
 def draw_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """``(kind, value, surrogate)`` for distinct ``(kind, value)``; all surrogates of a kind differ.
+    """``(kind, value, surrogate, attempt)`` for distinct ``(kind, value)``; all surrogates of a kind differ.
 
     An entity whose surrogate is another entity, or also the surrogate of a
-    smaller one, draws again until no collision is left.
+    smaller one, draws again until no collision is left.  ``attempt`` counts
+    its further draws.
     """
 
     def drawn(rows: DataFrame) -> DataFrame:
@@ -190,7 +227,7 @@ def draw_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         lost = current.join(clashing, ["kind", "surrogate"]).filter("value <> owner").select("kind", "value", F.lit(1).alias("again"))
         lost = materialize(lost, "collisions")
         if lost.isEmpty():
-            return current.select("kind", "value", "surrogate")
+            return current.select("kind", "value", "surrogate", "attempt")
         again = current.join(lost, ["kind", "value"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0)))
         current = drawn(again.select("kind", "value", "attempt"))
 
@@ -212,10 +249,14 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     found = add_columns(texts, "_text", "entities array<struct<kind: string, value: string>>", find)
     mentions = materialize(found.select("_id", F.explode("entities").alias("e")).select("_id", "e.*"), "mentions")
-    surrogates = draw_surrogates(mentions.select("kind", "value").distinct(), key)
+    # Given names never collide.  Of the others, only the few surrogates drawn again have to reach their texts:
+    # first draws depend on nothing but the key and the entity.
+    drawn = draw_surrogates(mentions.filter("kind not like 'given %'").select("kind", "value").distinct(), key)
+    again = materialize(drawn.filter("attempt > 0").select("kind", "value", "surrogate"), "drawn-again")
     # An entity is replaced alike wherever it stands, so rows that share an id can share its list.
-    known = mentions.join(surrogates, ["kind", "value"]).groupBy("_id").agg(
-        F.collect_set(F.struct("kind", "value", "surrogate")).alias("_known")
+    known = materialize(
+        mentions.join(again, ["kind", "value"]).groupBy("_id").agg(F.collect_set(F.struct("kind", "value", "surrogate")).alias("_known")),
+        "known-surrogates",
     )
     joined = docs.withColumn("_order", F.col(id_col)).join(known, F.col("_order").eqNullSafe(F.col("_id")), "left").drop("_order", "_id")
     paired = joined.withColumn("_pair", F.struct(F.col(text_col).alias("text"), "_known")).drop("_known")
@@ -223,12 +264,13 @@ def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col:
     def replace():
         def rewrite(pair: dict) -> tuple[str | None, int]:
             text, known = pair["text"], pair["_known"]
-            if not known or text is None:
+            if text is None:
                 return text, 0
-            table = {(e["kind"], e["value"]): e["surrogate"] for e in known}
+            table = {(e["kind"], e["value"]): e["surrogate"] for e in known or []}
             parts, at, n = [], 0, 0
             for m in find_mentions(text):
-                parts += text[at : m.start], _formatted(m.kind, text[m.start : m.end], table[m.kind, m.value])
+                replacement = table.get((m.kind, m.value)) or surrogate(key, m.kind, m.value)
+                parts += text[at : m.start], _formatted(m.kind, text[m.start : m.end], replacement)
                 at, n = m.end, n + 1
             return "".join([*parts, text[at:]]), n
 
