@@ -109,3 +109,15 @@ def test_sql_view_answers_match_dataframe_answers(spark, test_data_dir, folder):
     assert {r["question"] for r in rows} == {
         "peak_day", "average_close", "volume_range", "days_closing_below", "high_volume_correlation", "yearly_high"
     }
+
+
+def test_constant_columns_have_no_correlation_in_any_partitions(spark):
+    # 0.1 and 78.61 are no exact binary fractions, so merged partial sums differ in their last digits.
+    rows = [(f"{c}", D(2020, 1, 1) + dt.timedelta(i), c, 1.0, i) for c in (0.1, 78.61, 1e9 / 3) for i in range(101)]
+    rows += [("volume", D(2020, 1, 1) + dt.timedelta(i), 0.1 * i, 1.0, 7) for i in range(101)]
+    rows += [("unmatched", D(2020, 1, 1), 1.0, 1.0, 1), ("unmatched", D(2020, 1, 2), 1.0, 1.0, 2), ("unmatched", D(2020, 1, 3), 2.0, 1.0, None)]
+    for parts in (1, 3, 7):
+        df = quotes(spark, rows).repartition(parts)
+        assert set(one(ops.high_volume_correlation(df), "corr")) == {None}
+        assert set(one(ops.quote_summary(df), "corr")) == {None}
+        assert set(one(query_quotes(df, QUOTE_QUESTIONS["high_volume_correlation"]), "corr")) == {None}

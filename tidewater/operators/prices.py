@@ -31,8 +31,14 @@ def peak_day_columns() -> dict[str, Column]:
 
 def correlation(x: str, y: str) -> Column:
     """Pearson correlation over rows where both are non-null; null for fewer
-    than two rows or a constant column (never NaN, never an ANSI error)."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    than two rows or a constant column (never NaN, never an ANSI error).
+
+    Merged partial sums can leave a constant column a tiny variance, so its
+    smallest and largest value tell whether it is constant.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    vary = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (F.col(x), F.col(y))]
+    return F.when(vary[0] & vary[1], F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def peak_day(quotes: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def high_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.high_volume_correlation(quotes(spark, data_dir))
 
 
-_CORR = """CASE WHEN regr_sxx(Volume, High) * regr_syy(Volume, High) > 0
+_BOTH = "FILTER (WHERE High IS NOT NULL AND Volume IS NOT NULL)"
+_CORR = f"""CASE WHEN min(High) {_BOTH} < max(High) {_BOTH} AND min(Volume) {_BOTH} < max(Volume) {_BOTH}
      THEN regr_sxy(Volume, High) / sqrt(regr_sxx(Volume, High) * regr_syy(Volume, High)) END"""
 
 HIGH_VOLUME_CORRELATION_SQL = f"SELECT Symbol, {_CORR} AS corr FROM daily_quotes GROUP BY Symbol"
@@ -124,8 +125,10 @@ QUOTE_QUESTIONS = {
     "days_closing_below": """
         SELECT Symbol, count_if(Close < 60) AS days FROM stock GROUP BY Symbol""",
     "high_volume_correlation": """
-        SELECT Symbol, try_divide(regr_sxy(Volume, High),
-                                  sqrt(regr_sxx(Volume, High) * regr_syy(Volume, High))) AS corr
+        SELECT Symbol, CASE WHEN count(DISTINCT High) FILTER (WHERE Volume IS NOT NULL) > 1
+                             AND count(DISTINCT Volume) FILTER (WHERE High IS NOT NULL) > 1
+                            THEN try_divide(regr_sxy(Volume, High),
+                                            sqrt(regr_sxx(Volume, High) * regr_syy(Volume, High))) END AS corr
         FROM stock GROUP BY Symbol""",
     "yearly_high": """
         SELECT Symbol, year(Date) AS year, max(High) AS High FROM stock GROUP BY Symbol, year""",
