@@ -86,15 +86,35 @@ def test_joins_split_a_hub(spark, early_splits):
     # Of 61,000 links, 60,000 end in vertex 0.
     ids = spark.range(1, 61_001, numPartitions=12)
     links = ids.select(F.col("id").alias("u"), F.when(F.col("id") <= 60_000, 0).otherwise(F.col("id") - 1).alias("v"))
-    # The same with the hub as the larger end.
-    upward = links.select((-F.col("v")).alias("u"), (-F.col("u")).alias("v"))
+    targets = ops._merge_targets(links, 0)
     edges = links.select(F.col("u").cast("string").alias("src"), F.col("v").cast("string").alias("dst"))
     vertices = spark.range(0, 61_001).select(F.col("id").cast("string").alias("id"))
-    for joined in (ops._large_star(links), ops._small_star(upward), ops.known_edges(vertices, edges, "dst")):
+    for joined in (links.join(targets.withColumnRenamed("id", "v"), "v"), ops.known_edges(vertices, edges, "dst")):
         joins = joins_of(joined)
         assert joins and all("skew=true" in j for j in joins)
 
 
+@pytest.mark.parametrize("at_once", [0, 100, ops.LINKS_PER_TASK])
+def test_links_shrink_and_give_the_same_components(spark, monkeypatch, at_once):
+    # A path in order, one in no order, a hub, small groups and repeated links.
+    path = [(i, i + 1) for i in range(1500)]
+    mixed = [(10_000 + i * 7919 % 1500, 10_000 + (i + 1) * 7919 % 1500) for i in range(1499)]
+    hub = [(20_000, 20_000 + i) for i in range(1, 900)]
+    small = [(30_000 + i, 30_000 + i - i % 4) for i in range(400)]
+    want = {**{i: 0 for i in range(1, 1501)}, **{10_000 + i: 10_000 for i in range(1, 1500)}}
+    want |= {20_000 + i: 20_000 for i in range(1, 900)} | {30_000 + i: 30_000 + i - i % 4 for i in range(400) if i % 4}
+    sizes = []
+    merged = ops._merged
+    monkeypatch.setattr(ops, "LINKS_PER_TASK", at_once)
+    monkeypatch.setattr(ops, "_merged", lambda links, targets: sizes.append(links.count()) or merged(links, targets))
+    links = spark.createDataFrame(path + mixed + hub + small + hub[:5], "u long, v long").unionByName(
+        spark.createDataFrame([(None, 5), (7, None), (3, 3)], "u long, v long")
+    )
+    stars = ops.star_links(links).collect()
+    assert len(stars) == len(want) and {r["u"]: r["v"] for r in stars} == want
+    assert all(later < 0.8 * earlier for earlier, later in zip(sizes, sizes[1:]))
+
+
 def test_components_text_order_and_no_edges(spark):
     v = parse_vertices(lines(spark, ["9\tnine", "10\tten", "100"]))
     e = parse_edges(lines(spark, ["9\t10"]))

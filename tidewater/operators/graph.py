@@ -7,14 +7,20 @@ except in components, which only follow edges between known vertices.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.config import materialize, new_work_dir, remove_own_folder
 from tidewater.operators.ranking import top_k
 
+# So many links at most are joined by one task; they take about 100 MB there.
+LINKS_PER_TASK = 250_000
+
+
 class Graph(NamedTuple):
     """A directed multigraph: ``vertices (id, title)`` and ``edges (src, dst)``."""
 
@@ -100,53 +106,28 @@ def _undirected_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
-    """``(u, m)``: every node with its smallest neighbour.
-
-    The node comes back as an aggregate of itself, so a join on it does not
-    inherit the grouping's partitioning: both join sides are shuffled afresh
-    and adaptive execution can split the partition of a hub.
-    """
-    return pairs.groupBy("u").agg(F.min("v").alias("m"), F.max("u").alias("_u")).select(
-        F.col("_u").alias("u"), "m"
-    )
-
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Links every neighbour larger than a node to the node's smallest neighbour (or itself)."""
-    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    # Repeated links are left in: the small star that follows groups by node
-    # and removes them in its own distinct.
-    return (
-        both.join(_smallest_neighbour(both), "u")
-        .filter(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
-    )
 
+def _merge_targets(pairs: DataFrame, turn: int) -> DataFrame:
+    """``(id, target)``: each node with the node it merges into, among its neighbours and itself.
 
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Links a node and its smaller neighbours to the smallest of them."""
-    smallest = _smallest_neighbour(pairs)
-    linked = pairs.join(smallest, "u").select(
-        F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v")
-    )
-    own = smallest.select("u", F.col("m").alias("v"))
-    return linked.unionByName(own).filter(F.col("u") != F.col("v")).distinct()
+    All nodes are put in a random order, new in each round, and merge into the
+    first node they can.  The node comes back as an aggregate of itself, so a
+    join on it does not inherit the grouping's partitioning: both join sides
+    are shuffled afresh and adaptive execution can split the partition of a hub.
+    """
+    own, other = (F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("place"), F.col(c).alias("node")) for c in ("u", "v"))
+    first = F.min(F.least(own, other))["node"]
+    return _both_ways(pairs).groupBy("u").agg(F.max("u").alias("id"), first.alias("target")).select("id", "target")
 
 
-def _is_star_forest(pairs: DataFrame) -> bool:
-    """True when every node links to at most one smaller node and no linked-to
-    node links onward: each component is then a star around its smallest id."""
-    ends = pairs.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("u").alias("x"), F.lit(1).alias("out"), F.lit(0).alias("inc")),
-                F.struct(F.col("v").alias("x"), F.lit(0).alias("out"), F.lit(1).alias("inc")),
-            )
-        ).alias("e")
-    ).select("e.*")
-    per_node = ends.groupBy("x").agg(F.sum("out").alias("out"), F.sum("inc").alias("inc"))
-    return per_node.filter((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))).isEmpty()
+def _merged(pairs: DataFrame, targets: DataFrame) -> DataFrame:
+    """``pairs`` between the nodes that their ends merge into; links within a merged node are gone."""
+    for end in ("u", "v"):
+        pairs = pairs.join(targets.select(F.col("id").alias(end), F.col("target").alias(f"new_{end}")), end)
+    return _undirected_pairs(pairs.select(F.col("new_u").alias("src"), F.col("new_v").alias("dst")))
 
 
 def component_links(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
@@ -169,43 +150,64 @@ def known_edges(vertex_ids: DataFrame, edges: DataFrame, *ends: str) -> DataFram
 def star_links(pairs: DataFrame) -> DataFrame:
     """``(u, v)``: every node that is not its component's smallest, linked to that smallest node.
 
-    ``pairs (u, v)`` are undirected links of any orderable type, repeats and
+    ``pairs (u, v)`` are undirected links of numbers or texts, repeats and
     either direction allowed; a link to itself or with a null end is ignored.
 
-    Alternating large-star and small-star rounds (Kiveris et al., SoCC 2014)
-    contract every component to a star around its smallest id in
-    O(log^2 n) rounds, however long its paths.  Each round is a few
-    aggregates and equi-joins; its links are written as a Parquet table under
-    the shared checkpoint folder and read back, so lineage stays one round
-    long and a lost executor only repeats part of one round.  The previous
-    round's table, written by this run, is removed once the next one exists.
-
-    Rounds go on until the links are a star forest.  Every earlier round
-    moves some link to a smaller node, so the loop ends without a cap.
+    Each round merges every node into a neighbour (Łącki et al., *Connected
+    Components at Scale via Local Contractions*, 2018).  Links within a merged
+    node vanish, and with its last link a finished component leaves the graph.
+    So links shrink by a constant factor a round, however long a path or large
+    a hub, and all rounds together cost little more than the first.  Once no
+    more than :data:`LINKS_PER_TASK` are left, one task joins the rest.  The
+    rounds' merges are then followed back from the last to the first.
+
+    Every round is written under the shared checkpoint folder, so a lost
+    executor repeats part of one round.  Links of earlier rounds, written by
+    this run, are removed.
     """
     spark = pairs.sparkSession
     work = new_work_dir(spark, "components")
-    distinct = _undirected_pairs(pairs.select(F.col("u").alias("src"), F.col("v").alias("dst")))
-    pairs = _write_round(distinct, f"{work}/round-0")
-    previous, i = pairs.count(), 0
-    while previous:
-        i += 1
-        pairs = _write_round(_small_star(_large_star(pairs)), f"{work}/round-{i}")
-        remove_own_folder(spark, f"{work}/round-{i - 1}")
-        # A star forest is a fixed point, so its link count repeats; the full
-        # check runs only then (counting a written table is cheap), which costs
-        # at most one extra round.
-        links = pairs.count()
-        if links == previous and _is_star_forest(pairs):
-            break
-        previous = links
-    return pairs
-
-
-def _write_round(df: DataFrame, path: str) -> DataFrame:
-    """Writes one round's links to ``path`` as Parquet and reads them back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    links = write(_undirected_pairs(pairs.select(F.col("u").alias("src"), F.col("v").alias("dst"))), "links-0")
+    rounds = []
+    while links.count() > LINKS_PER_TASK:
+        i = len(rounds)
+        rounds.append(write(_merge_targets(links, i), f"targets-{i}"))
+        links = write(_merged(links, rounds[-1]), f"links-{i + 1}")
+        remove_own_folder(spark, f"{work}/links-{i}")
+    kind = links.schema["u"].dataType.simpleString()
+    roots = write(links.coalesce(1).mapInArrow(_join_all, f"id {kind}, root {kind}"), "roots")
+    if not rounds:
+        return roots.filter("id <> root").select(F.col("id").alias("u"), F.col("root").alias("v"))
+    for i, targets in reversed(list(enumerate(rounds))):
+        later = roots.select(F.col("id").alias("target"), "root")
+        roots = write(targets.join(later, "target", "left").select("id", F.coalesce("root", "target").alias("root")), f"roots-{i}")
+    smallest = write(roots.groupBy("root").agg(F.min("id").alias("v")), "smallest")
+    return roots.join(smallest, "root").filter("id <> v").select(F.col("id").alias("u"), "v")
+
+
+def _join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every end of the links ``(u, v)`` with the smallest node of its component."""
+    parent: dict = {}
+
+    def root(node):
+        while (up := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[up]
+        return node
+
+    kind = None
+    for batch in batches:
+        kind = batch.schema.field(0).type
+        for u, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            low, high = sorted((root(u), root(v)))
+            parent[high] = low
+    if parent:
+        nodes = list(parent)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array(map(root, nodes), kind)], names=["id", "root"])
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
