@@ -1,15 +1,20 @@
 """Streaming queries resumed after a stop equal their batch twins."""
 
+import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import seconds_between
 from tidewater.operators import logs as log_ops
 from tidewater.operators import sessions as sess
 from tidewater.operators import text as text_ops
 from tidewater.sources.logs import valid_requests
 from tidewater.streaming import logs as slogs
+from tidewater.streaming import sessions as live
 from tidewater.streaming import words as swords
 
 
@@ -122,23 +127,67 @@ def newest_month_first(spark, weblog, folder):
     return paths
 
 
-def test_sessions_and_ranking_do_not_depend_on_arrival_order(spark, weblog, scratch):
+def test_sessions_and_ranking_do_not_depend_on_arrival_order(spark, weblog, scratch, monkeypatch):
+    monkeypatch.setattr(live, "BATCHES_PER_TABLE", 2)
     paths = newest_month_first(spark, weblog, scratch)
     src, work = f"{scratch}/src", f"{scratch}/work"
     for path in paths:
         deliver([path], src)
-        closed = slogs.run_sessions(spark, src, f"{work}/sessions")
-        ranking = slogs.run_top_visitors(spark, src, f"{work}/ranking")
+        closed = live.run_sessions(spark, src, f"{work}/sessions")
+        ranking = live.run_top_visitors(spark, src, f"{work}/ranking")
     requests = valid_requests(spark.read.parquet(src))
     assert rows(ranking) == rows(sess.top_visitors_per_year(requests))
-    current = slogs.current_sessions(slogs.run_second_counts(spark, src, f"{work}/sessions"))
-    assert rows(current.drop("is_closed")) == rows(sess.sessionize(requests))
-    assert rows(current.filter("is_closed").drop("is_closed")) == rows(closed)
-    emitted = spark.read.parquet(f"{work}/sessions/sessions").groupBy(*closed.columns).agg(F.sum("change").alias("n"))
-    assert rows(emitted.filter("n = 1").drop("n")) == rows(closed)
+    every = sess.sessionize(requests)
+    newest = requests.agg(F.max("ts")).first()[0]
+    log = live.run_session_log(spark, src, f"{work}/sessions")
+    last, clock = log.newest()
+    assert clock == newest and last == len(paths) - 1
+    assert rows(log.sessions(last)) == rows(every.drop("duration_s"))
+    silent = every.filter(seconds_between(F.col("session_end"), F.lit(str(newest)).cast("timestamp_ntz")) >= 1800)
+    assert rows(closed) == rows(silent)
+    # What each run said about closed sessions adds up to those closed now.
+    emitted = log.changes(0, last).groupBy(*log.columns).agg(F.sum("closed").alias("n"))
+    assert rows(emitted.filter("n = 1").drop("n")) == rows(closed.drop("duration_s"))
     assert emitted.filter("n not in (0, 1)").isEmpty()
 
 
+def log_lines(requests):
+    """Made-up log lines of ``(host, time)``."""
+    stamp = "%d/%b/%Y:%H:%M:%S +0000"
+    return [("f", i, f'{h} - - [{t.strftime(stamp)}] "GET / HTTP/1.0" 200 5') for i, (h, t) in enumerate(requests)]
+
+
+@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 400)), min_size=1, max_size=25), st.integers(1, 3))
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+def test_sessions_joined_in_any_order_equal_one_cut(spark, minutes, parts):
+    start = dt.datetime(2024, 12, 31, 21)
+    requests = spark.createDataFrame([(h, start + dt.timedelta(minutes=7.5 * m)) for h, m in minutes], "host string, ts timestamp_ntz")
+    joined = None
+    for i in range(parts):
+        some = sess.sessionize(requests.filter(F.pmod(F.xxhash64("ts"), F.lit(parts)) == i)).drop("duration_s")
+        joined = live.join_sessions(some if joined is None else joined.unionByName(some), ["host"])
+    assert rows(joined) == rows(sess.sessionize(requests).drop("duration_s"))
+
+
+def test_a_run_touches_only_hosts_and_days_of_new_lines(spark, scratch):
+    first = dt.datetime(2024, 3, 1, 12)
+    old = [(f"h{i % 50}", first + dt.timedelta(days=i % 40, minutes=i % 7)) for i in range(2000)]
+    # One session lasts for four days.
+    old += [("busy", first + dt.timedelta(minutes=20 * i)) for i in range(300)]
+    late = [("h0", first + dt.timedelta(minutes=12)), ("busy", first + dt.timedelta(days=2, minutes=1))]
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    for i, requests in enumerate((old, late)):
+        spark.createDataFrame(log_lines(requests), slogs.LOG_LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/stage/{i}")
+        deliver([f"{scratch}/stage/{i}"], src)
+        log = live.run_session_log(spark, src, work)
+    changes = log.changes(1, 1).collect()
+    assert {r["host"] for r in changes} == {"h0", "busy"} and sum(r["change"] for r in changes) == 0 and len(changes) == 4
+    plan = log.sessions(1, [first.date()])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(isnull(day" in plan
+    every = spark.createDataFrame(old + late, "host string, ts timestamp_ntz")
+    assert rows(log.sessions(1)) == rows(sess.sessionize(every).drop("duration_s"))
+
+
 def test_count_tables_have_one_row_per_key(spark, weblog, scratch):
     src, work = f"{scratch}/src", f"{scratch}/work"
     for path in split_into_files(spark, weblog, scratch, 2):

@@ -57,7 +57,7 @@ def sessionize(
     # 2. pieces within one (group, day)
     in_day = Window.partitionBy(*keys, "_day").orderBy("_ts")
     pieces = (
-        per_second.withColumn("_opens", _opens(F.lag("_ts").over(in_day), F.col("_ts"), gap_s))
+        per_second.withColumn("_opens", opens_session(F.lag("_ts").over(in_day), F.col("_ts"), gap_s))
         .withColumn("_piece", F.sum("_opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_day", "_piece")
         .agg(
@@ -70,7 +70,7 @@ def sessionize(
     # 3. sessions over the group's pieces
     in_group = Window.partitionBy(*keys).orderBy("_start")
     sessions = (
-        pieces.withColumn("_opens", _opens(F.lag("_end").over(in_group), F.col("_start"), gap_s))
+        pieces.withColumn("_opens", opens_session(F.lag("_end").over(in_group), F.col("_start"), gap_s))
         .withColumn("_session", F.sum("_opens").over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_session")
         .agg(
@@ -88,7 +88,7 @@ def sessionize(
     )
 
 
-def _opens(previous_end, start, gap_s: int):
+def opens_session(previous_end, start, gap_s: int):
     """1 when a piece or request starting at ``start`` opens a new session."""
     return F.when(previous_end.isNull() | (seconds_between(previous_end, start) >= gap_s), 1).otherwise(0)
 
