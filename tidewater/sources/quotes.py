@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.csv_files import rows_by_header, value_of
+
 QUOTE_SCHEMA = T.StructType(
     [
         T.StructField("Symbol", T.StringType()),
@@ -31,35 +33,17 @@ def read_quote_csv(spark: SparkSession, path: str, symbol: str | None = None) ->
     """
     names = QUOTE_SCHEMA.names
     # One field more than there are columns, to notice a header that is too long.
-    fields = [f"_{i}" for i in range(len(names) + 1)]
-    schema = ", ".join(f"{f} string" for f in [*fields, "Symbol"])
-    lines = spark.read.schema(schema).csv(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.array(*fields).alias("values"),
-        F.col("Symbol").alias("folder_symbol"),
-    )
-    headers = (
-        lines.filter("start = 0")
-        .withColumn("at", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("values", "at").alias("header"))
-    )
+    lines = rows_by_header(spark, path, len(names) + 1, "Symbol string").withColumnRenamed("Symbol", "folder_symbol")
     named = F.filter("header", lambda name: name.isNotNull())
     expected = [F.array(*map(F.lit, sorted(n))) for n in (names, names[1:])]
     fits = F.array_sort(named).isin(*expected)
     problem = F.concat(F.lit("unexpected columns "), F.array_join(named, ","), F.lit(" in "), F.col("file"))
-    rows = lines.join(headers, "file").filter(~F.col("values").eqNullSafe(F.col("header"))).withColumn(
-        "values", F.when(fits, F.col("values")).otherwise(F.raise_error(problem))
-    )
-
-    def value(name: str):
-        return F.get("values", (F.array_position("header", F.lit(name)) - 1).cast("int"))
+    rows = lines.withColumn("values", F.when(fits, F.col("values")).otherwise(F.raise_error(problem)))
 
     given = F.coalesce("folder_symbol", F.lit(symbol))
-    own = F.when(F.array_contains(named, "Symbol"), value("Symbol")).otherwise(given)
+    own = F.when(F.array_contains(named, "Symbol"), value_of("Symbol")).otherwise(given)
     return rows.select(
-        own.alias("Symbol"), *[value(f.name).try_cast(f.dataType).alias(f.name) for f in QUOTE_SCHEMA.fields[1:]]
+        own.alias("Symbol"), *[value_of(f.name).try_cast(f.dataType).alias(f.name) for f in QUOTE_SCHEMA.fields[1:]]
     )
 
 
