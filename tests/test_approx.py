@@ -1,10 +1,13 @@
 """Approximate queries stay within their stated error of the exact answer."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.sketches import day_block_sketches, distinct_in_periods, heavy_hitters
 from tidewater.plans import text, weblog
 
 
@@ -45,3 +48,41 @@ def test_frequent_words_bounds(spark, test_data_dir, folder):
     assert must <= set(got)
     assert all(counts[w] >= 0.0009 * total for w in got)
     assert all(abs(got[w] - counts[w]) <= 0.01 * counts[w] for w in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hosts_of_periods_within_2_percent(spark, test_data_dir, folder):
+    path = os.path.join(test_data_dir, folder)
+    visits = weblog.visit_days(spark, path).filter("host is not null").toPandas()
+    got = weblog.period_unique_hosts_approx(spark, path).collect()
+    assert {r["last_day"] for r in got} == set(visits["day"]) and len(got) == visits["day"].nunique()
+    for r in random.Random(1).sample(got, 40):
+        exact = visits[(visits["day"] >= r["first_day"]) & (visits["day"] <= r["last_day"])]["host"].nunique()
+        assert (r["last_day"] - r["first_day"]).days == 29 and abs(r["hosts"] - exact) <= 0.02 * exact
+
+
+def test_any_periods_are_put_together_from_stored_blocks(spark):
+    # Host n comes on day n alone, so a period has as many hosts as days with a request.
+    first = dt.date(1969, 11, 3)
+    days = [first + dt.timedelta(i) for i in range(0, 9000) if i % 10]
+    rows = spark.createDataFrame([(str(d), d) for d in days], "host string, day date")
+    blocks = day_block_sketches(rows, F.col("day"), "host").cache()
+    rng = random.Random(2)
+    periods = {tuple(sorted(first + dt.timedelta(rng.randrange(-50, 9050)) for _ in range(2))) for _ in range(60)}
+    periods |= {(days[0], days[0]), (first, first), (first - dt.timedelta(9), first + dt.timedelta(9100))}
+    got = distinct_in_periods(blocks, spark.createDataFrame(list(periods), "first_day date, last_day date"), "hosts").collect()
+    assert {(r["first_day"], r["last_day"]) for r in got} == periods and len(got) == len(periods)
+    for r in got:
+        exact = sum(r["first_day"] <= d <= r["last_day"] for d in days)
+        assert abs(r["hosts"] - exact) <= 0.02 * exact
+
+
+def test_heavy_hitters_of_skewed_words(spark):
+    # Rare words come first and outnumber the frequent ones; "edge" just reaches the share, "below" does not.
+    rare = [f"r{i}" for i in range(60_000)]
+    words = rare + ["top"] * 30_000 + ["edge"] * 100 + ["below"] * 99 + rare[:9_801]
+    tokens = spark.createDataFrame([(w,) for w in words], "word string").repartition(5)
+    assert {tuple(r) for r in heavy_hitters(tokens, 0.001).collect()} == {("top", 30_000.0), ("edge", 100.0)}
+    assert heavy_hitters(tokens.limit(0)).isEmpty()
+    with pytest.raises(ValueError):
+        heavy_hitters(tokens, 1e-6)

@@ -178,3 +178,13 @@ def test_on_error_modes(spark, log):
         parse_access_log(log, on_error="fail").collect()
     good = make_lines(spark, LOG[:2])
     assert parse_access_log(good, on_error="fail").count() == 2
+
+
+def test_images_of_a_year_as_a_list(spark):
+    # Made-up requests: three images in 2023, none in 2024.
+    stamp = dt.datetime(2023, 5, 1)
+    urls = ["/images/newspics/b.png"] * 2 + ["/images/newspics/a.png"] * 2 + ["/images/newspics/c.jpg"] * 3
+    rows = [(stamp, u) for u in urls] + [(dt.datetime(2024, 1, 1), "/a.html")]
+    requests = spark.createDataFrame(rows, "ts timestamp_ntz, url string")
+    (only,) = ops.top_images_per_year(requests, k=2, nested=True).collect()
+    assert only["year"] == 2023 and [tuple(r) for r in only["images"]] == [("c.jpg", 3), ("a.png", 2)]

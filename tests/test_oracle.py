@@ -45,3 +45,12 @@ def test_query_matches_sql(spark, test_data_dir, folder, name, query, sql):
 def test_every_query_with_sql_is_covered():
     names = {p[0] for p in pairs()}
     assert len(names) >= 60
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_yearly_lists_match_sql(spark, test_data_dir, folder):
+    path = os.path.join(test_data_dir, folder)
+    lists = weblog.yearly_top_lists(spark, path).collect()
+    got = [(r["year"], name, i, *entry) for r in lists for name in r.asDict() if name != "year" for i, entry in enumerate(r[name], 1)]
+    _, want = oracle.duckdb_rows(weblog.YEARLY_TOP_ROWS_SQL, path)
+    assert oracle.rows(got) == oracle.rows(want)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.logs import is_ipv4_shaped, url_basename
-from tidewater.operators.ranking import top_k_per_group
+from tidewater.operators.paths import is_page_view, page_of
+from tidewater.operators.ranking import ranked_lists, top_k_per_group
 
 
 def _count(alias: str):
@@ -96,11 +97,22 @@ def image_hits_per_year(
     )
 
 
-def top_images_per_year(requests: DataFrame, k: int = 10, **image_options) -> DataFrame:
-    """The ``k`` most requested images of each year, ties to the smaller image."""
+def top_images_per_year(requests: DataFrame, k: int = 10, nested: bool = False, **image_options) -> DataFrame:
+    """The ``k`` most requested images of each year, ties to the smaller image.
+
+    ``(year, rank, image, hits)``, or with ``nested`` one row per year whose
+    ``images`` are a list of ``(image, hits)`` in rank order.
+    """
     hits = image_hits_per_year(requests, **image_options)
     ranked = top_k_per_group(hits, ["year"], [F.desc("hits"), "image"], k)
-    return ranked.select("year", "rank", "image", "hits")
+    return ranked_lists(ranked, ["year"], ["image", "hits"], "images") if nested else ranked.select("year", "rank", "image", "hits")
+
+
+def top_pages_per_year(requests: DataFrame, k: int = 10) -> DataFrame:
+    """``(year, rank, page, views)``: the ``k`` most viewed pages of each year, at any status, ties to the smaller page."""
+    page = page_of(F.col("url"))
+    views = requests.filter(is_page_view(page)).groupBy(F.year("ts").alias("year"), page.alias("page")).agg(_count("views"))
+    return top_k_per_group(views, ["year"], [F.desc("views"), "page"], k).select("year", "rank", "page", "views")
 
 
 def visit_days(requests: DataFrame) -> DataFrame:
@@ -108,12 +120,20 @@ def visit_days(requests: DataFrame) -> DataFrame:
     return requests.select("host", F.to_date("ts").alias("day")).distinct()
 
 
+def _monthly(requests: DataFrame, number: Column, alias: str) -> DataFrame:
+    """Per (host, year, month), how many values ``number`` takes; it runs from 1 to 31 at most.
+
+    Each value is one bit of an integer, so the values of a month merge before
+    and after a single shuffle, and no row travels for each of them.
+    """
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number))
+    per_month = requests.groupBy("host", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(bits.alias("bits"))
+    return per_month.select("host", "year", "month", F.bit_count("bits").cast("long").alias(alias))
+
+
 def monthly_visits(requests: DataFrame) -> DataFrame:
     """Distinct visit days per (host, year, month), labelled ``host-year/month``."""
-    days = visit_days(requests)
-    per_month = days.groupBy(
-        "host", F.year("day").alias("year"), F.month("day").alias("month")
-    ).agg(_count("visit_days"))
+    per_month = _monthly(requests, F.dayofmonth("ts"), "visit_days")
     label = F.concat_ws("", "host", F.lit("-"), "year", F.lit("/"), "month")
     return per_month.withColumn("label", label)
 
@@ -124,13 +144,7 @@ def monthly_active_weekdays(requests: DataFrame) -> DataFrame:
     ``label`` is ``host-year\\m`` with a backslash and a 0-based month
     (``host-2024\\0`` for January), the key format of this report.
     """
-    days = requests.select(
-        "host",
-        F.year("ts").alias("year"),
-        F.month("ts").alias("month"),
-        F.dayofweek("ts").alias("weekday"),
-    ).distinct()
-    per_month = days.groupBy("host", "year", "month").agg(_count("weekdays"))
+    per_month = _monthly(requests, F.dayofweek("ts"), "weekdays")
     label = F.concat_ws("", "host", F.lit("-"), "year", F.lit("\\"), F.col("month") - 1)
     return per_month.withColumn("label", label)
 

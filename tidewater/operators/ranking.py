@@ -33,6 +33,15 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def ranked_lists(ranked: DataFrame, group_cols: Sequence[str], fields: Sequence[str], alias: str) -> DataFrame:
+    """One row per group of :func:`top_k_per_group`: its rows' ``fields`` as the list ``alias``, in rank order.
+
+    Ranks are cut before rows meet, so a task holds no more than ``k`` of a group.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("rank", *fields)))
+    return ranked.groupBy(*group_cols).agg(F.transform(in_order, lambda row: F.struct(*[row[f].alias(f) for f in fields])).alias(alias))
+
+
 def top_k(
     df: DataFrame, order_cols: Sequence[Column | str], k: int, rank_col: str = "rank"
 ) -> DataFrame:

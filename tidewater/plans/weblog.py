@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.config import new_work_dir
+from tidewater.config import materialize, new_work_dir
 from tidewater.operators import logs as ops
 from tidewater.operators import sessions as sess
 from tidewater.operators.paths import page_transitions as transitions
-from tidewater.operators.sketches import LG_K_FOR_2_PERCENT, LG_K_FOR_5_PERCENT, approx_distinct, approx_distinct_by
+from tidewater.operators.ranking import ranked_lists
+from tidewater.operators.sketches import (
+    LG_K_FOR_2_PERCENT,
+    LG_K_FOR_5_PERCENT,
+    approx_distinct,
+    approx_distinct_by,
+    day_block_sketches,
+    distinct_in_periods,
+)
 from tidewater.sources.logs import invalid_lines, parse_access_log as parse_lines, parse_summary, valid_requests
 from tidewater.sources.tables import read_line_table
 
@@ -481,3 +489,45 @@ SELECT period, period_start, count(*) AS requests, count(DISTINCT host) AS hosts
        CAST(coalesce(sum(bytes), 0) AS DECIMAL(38, 0)) AS bytes, count(*) FILTER (WHERE status <> 200) AS not_ok
 FROM p GROUP BY period, period_start
 """
+
+
+def period_unique_hosts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct hosts of the 30 days that end on each day with a request.
+
+    Summaries of days and of blocks of days are stored first; any periods are
+    then answered from them without the log.
+    """
+    named = requests(spark, data_dir).filter("host is not null")
+    stored = materialize(day_block_sketches(named, F.to_date("ts"), "host"), "host_summaries")
+    last_day = F.date_from_unix_date("block")
+    periods = stored.filter("level = 0").select(F.date_sub(last_day, 29).alias("first_day"), last_day.alias("last_day"))
+    return distinct_in_periods(stored, periods, "hosts")
+
+
+def yearly_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per year: its most requested images, most viewed pages and longest-staying visitors as lists."""
+    # Four questions about the same rows: the log is parsed once for all.
+    rows = materialize(requests(spark, data_dir).select("host", "ts", "url"), "yearly_requests")
+    lists = {
+        "images": ops.top_images_per_year(rows, nested=True),
+        "pages": ranked_lists(ops.top_pages_per_year(rows), ["year"], ["page", "views"], "pages"),
+        "visitors": ranked_lists(sess.top_visitors_per_year(rows), ["year"], ["host", "seconds"], "visitors"),
+    }
+    years = rows.select(F.year("ts").alias("year")).distinct()
+    for name, of_year in lists.items():
+        none = F.array().cast(of_year.schema[name].dataType)
+        years = years.join(of_year, "year", "left").withColumn(name, F.coalesce(name, none))
+    return years
+
+
+# The entries of all lists, one a row.
+YEARLY_TOP_ROWS_SQL = PARSED_LOG_CTE + _YEARLY_SRC + _sessions_sql("host, year") + f"""
+, i AS (SELECT year(ts) AS year, {_IMAGE_NAME} AS item, count(*) AS n FROM req WHERE {_IMAGE_FILTER} GROUP BY ALL)
+, u AS (SELECT year(ts) AS year, split_part(url, '?', 1) AS item FROM req)
+, p AS (SELECT year, item, count(*) AS n FROM u
+        WHERE NOT contains(split_part(item, '/', -1), '.') OR lower(item) LIKE '%.html' GROUP BY ALL)
+, v AS (SELECT year, host AS item, CAST(sum(duration_s) AS BIGINT) AS n FROM sess GROUP BY ALL)
+, every AS (SELECT 'images' AS list, * FROM i UNION ALL SELECT 'pages', * FROM p UNION ALL SELECT 'visitors', * FROM v)
+, r AS (SELECT *, row_number() OVER (PARTITION BY list, year ORDER BY n DESC, item) AS rank FROM every)
+SELECT CAST(year AS INTEGER) AS year, list, rank, item, n FROM r WHERE rank <= 10
+"""
