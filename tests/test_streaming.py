@@ -86,6 +86,24 @@ def test_log_ingest_stores_each_line_once(spark, weblog, scratch):
     assert quarantine.count() == quarantine.select("file", "offset").distinct().count()
 
 
+def test_shipped_again_lines_are_known_by_their_place(spark, monkeypatch):
+    monkeypatch.setattr(slogs, "CHUNK_BYTES", 64)
+    text = [f"line {i} {'é' * (i % 5)}" for i in range(60)]
+    starts = [sum(len(t.encode()) + 1 for t in text[:i]) for i in range(60)]
+    lines = [(f, o, t) for f in "ab" for o, t in zip(starts, text)]
+    stored = spark.createDataFrame([], slogs.RANGE_SCHEMA)
+    seen = set()
+    # Overlapping pieces, single lines, a whole file and rows repeated within a batch.
+    for part in (lines[5:20], lines[10:31] + lines[12:14], lines[40:42] + lines[44:45], lines[70:], lines, lines[:3]):
+        fresh = slogs._not_yet_stored(spark.createDataFrame(part, slogs.LOG_LINE_SCHEMA), stored)
+        got = [tuple(r) for r in fresh.select("file", "offset", "line").collect()]
+        assert len(got) == len(set(got)) and set(got) == set(part) - seen
+        seen |= set(part)
+        ranges = [tuple(r) for r in stored.collect()] + [tuple(r) for r in slogs._ranges(fresh).select(*stored.columns).collect()]
+        stored = spark.createDataFrame(ranges, slogs.RANGE_SCHEMA)
+    assert stored.count() < len(lines)
+
+
 def test_word_counts_resume(spark, test_data_dir, scratch):
     lines = spark.read.parquet(os.path.join(test_data_dir, "sf0.001", "text_lines.parquet"))
     paths = split_into_files(spark, lines, scratch, 3)
