@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -32,7 +31,7 @@ LONGEST_WORD = 40
 UNSEEN = 1e-7
 # Words scored together; bounds the memory of their sums.
 WORDS_AT_ONCE = 20_000
-# Words whose scores a worker keeps before it starts afresh.
+# Words whose scores a task keeps before it starts afresh.
 KEPT_WORDS = 200_000
 
 
@@ -60,7 +59,6 @@ class LanguageModel:
     ROOT, NOTHING, STRANGE_LETTER = range(3)
 
     def __init__(self, languages: list[str], pieces: dict[str, tuple[float, ...]]):
-        self.key = uuid.uuid4().hex
         self.languages = languages
         self.longest = max(map(len, pieces), default=1)
         # Code points of known letters; one that is not among them has the number len(letters).
@@ -242,7 +240,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     Columns with the new names are replaced.
     """
     def start():
-        judge = _judge(model)
+        judge = _Judge(model)
 
         def compute(texts: list) -> dict[str, list]:
             judged = judge.languages_of(texts)
@@ -277,14 +275,3 @@ class _Judge:
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.model.languages[best], float(odds[best] / odds.sum())
-
-
-# The judge of the last model this worker used; tasks of one job share it.
-_judges: dict[str, _Judge] = {}
-
-
-def _judge(model: LanguageModel) -> _Judge:
-    if model.key not in _judges:
-        _judges.clear()
-        _judges[model.key] = _Judge(model)
-    return _judges[model.key]

@@ -82,7 +82,8 @@ def near_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     if max_distance not in (0, 1, 2):
         raise ValueError("fingerprints are linked at 0, 1 or 2 differing bits")
-    values = prints.select("simhash").distinct()
+    # Each value becomes 65 rows, so the few large partitions of a small column would be slow.
+    values = prints.select("simhash").distinct().repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not max_distance:
         return values.select(F.col("simhash").alias("u"), F.col("simhash").alias("v")).limit(0)
     low = [1 << i for i in range(SEGMENT_BITS)]
@@ -161,5 +162,6 @@ def drop_near_duplicates(
         F.col(text_col).alias("_text"),
     )
     groups = near_duplicate_groups(keyed, "_key", "_text", shingle_words, max_distance)
-    kept = groups.filter(F.col("_key") == F.col("component_id")).select(F.col("_key.row").alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    # Written first, the list of dropped rows has a known size: unless it is large, no text is shuffled.
+    dropped = materialize(groups.filter(F.col("_key") != F.col("component_id")).select(F.col("_key.row").alias("_row")), "dropped")
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
