@@ -8,6 +8,8 @@ object store) so that a lost executor's work can be recovered by any other.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
 }
+# Texts travel to Python in batches of so many rows; the default of 10,000 whole documents takes much memory.
+TEXTS_PER_BATCH = 1000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -81,3 +85,15 @@ def apply_recommended_conf(spark: SparkSession) -> None:
     """Set :data:`RECOMMENDED_CONF` on a session (runtime SQL settings only)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+
+
+@contextmanager
+def text_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within send :data:`TEXTS_PER_BATCH` rows at a time to Python; then the session's own number holds again."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, TEXTS_PER_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
