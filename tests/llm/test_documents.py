@@ -309,6 +309,18 @@ def test_names_keep_their_person():
     assert not any(replaced(f"card {n}").endswith(n) for n in ("4401478003071227", "4401 4780 0307 1227"))
 
 
+def test_texts_with_colliding_surrogates_are_mended(spark, monkeypatch):
+    # With so short a draw, first surrogates of the made-up addresses surely collide.
+    monkeypatch.setattr(privacy, "SYLLABLES", {"latin": ["ba", "bo"]})
+    names = [f"{a}{b}x" for a in "BCDFGH" for b in "aeiou"]
+    texts = [(i, f"Mr {name} and Mr {names[i - 1]} left; {name} came back.") for i, name in enumerate(names)]
+    rows = privacy.pseudonymise(spark.createDataFrame(texts, "doc_id long, text string"), b"key").collect()
+    found = {r["doc_id"]: re.fullmatch(r"Mr (\w+) and Mr (\w+) left; (\w+) came back\.", r["text"]).groups() for r in rows}
+    assert len({f[0] for f in found.values()}) == len(names)
+    assert all(found[i][0] == found[i][2] and found[i][1] == found[(i - 1) % len(names)][0] for i in found)
+    assert {r["n_entities"] for r in rows} == {3}
+
+
 def test_surrogates_of_a_full_range_are_still_found(spark):
     entities = spark.createDataFrame([("other", str(i)) for i in range(10)], "kind string, value string")
     rows = privacy.draw_surrogates(entities, b"key").collect()

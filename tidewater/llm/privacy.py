@@ -232,53 +232,63 @@ def draw_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         current = drawn(again.select("kind", "value", "attempt"))
 
 
-def pseudonymise(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and ``n_entities``, the number of replacements.
 
-    Texts without personal data are unchanged, null texts stay null.  Rows
-    with equal or null ids are handled like any others.  A column named
-    ``n_entities`` is replaced.
-    """
-
-    def find():
-        def compute(texts: list) -> dict[str, list]:
-            return {"entities": [[{"kind": k, "value": v} for k, v in {(m.kind, m.value) for m in find_mentions(t)}] for t in texts]}
-
-        return compute
+    Texts without personal data are unchanged, null texts stay null.  Repeated
+    rows are handled like any others.  A column named ``n_entities`` is replaced.
 
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    found = add_columns(texts, "_text", "entities array<struct<kind: string, value: string>>", find)
-    mentions = materialize(found.select("_id", F.explode("entities").alias("e")).select("_id", "e.*"), "mentions")
-    # Given names never collide.  Of the others, only the few surrogates drawn again have to reach their texts:
-    # first draws depend on nothing but the key and the entity.
-    drawn = draw_surrogates(mentions.filter("kind not like 'given %'").select("kind", "value").distinct(), key)
+    Texts are rewritten with first draws, which depend on nothing but the key
+    and the entity.  Only texts with one of the few surrogates that had to be
+    drawn again are then mended.
+    """
+    plain = docs.toDF(*[text_col if c == text_col else f"column {i}" for i, c in enumerate(docs.columns)])
+    mention = "array<struct<start: int, end: int, kind: string, value: string>>"
+    written = materialize(
+        add_columns(plain, text_col, f"`{text_col}` string, mentions {mention}", lambda: _rewriter(key, text_col)).withColumn(
+            "row", F.monotonically_increasing_id()
+        ),
+        "rewritten-texts",
+    )
+    # Given names never collide.
+    mentions = written.select("row", F.inline("mentions")).filter("kind not like 'given %'")
+    drawn = draw_surrogates(mentions.select("kind", "value").distinct(), key)
     again = materialize(drawn.filter("attempt > 0").select("kind", "value", "surrogate"), "drawn-again")
-    # An entity is replaced alike wherever it stands, so rows that share an id can share its list.
-    known = materialize(
-        mentions.join(again, ["kind", "value"]).groupBy("_id").agg(F.collect_set(F.struct("kind", "value", "surrogate")).alias("_known")),
-        "known-surrogates",
+    changes = mentions.join(again, ["kind", "value"]).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")), asc=False).alias("changes")
     )
-    joined = docs.withColumn("_order", F.col(id_col)).join(known, F.col("_order").eqNullSafe(F.col("_id")), "left").drop("_order", "_id")
-    paired = joined.withColumn("_pair", F.struct(F.col(text_col).alias("text"), "_known")).drop("_known")
-
-    def replace():
-        def rewrite(pair: dict) -> tuple[str | None, int]:
-            text, known = pair["text"], pair["_known"]
-            if text is None:
-                return text, 0
-            table = {(e["kind"], e["value"]): e["surrogate"] for e in known or []}
-            parts, at, n = [], 0, 0
-            for m in find_mentions(text):
-                replacement = table.get((m.kind, m.value)) or surrogate(key, m.kind, m.value)
-                parts += text[at : m.start], _formatted(m.kind, text[m.start : m.end], replacement)
-                at, n = m.end, n + 1
-            return "".join([*parts, text[at:]]), n
-
-        def compute(pairs: list) -> dict[str, list]:
-            rewritten = list(map(rewrite, pairs))
-            return {text_col: [r[0] for r in rewritten], "n_entities": [r[1] for r in rewritten]}
-
-        return compute
-
-    replaced = add_columns(paired, "_pair", f"`{text_col}` string, n_entities long", replace)
-    return replaced.select(*[c for c in docs.columns if c.lower() != "n_entities"], "n_entities")
+    changes = materialize(changes, "changes")
+    to_mend = written.join(changes, "row").withColumn("text and changes", F.struct(F.col(text_col).alias("text"), "changes"))
+    mended = add_columns(to_mend, "text and changes", f"`{text_col}` string", lambda: lambda rows: {text_col: list(map(_mended, rows))})
+    whole = written.join(changes.select("row"), "row", "left_anti").unionByName(mended.select(written.columns))
+    kept = [F.col(new).alias(old) for new, old in zip(plain.columns, docs.columns) if old.lower() != "n_entities"]
+    return whole.select(*kept, F.size("mentions").cast("long").alias("n_entities"))
+
+
+def _rewriter(key: bytes, text_col: str):
+    """A function from texts to texts with surrogates, and where those stand."""
+
+    def rewrite(text: str | None) -> tuple[str | None, list[dict]]:
+        parts, made, at, length = [], [], 0, 0
+        for m in find_mentions(text):
+            replacement = _formatted(m.kind, text[m.start : m.end], surrogate(key, m.kind, m.value))
+            parts += text[at : m.start], replacement
+            length += m.start - at + len(replacement)
+            made.append({"start": length - len(replacement), "end": length, "kind": m.kind, "value": m.value})
+            at = m.end
+        return "".join([*parts, text[at:]]) if made else text, made
+
+    def compute(texts: list) -> dict[str, list]:
+        rewritten = list(map(rewrite, texts))
+        return {text_col: [r[0] for r in rewritten], "mentions": [r[1] for r in rewritten]}
+
+    return compute
+
+
+def _mended(row: dict) -> str:
+    """The text with later draws in place of first ones; the last change comes first."""
+    text = row["text"]
+    for c in row["changes"]:
+        # A surrogate has the format of what it replaced.
+        text = text[: c["start"]] + _formatted(c["kind"], text[c["start"] : c["end"]], c["surrogate"]) + text[c["end"] :]
+    return text
