@@ -148,7 +148,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*GROUP, "text")])
     counts = materialize(term_counts(docs), "term-counts")
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).filter(F.col("n_docs") >= min_docs)
-    languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
+    languages = materialize(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total")), "languages")
     blocked = kept.join(languages, "lang").withColumn("term_block", _block("term", F.col("terms"), TERMS_PER_BLOCK))
     place = F.row_number().over(Window.partitionBy("lang", "term_block").orderBy("term")) - 1
     q = _probability("lang_n", "lang_total", "terms")
@@ -171,7 +171,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
         ),
         "sources",
     )
-    used = found.join(sources, GROUP).withColumn("p", _probability("n", "total", "terms"))
+    used = found.join(sources, GROUP).select(*GROUP, "term", "term_block", "place", "q", _probability("n", "total", "terms").alias("p"))
+    used = materialize(used, "used-terms")
 
     best_first = [F.desc("value"), F.asc("item")]
     value = _divergence(F.col("p"), F.col("q")).alias("value")
