@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from tidewater.operators import page_rank as ranks
 from tidewater.operators.page_rank import page_rank
 
 
@@ -46,3 +47,13 @@ def test_scores_are_exact(spark, name):
 def test_empty_graph(spark):
     vertices = spark.createDataFrame([], "id string, title string")
     assert page_rank(vertices, spark.createDataFrame([], "src string, dst string")).collect() == []
+
+
+def test_pages_with_many_links_share_them_among_helpers(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "LINKS_PER_NODE", 5)
+    ids, edges = graphs()["hub"]
+    edges = edges + [("7", v) for v in ids[:40]]
+    vertices = spark.createDataFrame([(v, None) for v in ids], "id string, title string")
+    got = {r["id"]: r["score"] for r in page_rank(vertices, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    want = exact_scores(ids, edges)
+    assert got.keys() == want.keys() and all(got[v] == pytest.approx(want[v], rel=1e-3) for v in ids)

@@ -4,6 +4,15 @@ With ``M`` moving a surfer along an out-edge and damping ``d``, the scores are
 proportional to ``1 + dM1 + (dM)^2 1 + ...``: a surfer who starts anywhere and
 walks on with probability ``d``.  Surfers stuck on a page without out-edges jump
 anywhere, like all others who stop, so scaling the sum to 1 accounts for them.
+
+Links are dealt over partitions by their source once and kept there.  Scores come
+out of a step dealt by the same key, so each step shuffles only the surfers who
+move, added up per target beforehand.  A page with very many links would overload
+one partition; its surfers go on through several helper nodes that share its links.
+
+After some steps most surfers have spread out, and each further step only shrinks
+their numbers by ``d``.  What all those steps would add is known, so it is added at
+once.  Steps then go on with the exact difference that this leaves.
 """
 
 from __future__ import annotations
@@ -16,6 +25,8 @@ from tidewater.operators.graph import known_edges
 
 # Steps between two written tables; a lost executor repeats at most these.
 STEPS_PER_WRITE = 8
+# A page with more links than this gets helper nodes for them.
+LINKS_PER_NODE = 50_000
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4) -> DataFrame:
@@ -33,11 +44,14 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
         return spark.read.parquet(f"{work}/{name}")
 
     pages = write(vertices.groupBy("id").agg(F.min("title").alias("title")), "pages")
-    moves = write(_moves(pages.select("id"), edges, damping), "moves")
-    # walkers: surfers who arrive in the latest step; visits: those of all steps;
-    # before: visits when the table was last written.
-    state = pages.select("id", *[F.lit(1.0).alias(c) for c in ("walkers", "visits", "before")])
-    later = damping**STEPS_PER_WRITE / (1 - damping**STEPS_PER_WRITE)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Lost partitions are read again from the written table.
+    moves = write(_moves(pages.select("id"), edges, damping), "moves").repartition(partitions, "src").persist()
+    # walkers: surfers who arrive in the latest step; last: those of the step before;
+    # visits: those of all steps; before: visits when the table was last written.
+    state = pages.select("id", *[F.lit(1.0).alias(c) for c in ("walkers", "last", "visits", "before")])
+    # A move through a helper node takes two steps.
+    shrinks = damping ** (STEPS_PER_WRITE // 2 if moves.filter("via is not null").take(1) else STEPS_PER_WRITE)
     i = 0
     while True:
         state = state.withColumn("before", F.col("visits"))
@@ -47,36 +61,62 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
         if i:
             remove_own_folder(spark, f"{work}/state-{i - 1}")
         i += 1
-        # Every further table adds about damping^steps of what this one added.
-        added = (F.col("visits") - F.col("before")) / F.col("visits")
-        total, largest = state.agg(F.sum("visits"), F.max(added)).first()
-        if largest is None or largest * later <= tolerance:
+        # Every further table adds about ``shrinks`` times what this one added.
+        scored = state.join(pages.select("id"), "id", "left_semi")
+        added = F.abs(F.col("visits") - F.col("before")) / F.col("visits")
+        total, largest = scored.agg(F.sum("visits"), F.max(added)).first()
+        if largest is None or largest * shrinks / (1 - shrinks) <= tolerance:
             break
+        rest = (F.col("walkers") - damping * F.col("last")) / (1 - damping)
+        if state.agg(F.sum(F.abs(rest)) < F.sum(F.abs("walkers"))).first()[0]:
+            ahead = damping / (1 - damping) * F.col("last")
+            visits = F.col("visits") - F.col("walkers") + ahead + rest
+            state = state.select("id", rest.alias("walkers"), "last", visits.alias("visits"), "before")
+    moves.unpersist()
     scores = state.select("id", (F.col("visits") / F.lit(total)).alias("score"))
     return pages.join(scores, "id").select("id", "title", "score")
 
 
 def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """``(src, dst, share, stay)``: the share of a page's surfers that follows each link.
+    """``(src, dst, share, stay, via)``: the share of a node's surfers that follows each link.
 
-    A row with ``stay`` 1 for every page carries its own visits into the next step.
+    A row with ``stay`` 1 for every page carries its own visits into the next
+    step.  ``via`` names the helper node of a link, if its page has helpers.
     """
     links = known_edges(ids, edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
-    out = links.groupBy("src").agg(F.sum("n").alias("out"), F.max("src").alias("_src"))
-    shares = links.join(out.select(F.col("_src").alias("src"), "out"), "src").select(
-        "src", "dst", (F.lit(damping) * F.col("n") / F.col("out")).alias("share"), F.lit(0.0).alias("stay")
+    out = links.groupBy("src").agg(F.sum("n").alias("out"), F.count(F.lit(1)).alias("links"), F.max("src").alias("_src"))
+    helper = F.pmod(F.xxhash64("dst"), F.ceil(F.col("links") / LINKS_PER_NODE))
+    via = F.when(F.col("links") > LINKS_PER_NODE, F.concat("src", F.lit("\0"), helper))
+    shares = links.join(out.select(F.col("_src").alias("src"), "out", "links"), "src").select(
+        "src", "dst", (F.col("n") / F.col("out")).alias("share"), via.alias("via")
+    )
+    # Of a helper's surfers, each link gets its part of the shares that the helper stands for.
+    helpers = shares.filter("via is not null").groupBy("src", "via").agg(F.sum("share").alias("through"))
+    to_helpers = helpers.select("src", F.col("via").alias("dst"), F.col("through").alias("share"), F.lit(0.0).alias("stay"), "via")
+    onward = shares.join(helpers.select("via", "through"), "via", "left").select(
+        F.coalesce("via", "src").alias("src"),
+        "dst",
+        (damping * F.col("share") / F.coalesce("through", F.lit(1.0))).alias("share"),
+        F.lit(0.0).alias("stay"),
+        "via",
+    )
+    own = ids.select(
+        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(1.0).alias("stay"), F.lit(None).cast("string").alias("via")
     )
-    own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"), F.lit(1.0).alias("stay"))
-    return shares.unionByName(own)
+    return onward.unionByName(to_helpers).unionByName(own)
 
 
 def _step(state: DataFrame, moves: DataFrame) -> DataFrame:
     arriving = F.sum(F.col("walkers") * F.col("share"))
-    moved = state.withColumnRenamed("id", "src").join(moves, "src").groupBy("dst").agg(
-        # An aggregate of the key, so the next join shuffles afresh and can split a hub.
-        F.max("dst").alias("id"),
-        arriving.alias("walkers"),
-        (F.sum(F.col("visits") * F.col("stay")) + arriving).alias("visits"),
-        F.sum(F.col("before") * F.col("stay")).alias("before"),
+    return (
+        state.withColumnRenamed("id", "src")
+        .join(moves, "src")
+        .groupBy("dst")
+        .agg(
+            arriving.alias("walkers"),
+            F.sum(F.col("walkers") * F.col("stay")).alias("last"),
+            (F.sum(F.col("visits") * F.col("stay")) + arriving).alias("visits"),
+            F.sum(F.col("before") * F.col("stay")).alias("before"),
+        )
+        .withColumnRenamed("dst", "id")
     )
-    return moved.select("id", "walkers", "visits", "before")
