@@ -248,11 +248,44 @@ def test_licenses(spark, docs, no_docs):
     ]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     found = licenses.scan_licenses(rows, licenses.rank_templates(rows, threshold=0.8)).collect()
-    assert [sorted(b["label"] for b in r["license_blocks"]) for r in found] == [["mit"], ["gpl-3"], ["mit"], [], []]
+    assert [sorted(b["label"] for b in r["license_blocks"] if b["closest"]) for r in found] == [["mit"], ["gpl-3"], ["mit"], [], []]
     assert found[0]["license_phrases"][0]["word"] == 1 and found[4]["n_words"] == 0
     assert licenses.scan_licenses(docs, licenses.rank_templates(no_docs)).count() == len(TEXTS)
 
 
+def test_every_block_above_the_threshold_is_found(spark, monkeypatch):
+    # Made-up notices and texts of few words, so that many blocks come close.
+    rng = np.random.default_rng(12)
+    words = [f"w{i}" for i in range(30)]
+    notices = {f"l{i}": [" ".join(rng.choice(words, 12, replace=False))] for i in range(6)}
+    texts = [" ".join(rng.choice(words[: 14 + i % 16], rng.integers(5, 90))) for i in range(150)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    compared = {}
+    for hits in (1, 3):
+        monkeypatch.setattr(licenses, "HITS", hits)
+        templates = licenses.rank_templates(rows, notices, threshold=0.75)
+        scanner = licenses.Scanner(templates, {})
+        for text in texts:
+            found = {(b["label"], b["word"]) for b in scanner.scan(text)[2]}
+            for t in templates:
+                starts = range(0, len(text.split()), t.block // 2)
+                match = [len({w.encode() for w in text.split()[s : s + t.block]} & set(t.words)) >= t.needed for s in starts]
+                # A block may be left out only if the half it shares with the one before holds the notice.
+                half = [len({w.encode() for w in text.split()[s : s + t.block // 2]} & set(t.words)) >= t.needed for s in starts]
+                for i, start in enumerate(starts):
+                    assert ((t.label, start) in found) <= match[i]
+                    assert (t.label, start) in found or not match[i] or i and half[i] and match[i - 1]
+        compared[hits] = scanner.compared
+    assert compared[3] < 0.9 * compared[1]
+
+
+def test_full_license_texts(spark):
+    texts = {"mit": licenses.MIT_TEXT, "bsd": licenses.BSD_TEXT, "isc": licenses.ISC_TEXT, "zlib": licenses.ZLIB_TEXT, "apache-2": licenses.APACHE_HEADER}
+    rows = spark.createDataFrame([(f"{WORDS} {text} {WORDS}", label) for label, text in texts.items()], "text string, label string")
+    for r in licenses.scan_licenses(rows, licenses.rank_templates(rows)).collect():
+        assert {b["label"] for b in r["license_blocks"] if b["closest"]} == {r["label"]}
+
+
 def test_license_headers_and_repeated_notices(spark):
     header = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {}"
     wanted = {
@@ -266,7 +299,7 @@ def test_license_headers_and_repeated_notices(spark):
     }
     rows = spark.createDataFrame([(t,) for t in wanted], "text string")
     found = {r["text"]: r["license_blocks"] for r in licenses.scan_licenses(rows, licenses.rank_templates(rows)).collect()}
-    assert {t: {b["label"] for b in blocks} for t, blocks in found.items()} == wanted
+    assert {t: {b["label"] for b in blocks if b["closest"]} for t, blocks in found.items()} == wanted
     places = [b["word"] for b in found[list(wanted)[-1]]]
     assert min(places) < 5 and max(places) > 390
 

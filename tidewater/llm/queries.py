@@ -109,7 +109,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = scan_licenses(docs, rank_templates(docs))
     starts, phrases = F.col("license_phrases.word"), F.col("license_phrases.label")
-    blocks = F.col("license_blocks.label")
+    closest = F.filter("license_blocks", lambda block: block["closest"])
     return found.select(
         "doc_id",
         "n_words",
@@ -117,7 +117,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         _joined(phrases).alias("base_labels"),
-        _joined(F.concat(phrases, blocks)).alias("labels"),
+        _joined(F.concat(phrases, closest["label"])).alias("labels"),
         F.when(F.size(starts) > 0, 1.0).otherwise(F.coalesce(F.array_max("license_blocks.share"), F.lit(0.0))).alias("score"),
     )
 
