@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import graph as ops
+from tidewater.operators.click_depth import click_depth
 from tidewater.sources.graph import edge_report, parse_edges, parse_vertices, vertex_line_report
 
 
@@ -148,3 +149,15 @@ def test_preview(spark, g):
 
     rows, schema = preview(g[0], 2)
     assert rows.count() == 2 and schema.fieldNames() == ["id", "title"]
+
+
+@pytest.mark.parametrize("at_once", [0, 30, ops.LINKS_PER_TASK])
+def test_click_depth_in_rounds_and_at_once(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ops, "LINKS_PER_TASK", at_once)
+    # A path with a shortcut, a way back, a loop, an unknown page on the way and an unreached group.
+    path = [(str(i), str(i + 1)) for i in range(12)]
+    edges = path + [("0", "5"), ("9", "0"), ("3", "3"), ("2", "x"), ("x", "11"), ("20", "21"), ("20", "4"), ("0", "5")]
+    vertices = spark.createDataFrame([(str(i), None) for i in [*range(13), 20, 21]], "id string, title string")
+    starts = spark.createDataFrame([("0",), ("x",), ("0",)], "id string")
+    got = {r["id"]: r["clicks"] for r in click_depth(vertices, spark.createDataFrame(edges, "src string, dst string"), starts).collect()}
+    assert got == {**{str(i): i for i in range(5)}, **{str(i): i - 4 for i in range(5, 13)}, "20": None, "21": None}

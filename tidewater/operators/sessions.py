@@ -171,3 +171,25 @@ def monthly_time_on_site_as_published(requests: DataFrame) -> DataFrame:
     and ``published_value``, -60 times those seconds."""
     totals = monthly_time_on_site(requests, last_session="drop")
     return totals.withColumn("published_value", F.col("seconds") * -60)
+
+
+def peak_visitors(sessions: DataFrame) -> DataFrame:
+    """``(day, visitors, peak_at)``: the most sessions on the site in one second of each day, and the first such second.
+
+    A session is there from its first to its last second.  Arrivals and
+    departures are added up per second before they meet, so a day's window
+    holds at most 86,400 rows, however many visitors it has.
+    """
+    seconds = "hour({0}) * 3600 + minute({0}) * 60 + second({0})"
+    on_days = sessions.select(
+        F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end"))).alias("day"), "session_start", "session_end"
+    )
+    # On its later days a session is there from midnight; one that stays past midnight does not leave.
+    arrives = F.when(F.to_date("session_start") == F.col("day"), F.expr(seconds.format("session_start"))).otherwise(0)
+    leaves = F.when(F.to_date("session_end") == F.col("day"), F.expr(seconds.format("session_end")) + 1)
+    moves = F.array(F.struct(arrives.alias("second"), F.lit(1).alias("move")), F.struct(leaves.alias("second"), F.lit(-1).alias("move")))
+    changes = on_days.select("day", F.inline(moves)).filter("second is not null").groupBy("day", "second").agg(F.sum("move").alias("change"))
+    there = changes.withColumn("visitors", F.sum("change").over(Window.partitionBy("day").orderBy("second")))
+    peak = there.groupBy("day").agg(F.max("visitors").alias("visitors"), F.min_by("second", F.struct(-F.col("visitors"), "second")).alias("at"))
+    time = "make_timestamp_ntz(year(day), month(day), day(day), at div 3600, at div 60 % 60, at % 60)"
+    return peak.select("day", "visitors", F.expr(time).alias("peak_at"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import graph as ops
+from tidewater.operators.click_depth import click_depth as clicks_from
 from tidewater.operators.page_rank import page_rank as rank_pages
 from tidewater.sources.graph import parse_edges, parse_vertices
 from tidewater.sources.tables import read_table
@@ -140,3 +141,22 @@ SELECT component, vertices, coalesce(edges, 0) AS edges FROM sizes LEFT JOIN ins
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its importance by incoming links."""
     return rank_pages(vertices(spark, data_dir), edges(spark, data_dir))
+
+
+def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest clicks to every page from the ten most-linked pages."""
+    links = edges(spark, data_dir)
+    return clicks_from(vertices(spark, data_dir), links, ops.top_in_degree(links))
+
+
+CLICK_DEPTH_SQL = GRAPH_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, ids AS (SELECT id, min(title) AS title FROM v GROUP BY id)
+, ue AS (SELECT DISTINCT src, dst FROM e WHERE src IN (SELECT id FROM ids) AND dst IN (SELECT id FROM ids))
+, top AS (SELECT dst AS id FROM e GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 10)
+, walk(id, clicks) USING KEY (id) AS (
+    SELECT id, 0 FROM top WHERE id IN (SELECT id FROM ids)
+    UNION
+    SELECT ue.dst, min(walk.clicks) + 1 FROM walk JOIN ue ON ue.src = walk.id
+    WHERE ue.dst NOT IN (SELECT id FROM recurring.walk) GROUP BY ue.dst)
+SELECT ids.id, ids.title, walk.clicks FROM ids LEFT JOIN walk USING (id)
+"""

@@ -531,3 +531,20 @@ YEARLY_TOP_ROWS_SQL = PARSED_LOG_CTE + _YEARLY_SRC + _sessions_sql("host, year")
 , r AS (SELECT *, row_number() OVER (PARTITION BY list, year ORDER BY n DESC, item) AS rank FROM every)
 SELECT CAST(year AS INTEGER) AS year, list, rank, item, n FROM r WHERE rank <= 10
 """
+
+
+def peak_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visitors on the site at the same time on each day."""
+    return sess.peak_visitors(sess.sessionize(requests(spark, data_dir)))
+
+
+# The number there can only peak in a second in which a visit starts, or at midnight.
+PEAK_VISITORS_SQL = PARSED_LOG_CTE + ", _src AS (SELECT host, ts FROM req)" + _sessions_sql("host") + """
+, d AS (SELECT CAST(unnest(generate_series(CAST(session_start AS DATE)::TIMESTAMP, session_end, INTERVAL 1 DAY)) AS DATE) AS day,
+               session_start, session_end FROM sess)
+, p AS (SELECT day, greatest(session_start, day::TIMESTAMP) AS a, least(session_end, day + INTERVAL 1 DAY - INTERVAL 1 SECOND) AS b FROM d)
+, t AS (SELECT day, a, count(*) AS arrived FROM p GROUP BY ALL)
+, n AS (SELECT t.day, t.a, sum(t.arrived) OVER w - coalesce((SELECT count(*) FROM p WHERE p.day = t.day AND p.b < t.a), 0) AS visitors
+        FROM t WINDOW w AS (PARTITION BY t.day ORDER BY t.a))
+SELECT day, CAST(max(visitors) AS BIGINT) AS visitors, arg_min(a, (-visitors, a)) AS peak_at FROM n GROUP BY day
+"""
