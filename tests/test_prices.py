@@ -1,10 +1,14 @@
 """Price statistics on small hand-made series."""
 
 import datetime as dt
+from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.operators import prices as ops
+from tidewater.operators import return_correlations as correlations
 from tidewater.plans.quotes import QUOTE_QUESTIONS, query_quotes
 from tidewater.sources.quotes import QUOTE_SCHEMA, load_quotes
 
@@ -121,3 +125,22 @@ def test_constant_columns_have_no_correlation_in_any_partitions(spark):
         assert set(one(ops.high_volume_correlation(df), "corr")) == {None}
         assert set(one(ops.quote_summary(df), "corr")) == {None}
         assert set(one(query_quotes(df, QUOTE_QUESTIONS["high_volume_correlation"]), "corr")) == {None}
+
+
+@pytest.mark.parametrize("per_block", [64, 2])
+def test_return_correlations_in_any_blocks(spark, monkeypatch, per_block):
+    monkeypatch.setattr(correlations, "INSTRUMENTS_PER_BLOCK", per_block)
+    rng = np.random.default_rng(13)
+    prices = {s: 50 * np.exp(np.cumsum(rng.normal(0, 0.02, 40))) for s in "ABCDE"}
+    prices |= {"flat": np.full(40, 7.0), "twice A": 2 * prices["A"]}
+    rows = [(s, D(2024, 1, 1) + dt.timedelta(i), None, float(p[i]), 1) for s, p in prices.items() for i in range(40) if rng.random() < 0.8]
+    rows += [("short", D(2024, 1, 3), None, 1.0, 1), ("short", D(2024, 1, 4), None, 2.0, 1)] + rows[:9]
+    series = pd.DataFrame([(r[0], r[1], r[3]) for r in rows], columns=["s", "d", "p"]).groupby(["s", "d"])["p"].max().unstack(0)
+    returns = pd.DataFrame({s: series[s].dropna().pct_change() for s in series})
+    got = {(r["symbol_a"], r["symbol_b"]): (r["days"], r["corr"]) for r in correlations.return_correlations(quotes(spark, rows)).collect()}
+    want = {}
+    for a, b in combinations(sorted(returns), 2):
+        both = returns[[a, b]].dropna()
+        if len(both) > 1:
+            want[a, b] = len(both), None if "flat" in (a, b) else pytest.approx(both[a].corr(both[b]))
+    assert got == want

@@ -95,26 +95,35 @@ def quote_summary(quotes: DataFrame, threshold: float = 60) -> DataFrame:
     )
 
 
-def instrument_risk(quotes: DataFrame) -> DataFrame:
-    """Per Symbol: first_date, last_date, days, total_return, volatility and max_drawdown.
+def daily_steps(quotes: DataFrame) -> DataFrame:
+    """``(Symbol, Date, price, return, drawdown)`` for every priced day of an instrument.
 
     A day's price is its largest finite Close above 0; days without one are
-    skipped.  ``volatility`` is the sample standard deviation of the returns
-    from one priced day to the next, null for fewer than two.  ``max_drawdown``
-    is the deepest fall below an earlier high, as a part of that high.  Windows
-    hold one row a day, however many rows an instrument has.
+    skipped.  ``return`` compares it with the priced day before, ``drawdown``
+    with the highest price so far.  Windows hold one row a day, however many
+    rows an instrument has.
     """
     usable = (F.col("Close") > 0) & (F.col("Close") < float("inf"))
     daily = quotes.filter(usable).groupBy("Symbol", "Date").agg(F.max("Close").alias("price"))
     by_day = Window.partitionBy("Symbol").orderBy("Date")
-    steps = daily.select(
+    return daily.select(
         "Symbol",
         "Date",
         "price",
         (F.col("price") / F.lag("price").over(by_day) - 1).alias("return"),
         (1 - F.col("price") / F.max("price").over(by_day)).alias("drawdown"),
     )
-    return steps.groupBy("Symbol").agg(
+
+
+def instrument_risk(quotes: DataFrame) -> DataFrame:
+    """Per Symbol: first_date, last_date, days, total_return, volatility and max_drawdown.
+
+    Prices and days are those of :func:`daily_steps`.  ``volatility`` is the
+    sample standard deviation of the returns from one priced day to the next,
+    null for fewer than two.  ``max_drawdown`` is the deepest fall below an
+    earlier high, as a part of that high.
+    """
+    return daily_steps(quotes).groupBy("Symbol").agg(
         F.min("Date").alias("first_date"),
         F.max("Date").alias("last_date"),
         F.count(F.lit(1)).alias("days"),

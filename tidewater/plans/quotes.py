@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import prices as ops
+from tidewater.operators.return_correlations import return_correlations as pair_correlations
 from tidewater.sources.quotes import load_quotes as typed_quotes
 from tidewater.sources.tables import read_table
 
@@ -216,3 +217,19 @@ SELECT Symbol, min(Date) AS first_date, max(Date) AS last_date, count(*) AS days
        stddev_samp(ret) AS volatility, max(fall) AS max_drawdown
 FROM r GROUP BY Symbol
 """
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which instruments move together: correlation of daily returns of every pair."""
+    return pair_correlations(quotes(spark, data_dir))
+
+
+RETURN_CORRELATIONS_SQL = """
+WITH d AS (SELECT Symbol, Date, max(Close) AS price FROM daily_quotes
+           WHERE Close > 0 AND isfinite(Close) GROUP BY ALL)
+, r AS (SELECT Symbol, Date, price / lag(price) OVER (PARTITION BY Symbol ORDER BY Date) - 1 AS ret FROM d)
+SELECT a.Symbol AS symbol_a, b.Symbol AS symbol_b, count(*) AS days,
+       CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS corr
+FROM r a JOIN r b ON a.Date = b.Date AND a.Symbol < b.Symbol
+WHERE a.ret IS NOT NULL AND b.ret IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
