@@ -15,6 +15,7 @@ from tidewater.operators import logs as ops
 from tidewater.operators import sessions as sess
 from tidewater.operators.paths import page_transitions as transitions
 from tidewater.operators.ranking import ranked_lists
+from tidewater.operators.search import search_results, searches
 from tidewater.operators.sketches import (
     LG_K_FOR_2_PERCENT,
     LG_K_FOR_5_PERCENT,
@@ -23,6 +24,7 @@ from tidewater.operators.sketches import (
     day_block_sketches,
     distinct_in_periods,
 )
+from tidewater.plans.text import WORD_INDEX_SQL, word_index
 from tidewater.sources.logs import invalid_lines, parse_access_log as parse_lines, parse_summary, valid_requests
 from tidewater.sources.tables import read_line_table
 
@@ -548,3 +550,22 @@ PEAK_VISITORS_SQL = PARSED_LOG_CTE + ", _src AS (SELECT host, ts FROM req)" + _s
         FROM t WINDOW w AS (PARTITION BY t.day ORDER BY t.a))
 SELECT day, CAST(max(visitors) AS BIGINT) AS visitors, arg_min(a, (-visitors, a)) AS peak_at FROM n GROUP BY day
 """
+
+
+def site_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each search made on the site best."""
+    return search_results(searches(requests(spark, data_dir)), word_index(spark, data_dir))
+
+
+SITE_SEARCH_RESULTS_SQL = PARSED_LOG_CTE + ", idx AS (" + WORD_INDEX_SQL + r""")
+, q AS (SELECT DISTINCT list_sort(list_distinct(regexp_extract_all(
+          lower(url_decode(replace(split_part(substr(url, 11), '&', 1), '+', ' '))), '[\p{L}\p{N}_]+'))) AS words
+        FROM req WHERE starts_with(url, '/search?q='))
+, t AS (SELECT array_to_string(words, ' ') AS search, unnest(words) AS word FROM q)
+, l AS (SELECT doc_id, sqrt(sum(weight * weight)) AS length FROM idx GROUP BY doc_id)
+, s AS (SELECT search, doc_id, round(sum(weight) / any_value(length), 9) AS score
+        FROM t JOIN idx USING (word) JOIN l USING (doc_id) GROUP BY search, doc_id)
+, r AS (SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+        FROM s WHERE score > 0)
+SELECT * FROM r WHERE rank <= 10
+"""
