@@ -21,7 +21,7 @@ def vectors(spark):
     return spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"), x.astype(np.float32).astype(float)
 
 
-def test_search_equals_brute_force(vectors):
+def test_search_equals_brute_force(vectors, monkeypatch):
     df, x = vectors
     whole = df.select("vec_id", impact_search.quantised(F.col("embedding"), 8).alias("embedding"))
     got = impact_search.top_k_search(whole.filter("vec_id <> 901"), F.col("vec_id") % 7 == 0, 5).collect()
@@ -30,7 +30,13 @@ def test_search_equals_brute_force(vectors):
         scores = z @ z[q]
         best = [int(i) for i in np.lexsort((np.arange(len(x)), -scores)) if i != q][:5]
         want |= {(q, r, i, int(scores[i])) for r, i in enumerate(best, 1)}
-    assert {tuple(r) for r in got} == want
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    # Small blocks, and rows that occur twice.
+    monkeypatch.setattr(impact_search, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(impact_search, "QUERIES_AT_ONCE", 3)
+    twice = whole.filter("vec_id <> 901")
+    got = impact_search.top_k_search(twice.union(twice), F.col("vec_id") % 7 == 0, 5).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
     assert impact_search.top_k_search(whole.limit(0), F.lit(True), 5).isEmpty()
 
 

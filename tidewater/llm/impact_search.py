@@ -7,13 +7,14 @@ After each segment, what is left of a vector bounds how far its score can still
 move.  Once few vectors can still be among the best ``k``, the rest is proved
 out and those few are scored exactly.
 
-Vectors and queries are dealt into blocks, and each pair of blocks is one task's
-group, so no group grows with the data.
+Vectors are dealt into blocks of bounded size.  A block's index is built once, and
+all queries stream past it, so no task holds more than a block and a few queries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +26,7 @@ from tidewater.config import materialize
 from tidewater.operators.ranking import top_k_per_group
 
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 1024
+QUERIES_AT_ONCE = 1024
 # Segments halve the impact: 16 and more, 8 to 15, and so on; the last holds the rest.
 LEAST_IMPACTS = (16, 8, 4, 0)
 # Scoring stops once this share of a block's vectors may still be members.
@@ -84,47 +85,55 @@ def top_k_search(
 
     Queries are the rows of ``vectors`` for which ``is_query`` holds;
     candidates are all rows with another id.  Ties go to the smaller id.  Rows
-    whose vector is null, or that have no id, take no part.  All vectors must
-    have the same length.
+    whose vector is null, or that have no id, take no part, and repeated rows
+    count once.  All vectors must have the same length.
     """
     rows = vectors.filter(F.col(vector_col).isNotNull() & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks")
-    )
+        F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
+    ).distinct()
     rows = materialize(rows, "vectors")
-    sizes = rows.agg(F.count(F.lit(1)), F.coalesce(F.count_if("asks"), F.lit(0))).first()
-    parts, asking = (max(1, math.ceil(n / block)) for n, block in zip(sizes, (BLOCK_VECTORS, BLOCK_QUERIES)))
-
-    def blocks(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        dealt = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).select("part", "asking", "id", "vector")
-
-    candidates = blocks(rows, "part", parts, "asking", asking)
-    queries = blocks(rows.filter("asks"), "asking", asking, "part", parts)
-    best = (
-        queries.groupBy("part", "asking")
-        .cogroup(candidates.groupBy("part", "asking"))
-        .applyInArrow(partial(_search_block, k=k), "query_id long, vec_id long, score long")
-    )
+    parts = max(1, math.ceil(rows.count() / BLOCK_VECTORS))
+    own, every = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    columns = ["part", "asks", "id", "vector"]
+    candidates = rows.withColumn("asks", F.lit(False)).withColumn("part", own).select(columns)
+    queries = rows.filter("asks").withColumn("part", every).select(columns)
+    # The vectors of a block come first, then all queries stream past their index.
+    ordered = candidates.unionByName(queries).repartition(parts, "part").sortWithinPartitions("part", "asks")
+    best = ordered.mapInArrow(partial(_search_blocks, k=k), "query_id long, vec_id long, score long")
     ranked = top_k_per_group(best, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(table.num_rows, -1).astype(np.float64)
-
-
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Answers the queries of one block after another; each follows the vectors of its block."""
+    block, ids, vectors, index = None, [], [], None
+    for batch in batches:
+        parts, asks, own = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        x = batch.column(3).flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1).astype(np.float64)
+        ends = np.flatnonzero((np.diff(parts) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+        for rows in np.split(np.arange(len(own)), ends):
+            if not len(rows):
+                continue
+            if parts[rows[0]] != block:
+                block, ids, vectors, index = parts[rows[0]], [], [], None
+            if not asks[rows[0]]:
+                ids.append(own[rows])
+                vectors.append(x[rows])
+                continue
+            if index is None and vectors:
+                ids, index = np.concatenate(ids), ImpactIndex(np.concatenate(vectors))
+            for i in range(0, len(rows) if index else 0, QUERIES_AT_ONCE):
+                some = rows[i : i + QUERIES_AT_ONCE]
+                yield _best_of_block(index, ids, own[some], x[some], k)
+
+
+def _best_of_block(index: ImpactIndex, ids: np.ndarray, queries: np.ndarray, x: np.ndarray, k: int) -> pa.RecordBatch:
     columns: tuple[list, list, list] = ([], [], [])
-    if queries.num_rows and candidates.num_rows:
-        ids = candidates["id"].to_numpy()
-        # One more than k, as the query itself may be among the best.
-        found = ImpactIndex(_matrix(candidates)).search(_matrix(queries), k + 1)
-        for query, (members, scores) in zip(queries["id"].to_pylist(), found):
-            members, scores = members[ids[members] != query], scores[ids[members] != query]
-            best = np.lexsort((ids[members], -scores))[:k]
-            columns[0].append(np.full(len(best), query))
-            columns[1].append(ids[members[best]])
-            columns[2].append(np.rint(scores[best]))
-    arrays = [pa.array(np.concatenate([*c, []]).astype(np.int64)) for c in columns]
-    return pa.Table.from_arrays(arrays, names=["query_id", "vec_id", "score"])
+    # One more than k, as the query itself may be among the best.
+    for query, (members, scores) in zip(queries, index.search(x, k + 1)):
+        members, scores = members[ids[members] != query], scores[ids[members] != query]
+        best = np.lexsort((ids[members], -scores))[:k]
+        for column, values in zip(columns, (np.full(len(best), query), ids[members[best]], np.rint(scores[best]))):
+            column.append(values)
+    arrays = [pa.array(np.concatenate(c).astype(np.int64)) for c in columns]
+    return pa.RecordBatch.from_arrays(arrays, names=["query_id", "vec_id", "score"])
