@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import graph as ops
 from tidewater.operators.click_depth import click_depth as clicks_from
+from tidewater.operators.communities import communities
 from tidewater.operators.page_rank import page_rank as rank_pages
 from tidewater.sources.graph import parse_edges, parse_vertices
 from tidewater.sources.tables import read_table
@@ -160,3 +161,8 @@ CLICK_DEPTH_SQL = GRAPH_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """
     WHERE ue.dst NOT IN (SELECT id FROM recurring.walk) GROUP BY ue.dst)
 SELECT ids.id, ids.title, walk.clicks FROM ids LEFT JOIN walk USING (id)
 """
+
+
+def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the community of pages that it belongs to by its links."""
+    return communities(vertices(spark, data_dir), edges(spark, data_dir))
