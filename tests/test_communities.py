@@ -3,8 +3,10 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import communities as steps
 from tidewater.operators.communities import communities
 from tidewater.plans import graph
 
@@ -25,6 +27,19 @@ def test_dense_groups_are_found_beside_a_hub(spark):
     assert communities(vertices.limit(0), links).isEmpty()
 
 
+@pytest.mark.parametrize("links_per_task", [0, 1000])
+def test_many_join_the_same_community_at_once(spark, monkeypatch, links_per_task):
+    # Made-up graph: 40 pages that each link to one page only.
+    vertices = spark.createDataFrame([(f"{i:02}", None) for i in range(41)], "id string, title string")
+    links = spark.createDataFrame([(f"{i:02}", "00") for i in range(1, 41)], "src string, dst string")
+    renamed, calls = steps._renamed, []
+    monkeypatch.setattr(steps, "_renamed", lambda *args: calls.append(1) or renamed(*args))
+    monkeypatch.setattr(steps, "MOST_ROUNDS", 0)
+    monkeypatch.setattr(steps, "LINKS_PER_TASK", links_per_task, raising=False)
+    assert {(r["community"], r["pages"]) for r in communities(vertices, links).collect()} == {("00", 41)}
+    assert len(calls) <= 60
+
+
 def test_links_stay_inside_far_more_than_by_chance(spark, test_data_dir):
     path = os.path.join(test_data_dir, "sf0.001")
     found = graph.page_communities(spark, path).select("id", "community").cache()

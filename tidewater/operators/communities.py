@@ -4,18 +4,24 @@ Every page starts as a community of its own and moves, round by round, to the
 community that most of its links lead to or come from.  A link counts less the more
 links its two ends have, so pages that everyone links to do not draw all others
 into one community.  A dense group can end up in several pieces.  So communities then
-join in pairs, as long as two have more links between them than chance would give.
+join, as long as two have more links between them than chance would give.  Many
+join at once in each round; when few links between communities are left, one task
+joins the rest, best pairs first.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.config import new_work_dir, remove_own_folder
-from tidewater.operators.graph import known_edges
+from tidewater.operators.graph import LINKS_PER_TASK, known_edges
 
 # Rounds end when fewer pages than this share move, or after so many.
 SETTLED_SHARE = 0.01
@@ -49,12 +55,20 @@ def communities(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     labels = labels.select("id", "label")
     between = write(_relabelled(links, labels.withColumnRenamed("id", "old")), "between-0")
     for i in count(1):
-        pairs = write(_joining_pairs(between), f"pairs-{i}")
-        if pairs.isEmpty():
-            break
-        # Both communities of a pair go under the smaller label.
+        last = between.count() <= LINKS_PER_TASK
+        if last:
+            pairs = write(between.coalesce(1).mapInArrow(_join_best_first, "old string, new string"), f"pairs-{i}")
+        else:
+            wishes = write(_wishes(between), f"wishes-{i}")
+            if wishes.isEmpty():
+                break
+            pairs = write(_granted(wishes, i), f"pairs-{i}")
         labels = write(_renamed(labels, "label", pairs), f"joined-{i}")
-        between = write(_renamed(_renamed(between, "id", pairs), "other", pairs).groupBy("id", "other").agg(F.sum("n").alias("n")), f"between-{i}")
+        if last:
+            break
+        renamed = _renamed(_renamed(between, "id", pairs), "other", pairs)
+        between = write(renamed.groupBy("id", "other").agg(F.sum("n").alias("n")), f"between-{i}")
+        remove_own_folder(spark, f"{work}/between-{i - 1}")
     named = labels.groupBy("label").agg(F.min("id").alias("community"), F.count(F.lit(1)).alias("pages"), F.max("label").alias("_label"))
     named = write(named.select(F.col("_label").alias("label"), "community", "pages"), "communities")
     return pages.join(labels.select("id", "label"), "id").join(named, "label").select("id", "title", "community", "pages")
@@ -78,18 +92,83 @@ def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     return links.groupBy(F.col("id_label").alias("id"), F.col("other_label").alias("other")).agg(F.sum("n").alias("n"))
 
 
-def _joining_pairs(between: DataFrame) -> DataFrame:
-    """``(old, new)`` for communities that each have most links beyond chance with the other; ``new`` is the smaller."""
+def _wishes(between: DataFrame) -> DataFrame:
+    """``(id, links, other, room)``: each community that has links beyond chance, with the other it has most of them with.
+
+    ``room`` is how many links may join the other first before it no longer pays.
+    """
     total = between.agg(F.sum("n")).first()[0] or 1
     sizes = between.groupBy("id").agg(F.sum("n").alias("links"), F.max("id").alias("_id"))
     apart = between.filter("id <> other")
     for end in ("id", "other"):
         apart = apart.join(sizes.select(F.col("_id").alias(end), F.col("links").alias(f"{end}_links")), end)
     gain = F.col("n") - F.col("id_links") * F.col("other_links") / total
-    # A pair counts the same from both sides, so ties go to the same pair.
-    pair = F.struct((-gain).alias("gain"), F.least("id", "other").alias("new"), F.greatest("id", "other").alias("old"))
-    best = apart.filter(gain > 0).groupBy("id").agg(F.min(pair).alias("best"))
-    return best.groupBy("best.old", "best.new").agg(F.count(F.lit(1)).alias("sides")).filter("sides = 2").select("old", "new")
+    room = F.col("n") * total / F.col("id_links") - F.col("other_links")
+    choice = F.struct((-gain).alias("gain"), "other", room.alias("room"), F.col("id_links").alias("links"))
+    return apart.filter(gain > 0).groupBy("id").agg(F.min(choice).alias("best")).select("id", "best.links", "best.other", "best.room")
+
+
+def _granted(wishes: DataFrame, turn: int) -> DataFrame:
+    """``(old, new)``: the communities that join another in this round.
+
+    A random half joins and the other half is joined, so many can join one at
+    once.  They come in random order, and each only while it still pays.
+    """
+
+    def joins(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(turn), name), F.lit(2)) == 0
+
+    coming = wishes.filter(joins("id") & ~joins("other"))
+    crowds = coming.groupBy("other").agg(F.sum("links").alias("crowd"), F.max("other").alias("_other"))
+    place = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
+    before = place * (F.col("crowd") - F.col("links"))
+    joined = coming.join(crowds.select(F.col("_other").alias("other"), "crowd"), "other").filter(before < F.col("room"))
+    return joined.select(F.col("id").alias("old"), F.col("other").alias("new"))
+
+
+def _join_best_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(old, new)`` after joining the two communities with most links beyond chance, until none have any."""
+    near: dict[str, dict[str, int]] = defaultdict(dict)
+    links: Counter[str] = Counter()
+    for batch in batches:
+        for a, b, n in zip(*(column.to_pylist() for column in batch.columns)):
+            links[a] += n
+            if a != b:
+                near[a][b] = n
+    total = links.total()
+
+    def entry(a: str, b: str) -> tuple[float, str, str]:
+        return links[a] * links[b] / total - near[a][b], min(a, b), max(a, b)
+
+    heap = [e for a in near for b in near[a] if a < b and (e := entry(a, b))[0] < 0]
+    heapify(heap)
+    into: dict[str, str] = {}
+    while heap:
+        found = heappop(heap)
+        _, a, b = found
+        if a in into or b in into:
+            continue
+        # A pair loses when one of the two grows by others; it then waits for its new turn.
+        now = entry(a, b)
+        if now > found:
+            if now[0] < 0:
+                heappush(heap, now)
+            continue
+        if len(near[a]) < len(near[b]):
+            a, b = b, a
+        into[b] = a
+        links[a] += links[b]
+        for c, n in near.pop(b).items():
+            del near[c][b]
+            if c != a:
+                near[a][c] = near[c][a] = near[a].get(c, 0) + n
+                if (e := entry(a, c))[0] < 0:
+                    heappush(heap, e)
+    # Whatever a community joined may have joined another later, so the latest are followed first.
+    for old in reversed(into):
+        into[old] = into.get(into[old], into[old])
+    if into:
+        yield pa.RecordBatch.from_arrays([pa.array(into.keys(), pa.string()), pa.array(into.values(), pa.string())], names=["old", "new"])
 
 
 def _renamed(rows: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
