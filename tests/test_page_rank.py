@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.operators import page_rank as ranks
@@ -57,3 +58,25 @@ def test_pages_with_many_links_share_them_among_helpers(spark, monkeypatch):
     got = {r["id"]: r["score"] for r in page_rank(vertices, spark.createDataFrame(edges, "src string, dst string")).collect()}
     want = exact_scores(ids, edges)
     assert got.keys() == want.keys() and all(got[v] == pytest.approx(want[v], rel=1e-3) for v in ids)
+
+
+def test_pages_of_many_parts_link_to_each_other(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "ROWS_PER_PART", 20)
+    monkeypatch.setattr(ranks, "LINKS_PER_NODE", 30)
+    ids, edges = graphs()["hub"]
+    edges = edges + [("7", v) for v in ids[:40]]
+    vertices = spark.createDataFrame([(v, None) for v in ids], "id string, title string")
+    got = {r["id"]: r["score"] for r in page_rank(vertices, spark.createDataFrame(edges, "src string, dst string"), damping=0.5).collect()}
+    want = exact_scores(ids, edges, damping=0.5)
+    assert got.keys() == want.keys() and all(got[v] == pytest.approx(want[v], rel=1e-3) for v in ids)
+
+
+def test_a_step_sends_a_number_per_linked_page_not_a_row_per_link():
+    n, other = 1000, 1 << ranks.PLACE_BITS
+    links = [(v, other + v % 3, 0.5) for v in range(n)] + [(v, -1, 1.0) for v in range(n)]
+    blocks = ranks._blocks(pa.table(dict(zip(("src", "dst", "share"), map(list, zip(*links))))))
+    nothing = pa.table({"places": pa.array([], pa.binary()), "visits": pa.array([], pa.binary())})
+    own, sent = ranks._step(blocks, nothing).to_pylist()
+    assert own["part"] == 0 and len(np.frombuffer(own["visits"])) == n
+    assert sent["part"] == 1 and np.frombuffer(sent["places"], np.int32).tolist() == [0, 1, 2]
+    assert np.frombuffer(sent["visits"]).tolist() == [167.0, 166.5, 166.5]
